@@ -131,9 +131,19 @@ def _holidays_by_prefix_count(df, hdays, start, end, out):
     return x.withColumn(out, cnt.cast("bigint")).drop("_de", "_ds", "_ce", "_cs")
 
 
+MASTER_ORDER_TIMES = ["order_purchase_timestamp", "order_delivered_carrier_date",
+                      "order_delivered_customer_date", "order_estimated_delivery_date"]
+
+
 def delivered_orders(purchases: DataFrame) -> DataFrame:
-    """Delivered orders with parsed times, exact copies removed (one row per order_id)."""
-    return delivered_only(coerce_order_times(purchases)).repartition("order_id").distinct()
+    """Delivered orders with parsed times, exact copies removed (one row per order_id).
+
+    The filter runs before copies are removed (copies are identical), and only the columns the
+    master keeps are carried into the de-duplication.
+    """
+    o = coerce_order_times(purchases.select("order_id", "customer_id", "order_status", *MASTER_ORDER_TIMES))
+    return delivered_only(o).select("order_id", "customer_id", *MASTER_ORDER_TIMES) \
+        .repartition("order_id").distinct()
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:

@@ -155,13 +155,21 @@ def invoicing_phasing(master: DataFrame, lag_days: dict[str, int] | None = None)
     return g.withColumn("share_percent", F.when(total != 0, _rate(F.col("revenue"), total)))
 
 
-def approx_weekly_distinct(master: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Weekly distinct sellers, customers, products by HyperLogLog++ sketches (fixed memory per week)."""
+def approx_weekly_distinct(master: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Weekly distinct sellers, customers, products from mergeable HyperLogLog sketches.
+
+    Each group keeps at most 2^lg_k registers (sparse while the count is small, so small weeks
+    are exact); the relative standard error of a dense sketch is about 1.04 / sqrt(2^lg_k),
+    0.8 % for lg_k = 14. Sketches merge across partial aggregates, so the shuffle carries one
+    sketch per (partition, week), never the ids.
+    """
+    def est(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
     return (master.groupBy(week_end("order_purchase_timestamp").alias("week_end")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("seller_id", rsd).cast("double").alias("sellers_est"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_est"),
-        F.approx_count_distinct("product_id", rsd).cast("double").alias("products_est")))
+        est("seller_id").alias("sellers_est"),
+        est("customer_id").alias("customers_est"),
+        est("product_id").alias("products_est")))
 
 
 def approx_lead_quantiles(master: DataFrame, accuracy: int = 10000) -> DataFrame:

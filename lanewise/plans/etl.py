@@ -60,14 +60,15 @@ def filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with each of their reviews (left join, fan-out kept)."""
-    return profiling.order_reviews(read_distinct(spark, data_dir, "purchases"),
-                                   read_distinct(spark, data_dir, "reviews"))
+    return profiling.order_reviews(read_distinct(spark, data_dir, "purchases", ["order_status"]),
+                                   read_distinct(spark, data_dir, "reviews", ["review_score", "review_creation_date"]))
 
 
 def fractional_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders: delivery and delay in fractional days, late flag."""
-    orders = fusion.coerce_order_times(read_distinct(spark, data_dir, "purchases"))
-    return profiling.fractional_delay(orders)
+    orders = read_distinct(spark, data_dir, "purchases", [
+        "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"])
+    return profiling.fractional_delay(fusion.coerce_order_times(orders))
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,10 +14,13 @@ RAW_TABLES = ["purchases", "order_lines", "shoppers", "catalog", "merchants", "r
 
 def explore_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, their orders and customers (inner) and the orders' reviews (left), copies removed."""
-    return profiling.explore_rows(coerce_order_times(read_distinct(spark, data_dir, "purchases")),
-                                  read_distinct(spark, data_dir, "order_lines"),
+    orders = read_distinct(spark, data_dir, "purchases", [
+        "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
+        "order_estimated_delivery_date"])
+    return profiling.explore_rows(coerce_order_times(orders),
+                                  read_distinct(spark, data_dir, "order_lines", ["price"]),
                                   read_table(spark, data_dir, "shoppers"),
-                                  read_distinct(spark, data_dir, "reviews"))
+                                  read_distinct(spark, data_dir, "reviews", ["review_score"]))
 
 
 def monthly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +59,12 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.order_frequency(read_distinct(spark, data_dir, "purchases"),
+    return profiling.order_frequency(read_distinct(spark, data_dir, "purchases", ["customer_id"]),
                                      read_table(spark, data_dir, "shoppers"))
 
 
 def customer_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.customer_board(read_distinct(spark, data_dir, "purchases"),
-                                    read_distinct(spark, data_dir, "order_lines"),
+    return profiling.customer_board(read_distinct(spark, data_dir, "purchases", ["customer_id"]),
+                                    read_distinct(spark, data_dir, "order_lines", ["price", "freight_value"]),
                                     read_table(spark, data_dir, "shoppers"),
-                                    read_distinct(spark, data_dir, "reviews"))
+                                    read_distinct(spark, data_dir, "reviews", ["review_score"]))

@@ -60,17 +60,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """Drop exact copies of rows.
-
-    Copies share their key columns, so rows are hash-partitioned on the first key (``order_id``)
-    and compared whole inside each partition: one shuffle, a hash aggregate (no sort), and the
-    partitioning is reused by later joins on ``order_id``.
+def distinct_rows(df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Drop exact copies of rows, optionally keeping only ``columns`` (key columns always kept).
+
+    Copies share their key columns, so the projection of key + any columns is itself free of
+    copies exactly when the rows are: projecting first lets column pruning reach the scan.
+    Rows are hash-partitioned on the first key (``order_id``) and compared whole inside each
+    partition: one shuffle, a hash aggregate, and the partitioning is reused by later joins on
+    ``order_id``.
     """
     keys = COPY_KEYS.get(name)
+    if columns is not None:
+        df = df.select(*(keys or []), *[c for c in columns if c not in (keys or [])])
     return df.repartition(keys[0]).distinct() if keys else df.distinct()
 
 
-def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an extract and drop exact copies of rows."""
-    return distinct_rows(read_table(spark, data_dir, name), name)
+def read_distinct(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read an extract and drop exact copies of rows (optionally of the listed columns only)."""
+    return distinct_rows(read_table(spark, data_dir, name), name, columns)
