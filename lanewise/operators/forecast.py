@@ -141,7 +141,7 @@ def hybrid_forecast(hw: DataFrame, keys: list[str] = (), model: str = "hybrid_gb
     train = lagged.filter(F.forall("win", lambda v: v.isNotNull())) \
         .select(_vec(F.col("win")).alias("_features"), F.col("residual").alias("label"))
     est = TREE_MODELS[model]().setFeaturesCol("_features").setLabelCol("label").setPredictionCol("_prediction")
-    fitted_model = est.fit(train.coalesce(1))
+    fitted_model = est.fit(train)
     # the window after the last fitted week: its last `lags` residuals, oldest first
     seed = lagged.withColumn("_last", F.max("week_end").over(Window.partitionBy(*keys))) \
         .filter(F.col("week_end") == F.col("_last")) \
@@ -252,3 +252,36 @@ def window_multivariate_forecast(panel: DataFrame, last_count: float, features:
     cum = F.sum("pred").over(Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
     fc = F.expm1(F.log1p(F.lit(float(last_count))) + cum)
     return steps.select(F.date_add("_t0", (F.col("step") - 1) * 7).alias("week_end"), fc.alias("forecast"))
+
+
+# ---- reference SQL -------------------------------------------------------------------------
+
+def _hw_fixed_sql(alpha: float, beta: float, gamma: float, m: int = SEASON, horizon: int = HORIZON) -> str:
+    from lanewise.operators.series import _WEEKLY_CTE
+    a, b, g = alpha, beta, gamma
+    return f"""WITH RECURSIVE {_WEEKLY_CTE},
+y AS (SELECT row_number() OVER (ORDER BY week_end) AS t, week_end, y FROM wy),
+nn AS (SELECT count(*) AS n, max(week_end) AS last FROM y),
+i1 AS (SELECT (avg(y) FILTER (WHERE t BETWEEN {m + 1} AND {2 * m}) - avg(y) FILTER (WHERE t <= {m})) / {m} AS b0,
+              avg(y) FILTER (WHERE t <= {m}) AS m1 FROM y),
+i2 AS (SELECT b0, m1 - b0 * {(m + 1) / 2} AS l0 FROM i1),
+se AS (SELECT list(((p.y - (l0 + b0 * p.t)) + (q.y - (l0 + b0 * (p.t + {m})))) / 2 ORDER BY p.t) AS s0
+       FROM y p JOIN y q ON q.t = p.t + {m}, i2 WHERE p.t <= {m}),
+rec(t, l, b, s, fitted) AS (
+  SELECT 0, l0, b0, s0, CAST(NULL AS DOUBLE) FROM i2, se
+  UNION ALL
+  SELECT r.t + 1,
+         {a} * (y.y - r.s[1]) + (1 - {a}) * (r.l + r.b),
+         {b} * (({a} * (y.y - r.s[1]) + (1 - {a}) * (r.l + r.b)) - r.l) + (1 - {b}) * r.b,
+         list_append(r.s[2:], {g} * (y.y - r.l - r.b) + (1 - {g}) * r.s[1]),
+         r.l + r.b + r.s[1]
+  FROM rec r JOIN y ON y.t = r.t + 1
+)
+SELECT y.week_end, 'fitted' AS kind, rec.fitted AS value
+FROM rec JOIN y ON y.t = rec.t, nn WHERE nn.n >= {2 * m}
+UNION ALL
+SELECT CAST(nn.last + INTERVAL (7 * h) DAY AS DATE), 'forecast', rec.l + h * rec.b + rec.s[((h - 1) % {m}) + 1]
+FROM rec, nn, range(1, {horizon + 1}) hh(h) WHERE rec.t = nn.n AND nn.n >= {2 * m}"""
+
+
+HOLT_WINTERS_FIXED_SQL = _hw_fixed_sql(0.3, 0.1, 0.1)

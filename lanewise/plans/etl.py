@@ -106,3 +106,12 @@ def drop_report_columns(df: DataFrame) -> DataFrame:
         "product_name_lenght", "product_description_lenght", "product_photos_qty",
         "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"])
 
+
+
+# ---- reference SQL -------------------------------------------------------------------------
+
+EXPORT_SHOPPERS_JSON_SQL = """SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city,
+       customer_state FROM shoppers"""
+
+EXPORT_PRODUCTS_XML_SQL = "SELECT " + ", ".join(
+    f"{c} AS {c.replace('_', '')}" for c in SCHEMAS["catalog"].fieldNames()) + " FROM catalog"
