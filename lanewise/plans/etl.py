@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.operators import fusion, profiling
 from lanewise.session import checkpoint, work_dir
 from lanewise.sources import files
+from lanewise.sources import holidays as calendar
 from lanewise.sources.tables import SCHEMAS, read_distinct, read_table
 
 
@@ -51,6 +52,16 @@ def master_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return saved
 
 
+def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National holidays computed for every year the orders span, side by side with the extract.
+
+    ``computed`` marks rows the calendar rules give, ``listed`` rows the holiday extract holds;
+    a row with only one flag is a holiday the other source lacks.
+    """
+    years = calendar.order_years(read_table(spark, data_dir, "purchases"))
+    return calendar.reconcile(calendar.national_holidays(years), read_table(spark, data_dir, "holidays"), years)
+
+
 def filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows after fusion, after the delivered filter, after dropping rows lacking times."""
     return fusion.filter_report(read_table(spark, data_dir, "purchases"),
