@@ -4,15 +4,27 @@ State folder layout::
 
     staged_purchases/batch_id=<b>/   raw order rows of each batch (overwritten on replay)
     staged_lines/batch_id=<b>/       raw line rows of each batch
+    pending/batch_id=<b>/week_end=<d>/  merged master partitions of a batch, before they replace
+    pending_done/batch_id=<b>/       marker: the pending partitions of the batch are complete
     master/week_end=<d>/             master rows, partitioned by purchase week
     progress/batch_id=<b>/           commit marker, written after the batch is merged
 
-A batch touches the purchase weeks of every order it mentions. Those week partitions are
-recomputed from everything staged so far (rows of any batch, late ones included) and replaced
-with dynamic partition overwrite; the weekly features of a week depend only on that week's rows,
-so untouched weeks stay valid. Because a week is recomputed from the whole staged set, the table
-after any sequence of batches equals the batch job on the union of their rows, and replaying a
-batch or restarting after a stop changes nothing.
+Merge of one batch, by line key (``order_id``, ``order_item_id``):
+
+1. The orders the batch mentions (in its order rows or its line rows) are recomputed from every
+   staged row of theirs, late and repeated rows included; a master row depends only on its own
+   order's rows, its customer and the holidays, so this gives their final rows.
+2. In the purchase weeks those orders occupy (before or after), the current rows of the mentioned
+   orders are replaced by the recomputed ones and all other rows are kept as they are.
+3. The weekly features of those weeks are recomputed over the merged rows (a week's features
+   depend only on that week's rows, so other weeks stay valid).
+4. The merged weeks are written to ``pending`` first and then replace the master partitions with
+   dynamic partition overwrite. A replay of a batch whose pending copy is complete only repeats
+   the overwrite; otherwise it recomputes (the master has not been touched yet). Either way the
+   table after any sequence of batches equals the batch job on the union of their rows.
+
+Copies of an order row are identical, so an order never leaves a week it once occupied: a touched
+week always has rows after the merge and its partition is replaced, never left stale.
 """
 
 from __future__ import annotations
@@ -23,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from lanewise.functions.timefx import parse_ts, week_end
+from lanewise.functions.timefx import week_end
 from lanewise.operators import fusion
 from lanewise.sources.tables import SCHEMAS
 
@@ -33,40 +45,80 @@ def _read(spark, path, table):
     return spark.read.schema(SCHEMAS[table]).parquet(path).select(*SCHEMAS[table].fieldNames())
 
 
-def committed_batches(spark: SparkSession, state_dir: str) -> set[int]:
-    """Batch ids whose merge completed (the progress markers)."""
+def _marked(spark: SparkSession, folder: str) -> set[int]:
+    """Batch ids with a marker under ``folder``."""
     try:
-        rows = spark.read.parquet(os.path.join(state_dir, "progress")).select("batch_id").distinct().collect()
+        rows = spark.read.parquet(folder).select("batch_id").distinct().collect()
     except AnalysisException:
         return set()
     return {int(r[0]) for r in rows}
 
 
+def _mark(spark: SparkSession, folder: str, batch_id: int) -> None:
+    spark.range(1).select(F.lit(True).alias("done")).write.mode("overwrite") \
+        .parquet(os.path.join(folder, f"batch_id={int(batch_id)}"))
+
+
+def committed_batches(spark: SparkSession, state_dir: str) -> set[int]:
+    """Batch ids whose merge completed (the progress markers)."""
+    return _marked(spark, os.path.join(state_dir, "progress"))
+
+
+def _current(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Current master base rows with their purchase week, or None before the first merge."""
+    try:
+        return spark.read.parquet(os.path.join(state_dir, "master")).select(*fusion.MASTER_COLUMNS, "week_end")
+    except AnalysisException:
+        return None
+
+
+def merged_weeks(spark: SparkSession, state_dir: str, batch_p: DataFrame, batch_l: DataFrame,
+                 seen_p: DataFrame, seen_l: DataFrame, shoppers: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Master rows (with weekly features and ``week_end``) of every week the batch touches."""
+    mentioned = batch_p.select("order_id").unionByName(batch_l.select("order_id")).distinct()
+    fresh = fusion.master_base(seen_p.join(mentioned, "order_id", "left_semi"),
+                               seen_l.join(mentioned, "order_id", "left_semi"), shoppers, holidays) \
+        .withColumn("week_end", week_end("order_purchase_timestamp"))
+    current = _current(spark, state_dir)
+    if current is None:
+        rows = fresh
+    else:
+        stale = current.join(mentioned, "order_id", "left_semi").select("week_end")
+        # one value per calendar week touched: bounded by the date span, not by the rows
+        weeks = [r[0] for r in stale.unionByName(fresh.select("week_end")).distinct().collect()]
+        kept = current.filter(F.col("week_end").isin(weeks)).join(mentioned, "order_id", "left_anti")
+        rows = kept.unionByName(fresh)
+    return fusion.add_weekly_features(rows.select(*fusion.MASTER_COLUMNS)) \
+        .withColumn("week_end", week_end("order_purchase_timestamp"))
+
+
 def merge_batch(spark: SparkSession, state_dir: str, batch_id: int, purchases: DataFrame, lines: DataFrame,
                 shoppers: DataFrame, holidays: DataFrame) -> None:
-    """Stage one batch and recompute the master partitions of the weeks it touches."""
-    sp, sl = os.path.join(state_dir, "staged_purchases"), os.path.join(state_dir, "staged_lines")
-    purchases.select(*SCHEMAS["purchases"].fieldNames()).write.mode("overwrite") \
-        .parquet(os.path.join(sp, f"batch_id={batch_id}"))
-    lines.select(*SCHEMAS["order_lines"].fieldNames()).write.mode("overwrite") \
-        .parquet(os.path.join(sl, f"batch_id={batch_id}"))
-    seen_p, seen_l = _read(spark, sp, "purchases"), _read(spark, sl, "order_lines")
-    batch_p = _read(spark, os.path.join(sp, f"batch_id={batch_id}"), "purchases")
-    batch_l = _read(spark, os.path.join(sl, f"batch_id={batch_id}"), "order_lines")
-    mentioned = batch_p.select("order_id").unionByName(batch_l.select("order_id")).distinct()
-    weeks_of = seen_p.select("order_id", week_end(parse_ts("order_purchase_timestamp")).alias("week_end")) \
-        .filter(F.col("week_end").isNotNull())
-    touched = weeks_of.join(mentioned, "order_id", "left_semi").select("week_end").distinct()
-    # one row per calendar week touched: bounded by the date span
-    orders = seen_p.join(F.broadcast(touched), week_end(parse_ts(seen_p["order_purchase_timestamp"]))
-                         == touched["week_end"], "left_semi")
-    lines_for = seen_l.join(orders.select("order_id"), "order_id", "left_semi")
-    base = fusion.master_base(orders, lines_for, shoppers, holidays)
-    master = fusion.add_weekly_features(base).withColumn("week_end", week_end("order_purchase_timestamp"))
-    (master.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("week_end").parquet(os.path.join(state_dir, "master")))
-    spark.range(1).select(F.lit(True).alias("merged")).write.mode("overwrite") \
-        .parquet(os.path.join(state_dir, "progress", f"batch_id={int(batch_id)}"))
+    """Stage one batch and merge the master rows of the orders it mentions by line key."""
+    b = int(batch_id)
+    pending = os.path.join(state_dir, "pending", f"batch_id={b}")
+    if b not in _marked(spark, os.path.join(state_dir, "pending_done")):
+        sp, sl = os.path.join(state_dir, "staged_purchases"), os.path.join(state_dir, "staged_lines")
+        purchases.select(*SCHEMAS["purchases"].fieldNames()).write.mode("overwrite") \
+            .parquet(os.path.join(sp, f"batch_id={b}"))
+        lines.select(*SCHEMAS["order_lines"].fieldNames()).write.mode("overwrite") \
+            .parquet(os.path.join(sl, f"batch_id={b}"))
+        merged = merged_weeks(spark, state_dir,
+                              _read(spark, os.path.join(sp, f"batch_id={b}"), "purchases"),
+                              _read(spark, os.path.join(sl, f"batch_id={b}"), "order_lines"),
+                              _read(spark, sp, "purchases"), _read(spark, sl, "order_lines"), shoppers, holidays)
+        # rebalance: one writer per week unless a week is large, then AQE splits it
+        merged.hint("rebalance", "week_end").write.mode("overwrite").partitionBy("week_end").parquet(pending)
+        _mark(spark, os.path.join(state_dir, "pending_done"), b)
+    try:
+        ready = spark.read.parquet(pending)
+    except AnalysisException:
+        ready = None  # the batch touched no delivered order
+    if ready is not None:
+        (ready.select(*fusion.MASTER_COLUMNS, *fusion.WEEKLY_COLUMNS, "week_end")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("week_end").parquet(os.path.join(state_dir, "master")))
+    _mark(spark, os.path.join(state_dir, "progress"), b)
 
 
 def read_master(spark: SparkSession, state_dir: str) -> DataFrame:
