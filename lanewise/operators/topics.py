@@ -24,10 +24,32 @@ TOPIC_SEEDS = {
 }
 
 
+# Documents each Word2Vec training partition should see at least; fewer, larger partitions give
+# better vectors (partition models are averaged), more partitions spread a large corpus.
+DOCS_PER_PARTITION = 100_000
+
+
+def training_partitions(corpus: DataFrame, docs_per_partition: int = DOCS_PER_PARTITION) -> int:
+    """Partitions for Word2Vec: one per ``docs_per_partition`` documents, at most the cluster's cores.
+
+    MLlib trains each partition with a copy of the model and averages them, so a small corpus
+    stays on one partition (same vectors as a single-machine run) while a large corpus is spread
+    over the executors instead of being trained in a single task.
+    """
+    n = corpus.count()
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, -(-n // docs_per_partition)))
+
+
 def train_word2vec(docs: DataFrame, vector_size: int = 150, window: int = 5, min_count: int = 5,
-                   seed: int = 42, max_iter: int = 1, partitions: int = 1) -> Word2VecModel:
-    """Skip-gram vectors over the token sequences of ``docs`` (column ``cleaned``)."""
+                   seed: int = 42, max_iter: int = 1, partitions: int | None = None) -> Word2VecModel:
+    """Skip-gram vectors over the token sequences of ``docs`` (column ``cleaned``).
+
+    ``partitions`` defaults to :func:`training_partitions` of the corpus.
+    """
     corpus = docs.select(tokens_of().alias("tokens"))
+    if partitions is None:
+        partitions = training_partitions(corpus)
     w2v = Word2Vec(vectorSize=vector_size, windowSize=window, minCount=min_count, seed=seed,
                    maxIter=max_iter, numPartitions=partitions, inputCol="tokens", outputCol="vec")
     return w2v.fit(corpus)
