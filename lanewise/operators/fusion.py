@@ -142,13 +142,18 @@ def delivered_orders(purchases: DataFrame) -> DataFrame:
     master keeps are carried into the de-duplication.
     """
     o = coerce_order_times(purchases.select("order_id", "customer_id", "order_status", *MASTER_ORDER_TIMES))
-    return delivered_only(o).select("order_id", "customer_id", *MASTER_ORDER_TIMES) \
-        .repartition("order_id").distinct()
+    return delivered_only(o).select("order_id", "customer_id", *MASTER_ORDER_TIMES).distinct()
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """Order lines without copies, hash-partitioned on ``order_id`` for the join that follows."""
-    return order_lines.repartition("order_id").distinct()
+    """Order lines without copies.
+
+    Copies are collapsed map-side by the partial aggregate of ``distinct`` before any shuffle (a
+    pre-shuffle ``repartition("order_id")`` would send every copy of a hot order to one task and
+    pin the join to a partitioning adaptive execution cannot split); the join that follows
+    shuffles the unique lines on ``order_id`` and a skewed order is split there.
+    """
+    return order_lines.distinct()
 
 
 def attach_customers(orders: DataFrame, shoppers: DataFrame, columns=CUSTOMER_COLUMNS,
@@ -199,7 +204,7 @@ def add_weekly_features(master: DataFrame) -> DataFrame:
 
 def fused_rows(purchases: DataFrame, order_lines: DataFrame, shoppers: DataFrame) -> DataFrame:
     """All order lines joined to their order (inner) and customer (left), every status."""
-    orders = coerce_order_times(purchases).repartition("order_id").distinct()
+    orders = coerce_order_times(purchases).distinct()
     orders = attach_customers(orders, shoppers)
     return orders.join(distinct_lines(order_lines), "order_id", "inner")
 

@@ -45,8 +45,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "term_dictionary": _schema(("term_pt", S), ("term_en", S)),
 }
 
-# Columns that identify a row. Rows equal in these columns are exact copies of one another, so
-# removing copies only needs a shuffle on these keys rather than on every column.
+# Columns that identify a row. Rows equal in these columns are exact copies of one another, so a
+# projection that keeps these columns is free of copies exactly when the rows are.
 COPY_KEYS: dict[str, list[str]] = {
     "purchases": ["order_id"],
     "order_lines": ["order_id", "order_item_id"],
@@ -65,14 +65,15 @@ def distinct_rows(df: DataFrame, name: str, columns: list[str] | None = None) ->
 
     Copies share their key columns, so the projection of key + any columns is itself free of
     copies exactly when the rows are: projecting first lets column pruning reach the scan.
-    Rows are hash-partitioned on the first key (``order_id``) and compared whole inside each
-    partition: one shuffle, a hash aggregate, and the partitioning is reused by later joins on
-    ``order_id``.
+    The de-duplication is a plain ``distinct``: its partial aggregate collapses copies inside
+    every map task before the shuffle, so even one group of copies holding a large share of the
+    rows sends at most one row per map task to its reducer. Later joins shuffle on their own
+    keys, where adaptive execution can split a hot key.
     """
     keys = COPY_KEYS.get(name)
     if columns is not None:
         df = df.select(*(keys or []), *[c for c in columns if c not in (keys or [])])
-    return df.repartition(keys[0]).distinct() if keys else df.distinct()
+    return df.distinct()
 
 
 def read_distinct(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:

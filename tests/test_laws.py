@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.operators import forecast as FC
-from lanewise.operators import kpis, topics
+from lanewise.operators import fusion, kpis, topics
 from lanewise.plans import dashboards, etl, forecasting, series, textmining
+from lanewise.sources.tables import SCHEMAS
 
 from .conftest import data_dir
 
@@ -162,3 +163,27 @@ def test_file_round_trips(spark, tmp_path):
     xml = etl.export_products_xml(spark, d, str(tmp_path / "xml"))
     assert xml.columns == [c.replace("_", "") for c in cat.columns]
     assert sorted(map(tuple, xml.collect()), key=str) == sorted(map(tuple, cat.collect()), key=str)
+
+
+def test_hot_copy_group_and_hot_order_keep_whole_rows(spark, capsys):
+    """Made-up extract rows: one order's copies are a third of the purchases, one order has 30 lines."""
+    t0 = "2018-01-02 10:00:00"
+    hot = ("hot", "c1", "delivered", t0, None, "2018-01-03 10:00:00", "2018-01-08 09:00:00", "2018-01-07 00:00:00")
+    big = ("big", "c2", "delivered", t0, None, None, "2018-01-05 10:00:00", "2018-01-10 00:00:00")
+    others = [(f"o{i}", f"c{i % 3 + 1}", "shipped" if i % 4 == 0 else "delivered", f"2018-01-0{i % 9 + 1} 08:00:00",
+               None, None, None if i % 7 == 0 else "2018-01-20 08:00:00", "2018-01-15 00:00:00") for i in range(80)]
+    raw_p = [hot] * 40 + [big] + others + others[:5]
+    raw_l = [("hot", 1, "p1", "s1", t0, 10.0, 1.0)] * 40 \
+        + [("big", k, "p2", "s2", t0, 5.0, 0.5) for k in range(1, 31)] \
+        + [(f"o{i}", 1, "p3", "s1", t0, 1.0, 0.1) for i in range(80)] + [("o1", 1, "p3", "s1", t0, 1.0, 0.1)] * 3
+    shoppers = spark.createDataFrame([("c1", "u1", "1", "x", "SP"), ("c2", "u2", "2", "y", "RJ"),
+                                      ("c3", "u3", "3", "z", "SP")], SCHEMAS["shoppers"])
+    holidays = spark.createDataFrame([("2018-01-01", "Ano Novo", "New Year")], SCHEMAS["holidays"])
+    m = fusion.master_base(spark.createDataFrame(raw_p, SCHEMAS["purchases"]),
+                           spark.createDataFrame(raw_l, SCHEMAS["order_lines"]), shoppers, holidays)
+    delivered = {r[0] for r in raw_p if r[2] == "delivered" and r[6] is not None}
+    expected = sorted({(r[0], r[1]) for r in raw_l if r[0] in delivered})
+    assert sorted((r["order_id"], r["order_item_id"]) for r in m.collect()) == expected
+    # copies are collapsed by a partial aggregate, never by a user repartition ahead of it
+    m.explain("formatted")
+    assert "REPARTITION_BY_COL" not in capsys.readouterr().out
