@@ -187,3 +187,37 @@ def test_hot_copy_group_and_hot_order_keep_whole_rows(spark, capsys):
     # copies are collapsed by a partial aggregate, never by a user repartition ahead of it
     m.explain("formatted")
     assert "REPARTITION_BY_COL" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("splits", [1, 4, 64])
+def test_exact_ranks_and_quantiles_with_a_hot_group(spark, splits):
+    """Made-up values: group 'hot' holds most rows, with repeated values; a NULL group and NULL values."""
+    import random
+
+    from lanewise.functions import stats
+    rnd = random.Random(7)
+    rows = [("hot", float(rnd.randint(0, 400)) / 4) for _ in range(3000)] \
+        + [("cold", float(v)) for v in (5, 1, 1, 3)] + [(None, 2.0), (None, 2.0), (None, 9.0), ("cold", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    h = stats.value_histogram(df, ["g"], "x", splits=splits).collect()
+    groups = {}
+    for g, x in rows:
+        if x is not None:
+            groups.setdefault(g, []).append(x)
+    want = {}
+    for g, xs in groups.items():
+        xs.sort()
+        for v in set(xs):
+            lo = xs.index(v) + 1
+            want[(g, v)] = (xs.count(v), lo, lo + xs.count(v) - 1, len(xs))
+    assert {(r["g"], r["v"]): (r["cnt"], r["lo"], r["hi"], r["n"]) for r in h} == want
+    q = {r["g"]: r for r in stats.exact_quantiles(df, ["g"], "x", {"q1": 0.25, "med": 0.5}).collect()}
+    for g, xs in groups.items():
+        for name, p in (("q1", 0.25), ("med", 0.5)):
+            pos = p * (len(xs) - 1)
+            lo, hi = xs[math.floor(pos)], xs[math.ceil(pos)]
+            assert math.isclose(q[g][name], lo + (pos - math.floor(pos)) * (hi - lo))
+    whole = stats.exact_quantiles(df, [], "x", {"med": 0.5}).first()["med"]
+    xs = sorted(x for _, x in rows if x is not None)
+    pos = 0.5 * (len(xs) - 1)
+    assert math.isclose(whole, xs[math.floor(pos)] + (pos - math.floor(pos)) * (xs[math.ceil(pos)] - xs[math.floor(pos)]))
