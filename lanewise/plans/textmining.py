@@ -15,8 +15,12 @@ from lanewise.sources.tables import read_distinct, read_table
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cleaned row per (review_id, order_id), copies removed."""
-    return T.cleaned_reviews(read_distinct(spark, data_dir, "reviews"))
+    """One cleaned row per (review_id, order_id), copies removed.
+
+    Only the columns the text jobs use are read and compared (copies share their keys, so the
+    projection has copies exactly where the table has).
+    """
+    return T.cleaned_reviews(read_distinct(spark, data_dir, "reviews", ["review_score", "review_comment_message"]))
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
