@@ -27,7 +27,13 @@ from lanewise.sources.tables import SCHEMAS
 ORDER_COLUMNS = ["order_id", "customer_id", "order_status", *ORDER_TIMES]
 
 
-def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+# Files a micro-batch takes at most: large enough that a backlog is drained in few batches,
+# bounded so that one batch's shuffle state stays within executor memory.
+FILES_PER_TRIGGER = 1000
+
+
+def read_stream(spark: SparkSession, source_dir: str, table: str,
+                files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(source_dir))
 
@@ -38,9 +44,10 @@ def _run(writer, trigger_once: bool = True):
     return q
 
 
-def orders_dedupe_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def orders_dedupe_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Typed, de-duplicated order headers; returns the table written so far."""
-    s = read_stream(spark, source_dir, "purchases")
+    s = read_stream(spark, source_dir, "purchases", files_per_trigger)
     typed = s.select("order_id", "customer_id", "order_status", *[parse_ts(c).alias(c) for c in ORDER_TIMES])
     deduped = typed.dropDuplicates(["order_id"])
     _run(deduped.writeStream.format("parquet").option("path", out_dir)
@@ -61,9 +68,9 @@ def latest_versions(spark: SparkSession, out_dir: str, keys: list[str], values:
 
 
 def weekly_orders_stream(spark: SparkSession, source_dir: str, shoppers: DataFrame, out_dir: str,
-                         checkpoint_dir: str) -> DataFrame:
+                         checkpoint_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Distinct orders per customer state and purchase week, late rows included."""
-    s = read_stream(spark, source_dir, "purchases")
+    s = read_stream(spark, source_dir, "purchases", files_per_trigger)
     o = (s.select("order_id", "customer_id", parse_ts("order_purchase_timestamp").alias("ts"))
          .filter(F.col("ts").isNotNull()).dropDuplicates(["order_id"]))
     j = o.join(shoppers.select("customer_id", "customer_state"), "customer_id", "inner")
@@ -73,9 +80,10 @@ def weekly_orders_stream(spark: SparkSession, source_dir: str, shoppers: DataFra
     return latest_versions(spark, out_dir, ["customer_state", "week_end"], ["orders"])
 
 
-def review_score_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def review_score_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Weekly review count, mean score and share of low scores (1 or 2) by review creation week."""
-    s = read_stream(spark, source_dir, "reviews")
+    s = read_stream(spark, source_dir, "reviews", files_per_trigger)
     r = (s.select("review_id", "order_id", "review_score", parse_ts("review_creation_date").alias("ts"))
          .filter(F.col("ts").isNotNull()).dropDuplicates(["review_id", "order_id"]))
     agg = r.groupBy(week_end("ts").alias("week_end")).agg(
