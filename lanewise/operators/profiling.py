@@ -173,10 +173,25 @@ def customer_board(orders: DataFrame, lines: DataFrame, customers: DataFrame, re
                     F.when(F.col("_sc") > 0, F.col("_ss") / F.col("_sc")).alias("avg_review_score"))
 
 
+def left_join_spread(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on ``keys``, written so that a hot key on either side is split.
+
+    Adaptive execution splits a skewed key on both sides of an inner join but only on the left
+    side of a left outer join. So the matched rows come from an inner join, and the left rows
+    without a partner from an anti join against the right side's distinct keys (de-duplicated
+    map-side, so a hot right key sends one row per map task); the union is the left join.
+    """
+    matched = left.join(right, keys, "inner")
+    unmatched = left.join(right.select(*keys).distinct(), keys, "left_anti")
+    fill = {f.name: F.lit(None).cast(f.dataType) for f in right.schema.fields if f.name not in keys}
+    return matched.unionByName(unmatched.withColumns(fill))
+
+
 def order_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every order with each of its reviews; orders without a review keep one row with NULLs."""
-    return orders.select("order_id", "order_status").join(
-        reviews.select("order_id", "review_id", "review_score", "review_creation_date"), "order_id", "left")
+    return left_join_spread(orders.select("order_id", "order_status"),
+                            reviews.select("order_id", "review_id", "review_score", "review_creation_date"),
+                            ["order_id"])
 
 
 def fractional_delay(orders: DataFrame) -> DataFrame:

@@ -221,3 +221,16 @@ def test_exact_ranks_and_quantiles_with_a_hot_group(spark, splits):
     xs = sorted(x for _, x in rows if x is not None)
     pos = 0.5 * (len(xs) - 1)
     assert math.isclose(whole, xs[math.floor(pos)] + (pos - math.floor(pos)) * (xs[math.ceil(pos)] - xs[math.floor(pos)]))
+
+
+def test_left_join_spread_equals_left_join(spark):
+    """Made-up rows: a hot key with many right rows, left copies, keys without partners, NULL keys."""
+    left = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)], "k string, x int")
+    right = spark.createDataFrame([("a", 10.0)] * 50 + [("b", 20.0), ("b", None), ("z", 30.0), (None, 40.0)],
+                                  "k string, y double")
+    from lanewise.operators import profiling
+    got = sorted(map(tuple, profiling.left_join_spread(left, right, ["k"]).select("k", "x", "y").collect()),
+                 key=str)
+    want = sorted(map(tuple, left.join(right, "k", "left").select("k", "x", "y").collect()), key=str)
+    assert got == want and len(got) == 2 * 50 + 2 + 1 + 1
+
