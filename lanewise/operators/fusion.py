@@ -168,7 +168,7 @@ def master_base(purchases: DataFrame, order_lines: DataFrame, shoppers: DataFram
 
     ``purchases`` and ``order_lines`` are the raw extracts (copies allowed), ``shoppers`` unique by
     customer_id. Product attributes are not part of the master (they are dropped by the column
-    pruning of the reference layout), so the catalog join is not planned here.
+    pruning of the master layout), so the catalog join is not planned here.
     """
     orders = delivered_orders(purchases)
     orders = attach_customers(orders, shoppers)
