@@ -2,38 +2,22 @@
 
 from __future__ import annotations
 
-import glob
-import os
-import zipfile
-from functools import lru_cache
-
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Letters kept besides a-z: the accented letters of Portuguese (and ñ); every other
 # character except white space is deleted (not replaced), so "bom,mas" becomes "bommas".
 KEPT_LETTERS = "áàâãéèêíïóôõöúçñ"
-DELETE_PATTERN = f"[^a-z{KEPT_LETTERS}\\s]"
-SPLIT_PATTERN = "\\s+"
+# Every Unicode blank counts as white space (no-break space included), so it still parts two words.
+BLANKS = "\\s\\x{85}\\p{Z}"
+DELETE_PATTERN = f"[^a-z{KEPT_LETTERS}{BLANKS}]"
+SPLIT_PATTERN = f"[{BLANKS}]+"
 
 
-@lru_cache(maxsize=None)
 def default_stop_words(language: str = "portuguese") -> tuple[str, ...]:
-    """The Snowball stop-word list that ships with Spark MLlib (read from its jar).
-
-    Reading the resource directly keeps the list available without a running JVM (for example
-    when building reference SQL); the words are the ones ``StopWordsRemover`` loads.
-    """
-    import pyspark
-    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
-    for jar in jars:
-        with zipfile.ZipFile(jar) as z:
-            name = f"org/apache/spark/ml/feature/stopwords/{language}.txt"
-            if name in z.namelist():
-                words = z.read(name).decode("utf-8").split()
-                return tuple(w for w in words if w)
-    from pyspark.ml.feature import StopWordsRemover
-    return tuple(StopWordsRemover.loadDefaultStopWords(language))
+    """The Snowball stop-word list that Spark MLlib loads; needs a running session."""
+    return tuple(w for w in StopWordsRemover.loadDefaultStopWords(language) if w)
 
 
 def _c(col) -> Column:

@@ -118,15 +118,20 @@ def cloud_weights(keywords: DataFrame, keys=("review_score",)) -> DataFrame:
 
 # ---- reference SQL -------------------------------------------------------------------------
 
-def _stop_sql() -> str:
-    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in default_stop_words()) + "]"
+# Stands in the statements below for the list of stop words, which only a session can load.
+STOP_WORDS_MARK = "$stop_words"
+
+
+def with_stop_words(sql: str) -> str:
+    """The statement with the stop words written in."""
+    return sql.replace(STOP_WORDS_MARK, ", ".join("'" + w.replace("'", "''") + "'" for w in default_stop_words()))
 
 
 _CLEAN_CTE = f"""r AS (SELECT DISTINCT * FROM reviews),
 c AS (SELECT review_id, order_id, review_score, review_comment_message IS NOT NULL AS has_message,
         array_to_string(list_filter(string_split_regex(regexp_replace(lower(coalesce(review_comment_message, '')),
           '{DELETE_PATTERN}', '', 'g'), '{SPLIT_PATTERN}'),
-          lambda t: length(t) > 2 AND NOT list_contains({_stop_sql()}, t)), ' ') AS cleaned
+          lambda t: length(t) > 2 AND NOT list_contains([{STOP_WORDS_MARK}], t)), ' ') AS cleaned
       FROM r)"""
 
 CLEAN_TEXT_SQL = f"WITH {_CLEAN_CTE} SELECT review_id, order_id, review_score, cleaned FROM c"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,26 +39,29 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for job output under the cluster's shared checkpoint folder.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder all executors share: the context's checkpoint folder, or ``spark.checkpoint.dir``.
 
-    The folder the cluster names in ``spark.checkpoint.dir`` (or the one set on the context) is
-    shared by all executors, so outputs written there survive the loss of any executor.
+    Where neither is set, a single-process session (master ``local`` or ``local[...]``) gets a
+    temporary folder of its own; on a cluster that is an error, since executors would not see it.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("no shared folder: set spark.checkpoint.dir or pass an output folder")
-    return os.path.join(base, "lanewise-out", f"{name}-{uuid.uuid4().hex[:12]}")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("no shared folder: set spark.checkpoint.dir")
+        base = tempfile.mkdtemp(prefix="run-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for job output under the shared folder, so it survives the loss of executors."""
+    return f"{shared_dir(spark)}/lanewise-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(df):
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir")
-        spark.sparkContext.setCheckpointDir(base)
+    """Cut lineage with a reliable checkpoint in the shared folder."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

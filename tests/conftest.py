@@ -5,6 +5,7 @@ import tempfile
 import duckdb
 import pytest
 
+from lanewise.operators.text import with_stop_words
 from lanewise.session import build_session
 
 TABLES = ["purchases", "order_lines", "shoppers", "catalog", "merchants", "reviews", "holidays",
@@ -47,7 +48,7 @@ def assert_matches(df, sql: str, folder: str, rel: float = 1e-9):
     """Spark result equals the DuckDB result as a multiset of rows (floats within tolerance)."""
     got = [tuple(r) for r in df.collect()]
     con = duck(folder)
-    exp = con.execute(sql).fetchall()
+    exp = con.execute(with_stop_words(sql)).fetchall()
     cols = df.columns
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
 
