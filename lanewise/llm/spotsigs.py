@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewise.llm.words import Words, mix, powers, slices, words_of
@@ -49,11 +52,18 @@ def signatures(words: Words, anchors: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def length_part(n: int, floor: float = FLOOR) -> int:
+    """The partition of a set by its length. Sets that are not in the same or neighbouring ones are less alike than ``floor``."""
+    return int(math.log(n) / -math.log(floor)) if n else -2
+
+
 def jaccard(a: np.ndarray, b: np.ndarray, floor: float = FLOOR) -> float:
-    """Likeness of two signature sets; 0 where their sizes alone keep it below ``floor``. Two empty sets are alike."""
+    """Likeness of two signature sets; 0 where their lengths alone keep it below ``floor``. Two empty sets are alike."""
     few, many = sorted((len(a), len(b)))
-    if few < floor * many or not many:
-        return float(not many)
+    if not many:
+        return 1.0
+    if abs(length_part(few, floor) - length_part(many, floor)) > 1 or few < floor * many:
+        return 0.0
     both = len(np.intersect1d(a, b, assume_unique=True))
     return both / (len(a) + len(b) - both)
 
@@ -83,3 +93,47 @@ def fingerprint(df: DataFrame, texts: Mapping[str, str], likeness: Mapping[str,
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return df.select(*(f.name for f in rest), *texts).mapInArrow(run, schema)
+
+
+def with_next(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, next_text): each document with the text of the next one by doc_id, the last with that of the first.
+
+    The texts are shuffled once, by ranges of doc_id; a copy of each range's first document goes to the range before. Null texts
+    count as empty. Rows without a doc_id take no part; rows with equal ids follow one another by text; a single document is
+    its own next; other columns are not read.
+    """
+    rows = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    many = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = sorted({int(x) for x in rows.select("doc_id").approxQuantile("doc_id", [i / many for i in range(1, many)], 0.25 / many)})
+    part = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<long>"), lambda c: c <= F.col("doc_id")))
+    # one row for each range
+    first = sorted((r["part"], r["low"]) for r in rows.select("doc_id", part.alias("part")).groupBy("part").agg(F.min("doc_id").alias("low")).collect())
+    before = {low: first[i - 1][0] for i, (_, low) in enumerate(first)}
+    copy = F.when(F.col("doc_id").isin(list(before)), F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("doc_id")]) if before else F.lit(None)
+    places = F.array_compact(F.array(F.struct(part.alias("part"), F.lit(False).alias("copy")), F.when(copy.isNotNull(), F.struct(copy.cast("int").alias("part"), F.lit(True).alias("copy")))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            table = pa.Table.from_batches([*([last] if last else []), batch]).combine_chunks()
+            now, then = table.slice(0, table.num_rows - 1), table.slice(1)
+            follows = pc.and_(pc.equal(now["part"], then["part"]), pc.invert(now["copy"]))
+            out = pa.table([now["doc_id"], now["text"], then["text"]], ["doc_id", "text", "next_text"]).filter(follows)
+            yield from out.to_batches()
+            last = batch.slice(batch.num_rows - 1)
+
+    return rows.select("doc_id", "text", F.inline(places)).repartition("part").sortWithinPartitions("part", "copy", "doc_id", "text") \
+        .mapInArrow(run, "doc_id long, text string, next_text string")
+
+
+def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of the same text with its last quarter replaced by the beginning of the next document.
+
+    ``near_edited`` and ``near_next`` tell how alike the document is to its edited text, which it should be, and to the next document.
+    """
+    docs = with_next(spark.read.parquet(f"{data_dir}/documents.parquet")).withColumn("n_chars", F.length("text").cast("long"))
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - F.col("new")), F.substring("next_text", F.lit(1), F.col("new")))
+    docs = docs.withColumn("new", F.floor(F.col("n_chars") / 4).cast("int")).withColumn("edited", edited)
+    docs = docs.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "text", "edited", "next_text")
+    return fingerprint(docs, {"text": "fingerprint", "edited": "edited_fingerprint", "next_text": None},
+                       {"near_edited": ("text", "edited"), "near_next": ("text", "next_text")})
