@@ -13,6 +13,8 @@ from lanewise.llm.words import Words, mix, powers, slices, words_of
 
 #: A chunk begins where the rolling hash is the least among so many words on either side.
 REACH = 3
+#: Words of a passage that may fall into chunks reaching over its two ends.
+EDGES = 20
 _STEP = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -20,7 +22,7 @@ def cut_points(words: Words, reach: int = REACH) -> np.ndarray:
     """Which words begin a chunk: the first of a text, and local minima of a gear hash.
 
     The hash shifts in one word at a time and has forgotten a word after two, so an insertion moves
-    only the cuts within ``reach`` + 2 words of it.
+    only the cuts within ``reach`` + 2 words of it. Among equal minima all cut, so a word said over and over is a chunk each time.
     """
     n = len(words.hash)
     new = np.zeros(n, bool)
@@ -31,7 +33,7 @@ def cut_points(words: Words, reach: int = REACH) -> np.ndarray:
     cut = np.ones(n, bool)
     for k in range(1, min(reach, n - 1) + 1):
         near = words.doc[k:] == words.doc[:-k]
-        cut[k:] &= ~near | (gear[k:] < gear[:-k])
+        cut[k:] &= ~near | (gear[k:] <= gear[:-k])
         cut[:-k] &= ~near | (gear[:-k] <= gear[k:])
     return cut | new
 
@@ -63,10 +65,10 @@ def chunks(docs: DataFrame, reach: int = REACH) -> DataFrame:
 def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """(doc_id, start, end, n_words, kept): passages that stand in several documents, by byte range of the text.
 
-    A passage of ``min_words`` words is found wherever it stands: of its chunks, those not touching
-    its ends are the same everywhere and hold at least half its words, so a run of repeated chunks
-    with half of ``min_words`` words counts. ``kept`` marks the copy in the smallest doc_id; repeats
-    inside one document are no matter. Letter case and white space do not count. Null, empty and blank texts, rows
+    A passage of ``min_words`` words is found wherever it stands: of its chunks, those not reaching over
+    its ends are the same everywhere, so a run of repeated chunks counts from ``min_words`` - EDGES words on. The spans cover whole
+    chunks. ``kept`` marks the copy in the smallest doc_id; where only a part of a run has an earlier copy, the parts are
+    rows of their own. Repeats inside one document are no matter. Letter case and white space do not count. Null, empty and blank texts, rows
     without a doc_id and an empty table give no rows; a repeated row counts once; other columns are not read.
     """
     found = chunks(docs)
@@ -76,10 +78,13 @@ def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
         "doc_id", F.shiftright("place", 32).alias("chunk"), F.col("place").bitwiseAND(2**32 - 1).alias("words"),
         F.shiftright("span", 32).alias("start"), F.col("span").bitwiseAND(2**32 - 1).alias("end"),
         (F.col("doc_id") == F.col("low")).alias("kept"))
-    run = F.col("chunk") - F.dense_rank().over(Window.partitionBy("doc_id", "kept").orderBy("chunk"))
-    return hits.withColumn("run", run).dropDuplicates(["doc_id", "kept", "chunk", "start"]).groupBy("doc_id", "kept", "run") \
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("chunk"))
+    own = F.row_number().over(Window.partitionBy("doc_id", "kept").orderBy("chunk"))
+    hits = hits.dropDuplicates(["doc_id", "chunk"]).withColumn("run", F.col("chunk") - nth).withColumn("part", F.col("chunk") - own)
+    whole = F.sum("words").over(Window.partitionBy("doc_id", "run"))
+    return hits.withColumn("whole", whole).filter(F.col("whole") >= min_words - EDGES).groupBy("doc_id", "run", "kept", "part") \
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words")) \
-        .filter(F.col("n_words") >= min_words // 2).select("doc_id", "start", "end", "n_words", "kept")
+        .select("doc_id", "start", "end", "n_words", "kept")
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:

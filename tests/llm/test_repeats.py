@@ -1,4 +1,4 @@
-from lanewise.llm.repeats import repeated_spans, without_repeats
+from lanewise.llm.repeats import EDGES, repeated_spans, without_repeats
 
 
 def test_a_shared_passage_is_found_wherever_it_stands(docs_of, prose):
@@ -13,7 +13,7 @@ def test_a_shared_passage_is_found_wherever_it_stands(docs_of, prose):
         hit = max(found[i], key=len)
         assert passage.count(hit) == 1 and len(hit.split()) >= 0.5 * len(passage.split())
     assert not any(i in found for i in range(39, 59))
-    assert {r["doc_id"] for r in rows if r["kept"]} <= {0, 1, 2}
+    assert {r["doc_id"] for r in rows if r["kept"] and r["n_words"] > EDGES} == {0, 1, 2}
 
 
 def test_insertions_move_only_the_chunks_beside_them(docs_of, prose):
@@ -31,11 +31,16 @@ def test_cutting_leaves_one_copy_and_clean_texts_alone(docs_of, prose):
     df = docs_of(texts, extra=("start", "digest", "run"))
     out = {r["doc_id"]: r for r in without_repeats(df).collect()}
     assert set(out) - {11} == {4, 9, 2, 20, 21, 22, 30, 31}
-    assert 11 not in out or len(out[11]["text"].split()) <= 12  # the chunks at its ends may differ from those in other texts
+    assert 11 not in out or len(out[11]["text"].split()) <= EDGES  # the chunks at its ends may differ from those in other texts
     assert all(out[i]["text"] == t for i, t in texts if i in (4, 2, 20, 21, 22, 30, 31))
-    assert len(out[9]["text"].split()) <= 92 and out[9]["n_chars"] == len(out[9]["text"])
+    assert len(out[9]["text"].split()) <= 90 + EDGES and out[9]["n_chars"] == len(out[9]["text"])
     assert without_repeats(df).schema.names == df.schema.names
 
 
 def test_no_rows(docs_of):
     assert without_repeats(docs_of(["x"]).limit(0)).count() == 0
+
+
+def test_a_word_said_over_and_over_is_a_repeat(docs_of, prose):
+    texts = [prose(30) + " so" * n for n in (70, 90, 0, 0)] + [prose(9) + " on and on" * 40, prose(3) + " on and on" * 55]
+    assert {r["doc_id"] for r in repeated_spans(docs_of(texts)).collect()} == {0, 1, 4, 5}
