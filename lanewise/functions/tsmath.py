@@ -18,7 +18,7 @@ def pacf_yule_walker(y: np.ndarray, nlags: int = 26) -> list[float | None]:
     """PACF by Yule-Walker with autocovariances divided by n - k; None when n <= 2*nlags or constant."""
     y = np.asarray(y, dtype=float)
     n = len(y)
-    if n <= 2 * nlags or np.allclose(y, y[0]):
+    if n <= 2 * nlags or np.ptp(y) == 0:
         return [None] * (nlags + 1)
     x = y - y.mean()
     r = np.array([np.dot(x[: n - k], x[k:]) / (n - k) for k in range(nlags + 1)])
@@ -70,9 +70,8 @@ def adf_test(y: np.ndarray, max_lag: int | None = None):
     n = len(y)
     if max_lag is None:
         max_lag = int(math.ceil(12.0 * (n / 100.0) ** 0.25))
-    max_lag = min(max_lag, max(n // 2 - 2, 0))
     nobs = n - 1 - max_lag
-    if nobs < max_lag + 3 or np.allclose(y, y[0]):
+    if nobs < max_lag + 3 or np.ptp(y) == 0:
         return None
     best = None
     for p in range(max_lag + 1):

@@ -140,6 +140,9 @@ def hybrid_forecast(hw: DataFrame, keys: list[str] = (), model: str = "hybrid_gb
     lagged = res.withColumn("win", F.array(*[F.lag("residual", k).over(w) for k in range(lags, 0, -1)]))
     train = lagged.filter(F.forall("win", lambda v: v.isNotNull())) \
         .select(_vec(F.col("win")).alias("_features"), F.col("residual").alias("label"))
+    base = hw_forecasts(hw, keys)
+    if train.isEmpty():  # no series is long enough for a Holt-Winters fit
+        return base.select(*keys, "week_end", "forecast", F.col("forecast").alias("base"))
     est = TREE_MODELS[model]().setFeaturesCol("_features").setLabelCol("label").setPredictionCol("_prediction")
     fitted_model = est.fit(train)
     # the window after the last fitted week: its last `lags` residuals, oldest first
@@ -147,7 +150,7 @@ def hybrid_forecast(hw: DataFrame, keys: list[str] = (), model: str = "hybrid_gb
         .filter(F.col("week_end") == F.col("_last")) \
         .select(*keys, _shift(F.col("win"), F.col("residual")).alias("win"))
     steps = recursive_forecast(fitted_model, seed, keys, horizon, _shift, _vec)
-    base = hw_forecasts(hw, keys).withColumn(
+    base = base.withColumn(
         "step", F.row_number().over(Window.partitionBy(*keys).orderBy("week_end")))
     out = base.join(steps, [*keys, "step"], "left")
     return out.select(*keys, "week_end", (F.col("forecast") + F.coalesce(F.col("pred"), F.lit(0.0))).alias("forecast"),

@@ -11,7 +11,7 @@ Plan shape (one lazy plan, written once by the ETL job):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.timefx import parse_day, parse_ts, week_end, whole_days
@@ -37,9 +37,6 @@ WEEKLY_COLUMNS = [
     "weekly_avg_basket_size", "weekly_avg_price", "weekly_avg_freight_value",
 ]
 
-# Largest holiday calendar embedded in the plan as a literal; larger ones use a prefix-count join.
-LITERAL_CALENDAR_LIMIT = 2000
-
 
 def coerce_order_times(orders: DataFrame, columns=ORDER_TIMES) -> DataFrame:
     """Parse the order timestamps; unparseable values become NULL (never an error)."""
@@ -82,53 +79,35 @@ def holiday_days(holidays: DataFrame) -> DataFrame:
     return holidays.select(parse_day("date").alias("hday")).filter(F.col("hday").isNotNull())
 
 
+def holiday_counts(holidays: DataFrame) -> Column:
+    """The holiday calendar as one value: its first day and, for every day from there to the last, the holidays so far.
+
+    A scalar subquery: planning runs no job, and a query that drops the count never reads the holidays.
+    """
+    one = holiday_days(holidays).agg(F.to_date(F.min("hday")).alias("first"), F.to_date(F.max("hday")).alias("last"),
+                                     F.collect_list(F.to_date("hday")).alias("days"))
+    so_far = F.transform(F.sequence("first", "last"), lambda day: F.size(F.filter("days", lambda h: h <= day)))
+    return one.select(F.struct("first", so_far.alias("n")).alias("calendar")).scalar()
+
+
 def holidays_in_transit(df: DataFrame, holidays: DataFrame, start: str = "order_purchase_timestamp",
                         end: str = "order_delivered_customer_date",
                         out: str = "holidays_in_transit") -> DataFrame:
     """Count holiday rows h with start <= h <= end (inclusive, on raw timestamps).
 
-    A holiday calendar is a parameter table (a few dozen rows per year). Up to
-    ``LITERAL_CALENDAR_LIMIT`` rows it is embedded as a literal array and counted with a
-    higher-order ``filter``: no join, row count kept. Beyond that, a prefix count per calendar day
-    is looked up with two equi-joins whose build side is bounded by the calendar span in days.
+    A holiday begins at 00:00, so the count is that of the days up to the end less that of the days before the first
+    midnight at or after the start: two look-ups for each row, whatever the length of the calendar.
     """
-    hdays = holiday_days(holidays)
-    n = hdays.count()
-    if n <= LITERAL_CALENDAR_LIMIT:
-        # Dates travel as text and are cast in the session zone, independent of the driver's zone.
-        values = sorted(r[0] for r in hdays.select(F.date_format("hday", "yyyy-MM-dd")).collect())
-        arr = (F.array(*[F.lit(v).cast("timestamp") for v in values]) if values
-               else F.array().cast("array<timestamp>"))
-        return df.withColumn(out, F.size(F.filter(
-            arr, lambda h: (h >= F.col(start)) & (h <= F.col(end)))).cast("bigint"))
-    return _holidays_by_prefix_count(df, hdays, start, end, out)
-
-
-def _holidays_by_prefix_count(df, hdays, start, end, out):
-    """Range count by prefix sums: count = C(date(end)) - C(first day >= start, minus one)."""
-    from pyspark.sql import Window
-    per_day = hdays.groupBy(F.to_date("hday").alias("d")).agg(F.count("*").alias("k"))
-    lo, hi = per_day.agg(F.min("d"), F.max("d")).first()
-    before = F.date_sub(F.lit(lo), 1)
-    cal = (per_day.sparkSession.range(1)
-           .select(F.explode(F.sequence(before, F.lit(hi))).alias("d"))
-           .join(per_day, "d", "left")
-           .withColumn("c", F.sum(F.coalesce("k", F.lit(0))).over(
-               Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0)))
-           .select("d", "c"))
-    s_day = F.to_date(F.col(start))
-    ceil_start = F.when(F.col(start) == F.to_timestamp(s_day), s_day).otherwise(F.date_add(s_day, 1))
-    x = df.withColumns({
-        "_de": F.least(F.greatest(F.to_date(F.col(end)), before), F.lit(hi)),
-        "_ds": F.least(F.greatest(F.date_sub(ceil_start, 1), before), F.lit(hi)),
-    })
-    # The calendar has one row per day of the holiday span: bounded by dates, not by data.
-    ce = F.broadcast(cal.withColumnsRenamed({"d": "_de", "c": "_ce"}))
-    cs = F.broadcast(cal.withColumnsRenamed({"d": "_ds", "c": "_cs"}))
-    x = x.join(ce, "_de", "left").join(cs, "_ds", "left")
-    cnt = F.when(F.col(start).isNull() | F.col(end).isNull() | (F.col(end) < F.col(start)), F.lit(0)) \
-        .otherwise(F.greatest(F.col("_ce") - F.col("_cs"), F.lit(0)))
-    return x.withColumn(out, cnt.cast("bigint")).drop("_de", "_ds", "_ce", "_cs")
+    calendar = holiday_counts(holidays)
+
+    def up_to(day: Column) -> Column:
+        at = F.least(F.datediff(day, calendar["first"]), F.size(calendar["n"]) - 1)
+        return F.when(at >= 0, F.get(calendar["n"], at)).otherwise(0)
+
+    begins = F.to_date(F.col(start))
+    before = F.when(F.col(start) == F.to_timestamp(begins), F.date_sub(begins, 1)).otherwise(begins)
+    count = F.when(F.col(end) >= F.col(start), up_to(F.to_date(F.col(end))) - up_to(before)).otherwise(0)
+    return df.withColumn(out, F.greatest(count, F.lit(0)).cast("bigint"))
 
 
 MASTER_ORDER_TIMES = ["order_purchase_timestamp", "order_delivered_carrier_date",
@@ -162,20 +141,23 @@ def attach_customers(orders: DataFrame, shoppers: DataFrame, columns=CUSTOMER_CO
     return orders.join(shoppers.select("customer_id", *columns), "customer_id", how)
 
 
-def master_base(purchases: DataFrame, order_lines: DataFrame, shoppers: DataFrame,
+def master_base(purchases: DataFrame, order_lines: DataFrame, shoppers: DataFrame | None,
                 holidays: DataFrame) -> DataFrame:
     """Delivered item-grain master rows with logistics features, without the weekly features.
 
     ``purchases`` and ``order_lines`` are the raw extracts (copies allowed), ``shoppers`` unique by
     customer_id. Product attributes are not part of the master (they are dropped by the column
-    pruning of the master layout), so the catalog join is not planned here.
+    pruning of the master layout), so the catalog join is not planned here. Without ``shoppers`` the
+    customer columns are left out, and with them a join of all orders.
     """
     orders = delivered_orders(purchases)
-    orders = attach_customers(orders, shoppers)
+    if shoppers is not None:
+        orders = attach_customers(orders, shoppers)
     orders = logistics_features(orders)
     orders = holidays_in_transit(orders, holidays)
     lines = distinct_lines(order_lines)
-    return orders.join(lines, "order_id", "inner").select(*MASTER_COLUMNS)
+    kept = [c for c in MASTER_COLUMNS if shoppers is not None or c not in CUSTOMER_COLUMNS]
+    return orders.join(lines, "order_id", "inner").select(*kept)
 
 
 def weekly_activity(master: DataFrame, prefix: str = "") -> DataFrame:
@@ -202,16 +184,13 @@ def add_weekly_features(master: DataFrame) -> DataFrame:
     return out.select(*MASTER_COLUMNS, *WEEKLY_COLUMNS)
 
 
-def fused_rows(purchases: DataFrame, order_lines: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """All order lines joined to their order (inner) and customer (left), every status."""
-    orders = coerce_order_times(purchases).distinct()
-    orders = attach_customers(orders, shoppers)
-    return orders.join(distinct_lines(order_lines), "order_id", "inner")
-
+def filter_report(purchases: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Row accounting of the cleanup, one aggregation pass over all order lines with their order.
 
-def filter_report(purchases: DataFrame, order_lines: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Row accounting of the cleanup, one aggregation pass over the fused rows."""
-    fused = fused_rows(purchases, order_lines, shoppers)
+    Customers are not joined: each order has one at most, so they cannot change a count.
+    """
+    orders = coerce_order_times(purchases).distinct()
+    fused = orders.join(distinct_lines(order_lines), "order_id", "inner")
     delivered = F.col("order_status") == "delivered"
     kept = delivered & F.col("order_purchase_timestamp").isNotNull() \
         & F.col("order_delivered_customer_date").isNotNull()

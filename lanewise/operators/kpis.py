@@ -145,8 +145,7 @@ def invoicing_phasing(master: DataFrame, lag_days: dict[str, int] | None = None)
     if lag_days:
         m = F.create_map(*[x for kv in sorted(lag_days.items()) for x in (F.lit(kv[0]), F.lit(int(kv[1])))])
         lag = F.coalesce(F.try_element_at(m, F.col("customer_state")), F.lit(0))
-    x = (master.filter(F.col("customer_state").isNotNull()
-                       & F.col("order_delivered_customer_date").isNotNull())
+    x = (master.filter(F.col("order_delivered_customer_date").isNotNull())
          .withColumn("inv", F.date_add(F.to_date("order_delivered_customer_date"), lag)))
     g = x.groupBy("customer_state", F.date_format("inv", "yyyy-MM").alias("invoice_month"),
                   F.ceil(F.dayofmonth("inv") / 7).cast("int").alias("week_of_month")) \
@@ -261,7 +260,7 @@ FROM full_ a LEFT JOIN full_ p ON p.m = a.m - INTERVAL 12 MONTH"""
 
 INVOICING_PHASING_SQL = f"""WITH {Q.MASTER_BASE_CTE},
 x AS (SELECT customer_state, price, CAST(order_delivered_customer_date AS DATE) AS inv
-      FROM master_base WHERE customer_state IS NOT NULL),
+      FROM master_base),
 g AS (SELECT customer_state, strftime(inv, '%Y-%m') AS invoice_month,
              CAST(ceil(day(inv) / 7.0) AS INTEGER) AS week_of_month, sum(price) AS revenue
       FROM x GROUP BY 1, 2, 3)

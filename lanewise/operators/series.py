@@ -178,12 +178,10 @@ def acf(series: DataFrame, keys: list[str] = (), nlags: int = 26, y: str = "y")
 
 
 def forecast_metrics(df: DataFrame, keys: list[str], actual: str = "actual", predicted: str = "forecast") -> DataFrame:
-    """MAE, RMSE and MAPE (percent, weeks with actual != 0) over rows where both values exist."""
-    x = df.filter(F.col(actual).isNotNull() & F.col(predicted).isNotNull()
-                  & ~F.isnan(F.col(actual)) & ~F.isnan(F.col(predicted)))
-    err = F.col(actual) - F.col(predicted)
-    return x.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_test"),
+    """MAE, RMSE and MAPE (percent, weeks with actual != 0) over rows where both values exist; nulls if none has."""
+    err = F.nanvl(F.col(actual).cast("double"), F.lit(None)) - F.nanvl(F.col(predicted).cast("double"), F.lit(None))
+    return df.groupBy(*keys).agg(
+        F.count(err).alias("n_test"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         (F.lit(100.0) * F.avg(F.when(F.col(actual) != 0, F.abs(err) / F.abs(F.col(actual))))).alias("mape"))

@@ -12,6 +12,7 @@ from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from lanewise.operators.text import UNTRANSLATED, tokens_of, translate
 
@@ -24,32 +25,20 @@ TOPIC_SEEDS = {
 }
 
 
-# Documents each Word2Vec training partition should see at least; fewer, larger partitions give
-# better vectors (partition models are averaged), more partitions spread a large corpus.
-DOCS_PER_PARTITION = 100_000
-
-
-def training_partitions(corpus: DataFrame, docs_per_partition: int = DOCS_PER_PARTITION) -> int:
-    """Partitions for Word2Vec: one per ``docs_per_partition`` documents, at most the cluster's cores.
-
-    MLlib trains each partition with a copy of the model and averages them, so a small corpus
-    stays on one partition (same vectors as a single-machine run) while a large corpus is spread
-    over the executors instead of being trained in a single task.
-    """
-    n = corpus.count()
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, -(-n // docs_per_partition)))
+#: Partitions in which Word2Vec is trained. Models of several partitions are averaged in the order in which they arrive, so only
+#: one partition gives the same vectors on every run; a corpus too large for one task needs more.
+PARTITIONS = 1
 
 
 def train_word2vec(docs: DataFrame, vector_size: int = 150, window: int = 5, min_count: int = 5,
-                   seed: int = 42, max_iter: int = 1, partitions: int | None = None) -> Word2VecModel:
+                   seed: int = 42, max_iter: int = 1, partitions: int = PARTITIONS) -> Word2VecModel:
     """Skip-gram vectors over the token sequences of ``docs`` (column ``cleaned``).
 
-    ``partitions`` defaults to :func:`training_partitions` of the corpus.
+    The texts are dealt to ``partitions`` by a hash of their rows and sorted, so with one partition the same texts give the
+    same vectors on any cluster.
     """
-    corpus = docs.select(tokens_of().alias("tokens"))
-    if partitions is None:
-        partitions = training_partitions(corpus)
+    place = F.xxhash64(*docs.columns)
+    corpus = docs.select(tokens_of().alias("tokens"), place.alias("place")).repartition(partitions, "place").sortWithinPartitions("place", "tokens")
     w2v = Word2Vec(vectorSize=vector_size, windowSize=window, minCount=min_count, seed=seed,
                    maxIter=max_iter, numPartitions=partitions, inputCol="tokens", outputCol="vec")
     return w2v.fit(corpus)
@@ -58,11 +47,10 @@ def train_word2vec(docs: DataFrame, vector_size: int = 150, window: int = 5, min
 def load_or_train(spark: SparkSession, path: str, docs: DataFrame, **kw) -> Word2VecModel:
     """Reuse a saved model at ``path``; otherwise train, save, and return it."""
     try:
-        return Word2VecModel.load(path)
-    except Exception:
-        model = train_word2vec(docs, **kw)
-        model.write().overwrite().save(path)
-        return Word2VecModel.load(path)
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException:  # there is none; any other error is not hidden
+        train_word2vec(docs, **kw).write().overwrite().save(path)
+    return Word2VecModel.load(path)
 
 
 def vectors(model: Word2VecModel) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import kpis
@@ -11,23 +9,14 @@ from lanewise.plans.etl import master_rows
 from lanewise.sources import files
 
 
-def _maybe_save(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """Small report tables are written as one CSV with header for the board."""
-    if not out_dir:
-        return df
-    path = os.path.join(out_dir, name)
-    files.save_table(df, path, "csv", single_file=True)
-    return df
-
-
 def kpi_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Logistics KPIs per customer state."""
-    return _maybe_save(kpis.kpi_by_state(master_rows(spark, data_dir)), out_dir, "kpi_state")
+    return files.save_report(kpis.kpi_by_state(master_rows(spark, data_dir)), "kpi_state", out_dir)
 
 
 def kpi_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Orders, revenue and mean lead time per purchase month."""
-    return _maybe_save(kpis.kpi_by_month(master_rows(spark, data_dir)), out_dir, "kpi_month")
+    return files.save_report(kpis.kpi_by_month(master_rows(spark, data_dir, customers=False)), "kpi_month", out_dir)
 
 
 def late_rate_by_state_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +40,7 @@ def regional_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.yoy_growth(master_rows(spark, data_dir))
+    return kpis.yoy_growth(master_rows(spark, data_dir, customers=False))
 
 
 def invoicing_phasing(spark: SparkSession, data_dir: str, lag_days: dict[str, int] | None = None) -> DataFrame:
@@ -59,7 +48,7 @@ def invoicing_phasing(spark: SparkSession, data_dir: str, lag_days: dict[str, in
 
 
 def approx_weekly_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.approx_weekly_distinct(master_rows(spark, data_dir))
+    return kpis.approx_weekly_distinct(master_rows(spark, data_dir, customers=False))
 
 
 def approx_lead_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +58,5 @@ def approx_lead_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """The board's two KPI tables, written as CSV with header."""
     master = master_rows(spark, data_dir)
-    return {"kpi_state": _maybe_save(kpis.kpi_by_state(master), out_dir, "kpi_state"),
-            "kpi_month": _maybe_save(kpis.kpi_by_month(master), out_dir, "kpi_month")}
+    return {"kpi_state": files.save_report(kpis.kpi_by_state(master), "kpi_state", out_dir),
+            "kpi_month": files.save_report(kpis.kpi_by_month(master), "kpi_month", out_dir)}

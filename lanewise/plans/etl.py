@@ -18,11 +18,14 @@ from lanewise.sources import holidays as calendar
 from lanewise.sources.tables import SCHEMAS, read_distinct, read_table
 
 
-def master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy delivered item-grain master rows (no weekly features) straight from the extracts."""
+def master_rows(spark: SparkSession, data_dir: str, customers: bool = True) -> DataFrame:
+    """Lazy delivered item-grain master rows (no weekly features) straight from the extracts.
+
+    Jobs that use no customer column pass ``customers=False`` and are spared the join.
+    """
     return fusion.master_base(read_table(spark, data_dir, "purchases"),
                               read_table(spark, data_dir, "order_lines"),
-                              read_table(spark, data_dir, "shoppers"),
+                              read_table(spark, data_dir, "shoppers") if customers else None,
                               read_table(spark, data_dir, "holidays"))
 
 
@@ -65,8 +68,7 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows after fusion, after the delivered filter, after dropping rows lacking times."""
     return fusion.filter_report(read_table(spark, data_dir, "purchases"),
-                                read_table(spark, data_dir, "order_lines"),
-                                read_table(spark, data_dir, "shoppers"))
+                                read_table(spark, data_dir, "order_lines"))
 
 
 def order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,15 +85,14 @@ def fractional_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Failed checks per order; with ``out_dir`` also writes the typed passing orders and the quarantine."""
+    """Failed checks per order; writes the typed passing orders to ``orders`` and the failing ones to ``quarantine``."""
     raw = read_distinct(spark, data_dir, "purchases")
     q = profiling.quarantine_checks(raw, read_table(spark, data_dir, "shoppers"))
-    if out_dir:
-        files.save_table(q, os.path.join(out_dir, "quarantine"))
-        saved_q = spark.read.parquet(os.path.join(out_dir, "quarantine"))
-        files.save_table(profiling.passing_orders(raw, saved_q), os.path.join(out_dir, "orders"))
-        return saved_q
-    return q
+    out = out_dir or work_dir(spark, "quarantine_orders")
+    files.save_table(q, os.path.join(out, "quarantine"))
+    saved_q = spark.read.parquet(os.path.join(out, "quarantine"))
+    files.save_table(profiling.passing_orders(raw, saved_q), os.path.join(out, "orders"))
+    return saved_q
 
 
 def export_shoppers_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,15 +111,6 @@ def export_products_xml(spark: SparkSession, data_dir: str, out_dir: str | None
     return files.read_xml(spark, path, files.renamed_schema(SCHEMAS["catalog"]), "Item")
 
 
-def drop_report_columns(df: DataFrame) -> DataFrame:
-    """Columns the master layout does not keep (absent ones are ignored)."""
-    return fusion.drop_if_exists(df, [
-        "order_status", "order_approved_at", "customer_unique_id", "product_category_name",
-        "product_name_lenght", "product_description_lenght", "product_photos_qty",
-        "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"])
-
-
-
 # ---- reference SQL -------------------------------------------------------------------------
 
 EXPORT_SHOPPERS_JSON_SQL = """SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,10 +24,7 @@ def pacf(spark: SparkSession, data_dir: str, nlags: int = 26) -> DataFrame:
 
 
 def adf_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = D.adf_test(weekly_y(spark, data_dir))
-    if out_dir:
-        files.save_table(out, os.path.join(out_dir, "adf"), "csv", single_file=True)
-    return out
+    return files.save_report(D.adf_test(weekly_y(spark, data_dir)), "adf", out_dir)
 
 
 def holt_winters_fixed(spark: SparkSession, data_dir: str, alpha: float = FIXED_PARAMS[0],
@@ -59,9 +54,7 @@ def hybrid_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = No
     hist = y.select(F.col("week_end").alias("date"), F.col("y").alias("order_count"), F.lit("History").alias("type"))
     out = hist.unionByName(fc.select(F.col("week_end").alias("date"), F.col("forecast").alias("order_count"),
                                      F.lit("Forecast").alias("type")))
-    if out_dir:
-        files.save_table(out, os.path.join(out_dir, "forecast"), "csv", single_file=True)
-    return out
+    return files.save_report(out, "forecast", out_dir)
 
 
 def _train_split(spark, data_dir, keys=()):
@@ -98,7 +91,7 @@ def window_ar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_multivariate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multivariate window model over the weekly feature panel, 12 test weeks forecast in order counts."""
-    m = master_rows(spark, data_dir)
+    m = master_rows(spark, data_dir, customers=False)
     counts = S.gap_fill(S.weekly_counts(m), [], {"order_count": 0})
     panel = checkpoint(S.multivariate_panel(S.weekly_business(m), counts))
     feats = [*S.BUSINESS_COLUMNS, "order_count", "black_friday_peak"]
@@ -108,7 +101,7 @@ def window_multivariate(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.window_multivariate_forecast(panel, float(last[0]) if last else 0.0, feats)
 
 
-MODEL_NAMES = ["naive", "holt_winters", "hybrid_gbt", "hybrid_rf", "hybrid_gbt_slow", "sarima"]
+MODEL_NAMES = ["naive", "holt_winters", "hybrid_gbt", "hybrid_rf", "hybrid_gbt_slow", "sarima_forecast"]
 
 
 def model_forecasts(spark: SparkSession, data_dir: str, keys=()) -> tuple[DataFrame, DataFrame]:
@@ -124,7 +117,7 @@ def model_forecasts(spark: SparkSession, data_dir: str, keys=()) -> tuple[DataFr
     for name in ["hybrid_gbt", "hybrid_rf", "hybrid_gbt_slow"]:
         parts.append(FC.hybrid_forecast(hw, keys, model=name).select(*keys, "week_end", "forecast")
                      .withColumn("model", F.lit(name)))
-    parts.append(FC.sarima_forecast(train, keys).select(*keys, "week_end", "forecast").withColumn("model", F.lit("sarima")))
+    parts.append(FC.sarima_forecast(train, keys).select(*keys, "week_end", "forecast").withColumn("model", F.lit("sarima_forecast")))
     long = parts[0].select(*keys, "week_end", "model", "forecast")
     for p in parts[1:]:
         long = long.unionByName(p.select(*keys, "week_end", "model", "forecast"))
@@ -132,7 +125,10 @@ def model_forecasts(spark: SparkSession, data_dir: str, keys=()) -> tuple[DataFr
 
 
 def benchmark_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Back-test every model on the last 12 weeks: error table with the best model flagged."""
+    """Back-test every model on the last 12 weeks: error table with the best model flagged.
+
+    Also writes the error table and every model's forecast beside the actual weeks.
+    """
     long, split = model_forecasts(spark, data_dir)
     long = checkpoint(long)
     actual = split.filter(F.col("split") == "test").select("week_end", F.col("y").alias("actual"))
@@ -141,11 +137,9 @@ def benchmark_models(spark: SparkSession, data_dir: str, out_dir: str | None = N
     m = m.select("model", *[F.round(c, 4).alias(c) for c in ["mae", "rmse", "mape"]])
     best = F.row_number().over(Window.orderBy(F.asc_nulls_last("mape"), F.asc("model")))
     out = m.withColumn("is_best", (best == 1) & F.col("mape").isNotNull())
-    if out_dir:
-        files.save_table(out, os.path.join(out_dir, "metrics"), "csv", single_file=True)
-        wide = scored.groupBy("week_end", "actual").pivot("model", MODEL_NAMES).agg(F.first("forecast"))
-        files.save_table(wide, os.path.join(out_dir, "comparison"), "csv", single_file=True)
-    return out
+    wide = scored.groupBy("week_end", "actual").pivot("model", MODEL_NAMES).agg(F.first("forecast"))
+    files.save_report(wide, "comparison", out_dir)
+    return files.save_report(out, "metrics", out_dir)
 
 
 def grid_search(spark: SparkSession, data_dir: str, grid=(0.1, 0.3, 0.5, 0.7, 0.9), folds: int = 3,

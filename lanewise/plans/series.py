@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import series as S
@@ -13,7 +11,7 @@ from lanewise.sources import files
 
 def weekly_series(spark: SparkSession, data_dir: str, start=S.DEFAULT_START, end=S.DEFAULT_END) -> DataFrame:
     """Gap-filled weekly distinct orders of the delivered master rows, cut to the study window."""
-    return S.weekly_series(master_rows(spark, data_dir), [], start, end).select("week_end", "order_count")
+    return S.weekly_series(master_rows(spark, data_dir, customers=False), [], start, end).select("week_end", "order_count")
 
 
 def weekly_series_by_state(spark: SparkSession, data_dir: str, start=S.DEFAULT_START,
@@ -25,12 +23,12 @@ def weekly_series_by_state(spark: SparkSession, data_dir: str, start=S.DEFAULT_S
 
 def weekly_y(spark: SparkSession, data_dir: str, keys=(), start=S.DEFAULT_START, end=S.DEFAULT_END) -> DataFrame:
     """Series as ``(keys..., week_end, y double)``; keys [] (national) or ["customer_state"]."""
-    return S.as_y(S.weekly_series(master_rows(spark, data_dir), list(keys), start, end)) \
+    return S.as_y(S.weekly_series(master_rows(spark, data_dir, customers=bool(keys)), list(keys), start, end)) \
         .select(*keys, "week_end", "y")
 
 
 def weekly_business(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.weekly_business(master_rows(spark, data_dir))
+    return S.weekly_business(master_rows(spark, data_dir, customers=False))
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,16 +56,13 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multivariate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = master_rows(spark, data_dir)
+    m = master_rows(spark, data_dir, customers=False)
     return S.multivariate_panel(S.weekly_business(m), S.weekly_counts(m))
 
 
 def acf(spark: SparkSession, data_dir: str, nlags: int = 26, out_dir: str | None = None) -> DataFrame:
-    """Autocorrelation of the weekly series at lags 0..nlags; with ``out_dir`` written as CSV."""
-    out = S.acf(weekly_y(spark, data_dir), nlags=nlags)
-    if out_dir:
-        files.save_table(out, os.path.join(out_dir, "acf"), "csv", single_file=True)
-    return out
+    """Autocorrelation of the weekly series at lags 0..nlags, also written as CSV."""
+    return files.save_report(S.acf(weekly_y(spark, data_dir), nlags=nlags), "acf", out_dir)
 
 
 def backtest_naive_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewise.operators import text as T
 from lanewise.operators import topics
-from lanewise.session import work_dir
+from lanewise.session import checkpoint, shared_dir, work_dir
 from lanewise.sources import files
 from lanewise.sources.tables import read_distinct, read_table
 
@@ -44,15 +45,14 @@ def tfidf_by_score(spark: SparkSession, data_dir: str, top_n: int = 50, vocab_si
                    out_dir: str | None = None) -> DataFrame:
     """Top keywords of every review score in one job, with English translations.
 
-    With ``out_dir`` each score's table is written as CSV with header (partitioned by score).
+    Each score's table is also written as CSV with header (partitioned by score).
     """
     top = T.tfidf_top_terms(corpus(spark, data_dir), ["review_score"], vocab_size=vocab_size, top_n=top_n)
     top = top.select("review_score", "rank_no", F.col("term").alias("keyword_pt"), F.col("score").alias("tfidf_score"))
     out = T.translate(top, read_table(spark, data_dir, "term_dictionary"), "keyword_pt", "translation_en")
-    out = out.select("review_score", "rank_no", "keyword_pt", "tfidf_score", "translation_en")
-    if out_dir:
-        out.repartition("review_score").write.mode("overwrite").partitionBy("review_score") \
-            .option("header", True).csv(os.path.join(out_dir, "keywords_by_score"))
+    out = checkpoint(out.select("review_score", "rank_no", "keyword_pt", "tfidf_score", "translation_en"))
+    out.repartition("review_score").write.mode("overwrite").partitionBy("review_score") \
+        .option("header", True).csv(os.path.join(out_dir or work_dir(spark, "keywords"), "keywords_by_score"))
     return out
 
 
@@ -66,7 +66,10 @@ def cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_vectors(spark: SparkSession, data_dir: str, model_dir: str | None = None, **kw):
     """Trained (or reused) word-vector model over the review corpus."""
-    path = model_dir or os.path.join(work_dir(spark, "word2vec"), "model")
+    if model_dir is None:  # the same files give the same folder
+        used = "\n".join(sorted(read_table(spark, data_dir, "reviews").inputFiles()))
+        model_dir = os.path.join(shared_dir(spark), "lanewise-out", f"word2vec-{hashlib.sha256(used.encode()).hexdigest()[:16]}")
+    path = model_dir
     return topics.load_or_train(spark, path, corpus(spark, data_dir), **kw)
 
 
@@ -78,10 +81,7 @@ def train_word2vec(spark: SparkSession, data_dir: str, model_dir: str | None = N
 def topic_expand(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                  out_dir: str | None = None) -> DataFrame:
     vecs = topics.vectors(word_vectors(spark, data_dir, model_dir))
-    out = topics.topic_expand(vecs, read_table(spark, data_dir, "term_dictionary"))
-    if out_dir:
-        files.save_table(out, os.path.join(out_dir, "topics"), "csv", single_file=True)
-    return out
+    return files.save_report(topics.topic_expand(vecs, read_table(spark, data_dir, "term_dictionary")), "topics", out_dir)
 
 
 def topic_term_max(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

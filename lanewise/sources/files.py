@@ -6,9 +6,13 @@ appends. Readers always take a declared schema.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lanewise.session import checkpoint, work_dir
+
 
 def save_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True,
                single_file: bool = False) -> None:
@@ -23,6 +27,16 @@ def save_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = Tr
         w.format(fmt).save(path)
 
 
+def save_report(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write a small report table as one CSV with header to ``<out_dir>/<name>`` and return its rows.
+
+    By default a new folder under the shared folder takes it. The rows are computed once.
+    """
+    df = checkpoint(df)
+    save_table(df, os.path.join(out_dir or work_dir(df.sparkSession, name), name), "csv", single_file=True)
+    return df
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None) -> DataFrame:
     """CSV with header and a declared schema; ``columns`` prunes the scan to the listed ones."""
     df = spark.read.schema(schema).option("header", True).csv(path)
@@ -48,7 +62,7 @@ def write_xml(df: DataFrame, path: str, root_tag: str = "Products", row_tag: str
 
 
 def read_xml(spark: SparkSession, path: str, schema: T.StructType, row_tag: str = "Item") -> DataFrame:
-    return spark.read.format("xml").option("rowTag", row_tag).schema(schema).load(path)
+    return spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", False).schema(schema).load(path)
 
 
 def renamed_schema(schema: T.StructType) -> T.StructType:

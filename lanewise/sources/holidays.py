@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.timefx import parse_day, parse_ts
 
-# Brazilian national holidays on fixed dates: (month, day, local name, English name).
+# Brazilian national holidays on fixed dates: (month, day, local name, English name, first year if not long ago).
 FIXED_HOLIDAYS = [
     (1, 1, "Ano Novo", "New Year"),
     (4, 21, "Dia do Herói Nacional", "National Hero Day"),
@@ -23,6 +23,7 @@ FIXED_HOLIDAYS = [
     (11, 2, "Finados", "All Souls' Day"),
     (11, 15, "Dia da República", "Republic Day"),
     (12, 25, "Natal", "Christmas Day"),
+    (11, 20, "Dia da Consciência Negra", "Black Awareness Day", 2024),
 ]
 
 # Brazilian national holidays that move with Easter: (days from Easter Sunday, local, English name).
@@ -56,12 +57,12 @@ def easter_sunday(year) -> Column:
 
 
 def _rules() -> Column:
-    """All rules as one literal array of structs (13 entries)."""
+    """All rules as one literal array of structs (14 entries)."""
     fixed = [F.struct(F.lit(mo).alias("month"), F.lit(dd).alias("day"), F.lit(None).cast("int").alias("offset"),
-                      F.lit(loc).alias("localName"), F.lit(en).alias("name"))
-             for mo, dd, loc, en in FIXED_HOLIDAYS]
+                      F.lit(loc).alias("localName"), F.lit(en).alias("name"), F.lit(since[0] if since else 1).alias("since"))
+             for mo, dd, loc, en, *since in FIXED_HOLIDAYS]
     movable = [F.struct(F.lit(None).cast("int").alias("month"), F.lit(None).cast("int").alias("day"),
-                        F.lit(off).alias("offset"), F.lit(loc).alias("localName"), F.lit(en).alias("name"))
+                        F.lit(off).alias("offset"), F.lit(loc).alias("localName"), F.lit(en).alias("name"), F.lit(1).alias("since"))
                for off, loc, en in EASTER_HOLIDAYS]
     return F.array(*fixed, *movable)
 
@@ -75,7 +76,7 @@ def national_holidays(years: DataFrame, year_col: str = "year") -> DataFrame:
     day = F.when(r["offset"].isNull(), F.make_date(F.col(year_col), r["month"], r["day"])) \
         .otherwise(F.date_add(easter_sunday(year_col), r["offset"]))
     return (years.select(F.col(year_col).cast("int").alias(year_col)).distinct()
-            .select(year_col, F.explode(_rules()).alias("r"))
+            .select(year_col, F.explode(_rules()).alias("r")).filter(F.col(year_col) >= r["since"])
             .select(F.date_format(day, "yyyy-MM-dd").alias("date"), r["localName"].alias("localName"),
                     r["name"].alias("name")))
 
@@ -116,8 +117,8 @@ def reconcile(computed: DataFrame, listed: DataFrame, years: DataFrame) -> DataF
 def _rules_values() -> str:
     def q(s):
         return "'" + s.replace("'", "''") + "'"
-    rows = [f"({mo}, {dd}, NULL, {q(loc)}, {q(en)})" for mo, dd, loc, en in FIXED_HOLIDAYS]
-    rows += [f"(NULL, NULL, {off}, {q(loc)}, {q(en)})" for off, loc, en in EASTER_HOLIDAYS]
+    rows = [f"({mo}, {dd}, NULL, {q(loc)}, {q(en)}, {since[0] if since else 1})" for mo, dd, loc, en, *since in FIXED_HOLIDAYS]
+    rows += [f"(NULL, NULL, {off}, {q(loc)}, {q(en)}, 1)" for off, loc, en in EASTER_HOLIDAYS]
     return ",\n  ".join(rows)
 
 
@@ -135,12 +136,12 @@ c4 AS (SELECT *, (19 * a + b - d - g + 15) % 30 AS h FROM c3),
 c5 AS (SELECT *, (32 + 2 * e + 2 * i - h - k) % 7 AS l FROM c4),
 c6 AS (SELECT *, (a + 11 * h + 22 * l) // 451 AS m FROM c5),
 easter AS (SELECT y, make_date(y, (h + l - 7 * m + 114) // 31, (h + l - 7 * m + 114) % 31 + 1) AS es FROM c6),
-rules(month, day, off, localName, name) AS (VALUES
+rules(month, day, off, localName, name, since) AS (VALUES
   {_rules_values()}),
 calc AS (
   SELECT strftime(CASE WHEN off IS NULL THEN make_date(y, month, day) ELSE es + off END, '%Y-%m-%d') AS date,
          localName, name
-  FROM easter, rules),
+  FROM easter JOIN rules ON y >= since),
 tab AS (
   SELECT DISTINCT strftime(CASE WHEN regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
                                 THEN try_strptime(date, '%Y-%m-%d') END, '%Y-%m-%d') AS date, localName, name

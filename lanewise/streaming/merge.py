@@ -96,6 +96,8 @@ def merge_batch(spark: SparkSession, state_dir: str, batch_id: int, purchases: D
                 shoppers: DataFrame, holidays: DataFrame) -> None:
     """Stage one batch and merge the master rows of the orders it mentions by line key."""
     b = int(batch_id)
+    if b in committed_batches(spark, state_dir):
+        return  # its weeks may have changed since
     pending = os.path.join(state_dir, "pending", f"batch_id={b}")
     if b not in _marked(spark, os.path.join(state_dir, "pending_done")):
         sp, sl = os.path.join(state_dir, "staged_purchases"), os.path.join(state_dir, "staged_lines")

@@ -78,17 +78,16 @@ def test_holidays_in_transit(spark, purchase, dates, expect):
     assert fusion.holidays_in_transit(df, _hol(spark, dates)).first()["holidays_in_transit"] == expect
 
 
-def test_holidays_prefix_count_matches_literal(spark, monkeypatch):
+def test_holidays_count_from_midnight_to_midnight(spark):
     dates = ["2018-01-01", "2018-01-02", "2018-01-02", "2018-03-30", "2018-12-25"]
     rows = [(ts(p), ts(d), None) for p, d in [
         ("2017-12-31 10:00:00", "2018-01-01 00:00:00"), ("2018-01-01 00:00:00", "2018-01-02 00:00:00"),
         ("2018-01-01 00:00:01", "2018-12-31 00:00:00"), ("2019-01-01 00:00:00", "2019-02-01 00:00:00"),
         ("2017-01-01 00:00:00", "2017-02-01 00:00:00"), ("2018-02-01 00:00:00", "2018-01-01 00:00:00")]]
     df = _orders(spark, rows)
-    lit = [r["holidays_in_transit"] for r in fusion.holidays_in_transit(df, _hol(spark, dates)).collect()]
-    monkeypatch.setattr(fusion, "LITERAL_CALENDAR_LIMIT", 0)
-    big = [r["holidays_in_transit"] for r in fusion.holidays_in_transit(df, _hol(spark, dates)).collect()]
-    assert lit == big == [1, 3, 4, 0, 0, 0]
+    got = [r["holidays_in_transit"] for r in fusion.holidays_in_transit(df, _hol(spark, dates)).collect()]
+    assert got == [1, 3, 4, 0, 0, 0]
+    assert {r["holidays_in_transit"] for r in fusion.holidays_in_transit(df, _hol(spark, [])).collect()} == {0}
 
 
 def test_weekly_features(spark):

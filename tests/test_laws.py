@@ -141,17 +141,10 @@ def test_word_vectors_and_topics(spark, tmp_path):
     assert all(abs(best[(r["polarity"], r["translation_en"])] - r["weight"]) < 1e-12 for r in mx)
 
 
-def test_word2vec_partitions_follow_corpus_size(spark):
+def test_equal_texts_give_equal_vectors(spark):
     corpus = textmining.corpus(spark, data_dir("sf0.01"))
-    n = corpus.count()
-    cores = spark.sparkContext.defaultParallelism
-    assert topics.training_partitions(corpus) == 1
-    assert topics.training_partitions(corpus, docs_per_partition=max(1, n // 3)) == min(cores, 3 if n % 3 == 0 else 4)
-    assert topics.training_partitions(corpus, docs_per_partition=1) == min(cores, n)
-    # spread training keeps the whole vocabulary: partitioning changes vectors, not words
-    one = topics.train_word2vec(corpus, vector_size=10, partitions=1).getVectors().select("word")
-    two = topics.train_word2vec(corpus, vector_size=10, partitions=3).getVectors().select("word")
-    assert {r[0] for r in one.collect()} == {r[0] for r in two.collect()}
+    first, second = ({r["word"]: r["vector"] for r in topics.vectors(topics.train_word2vec(corpus.repartition(n), vector_size=10)).collect()} for n in (3, 7))
+    assert first == second and first
 
 
 def test_file_round_trips(spark, tmp_path):
