@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.words import Words, mix, powers, slices, words_of
+from lanewise.session import checkpoint
 
 #: A chunk begins where the rolling hash is the least among so many words on either side.
 REACH = 3
@@ -72,8 +73,9 @@ def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
     without a doc_id and an empty table give no rows; a repeated row counts once; other columns are not read.
     """
     found = chunks(docs)
-    shared = found.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
-        .filter("low < high").select("digest", "low")
+    # stored, so that the join below shuffles both sides anew and a chunk found in very many texts can be split
+    shared = checkpoint(found.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                        .filter("low < high").select("digest", "low"))
     hits = found.join(shared, "digest").select(
         "doc_id", F.shiftright("place", 32).alias("chunk"), F.col("place").bitwiseAND(2**32 - 1).alias("words"),
         F.shiftright("span", 32).alias("start"), F.col("span").bitwiseAND(2**32 - 1).alias("end"),
