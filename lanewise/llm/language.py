@@ -19,6 +19,8 @@ FILTERS = 16
 EMBEDDING = 8
 #: Windows of text to learn from for each language, at most; each is from another document.
 TRAIN_WINDOWS = 2000
+#: Parts of each language from which the same number of windows is drawn.
+PARTS = 16
 EPOCHS = 8
 UNKNOWN = "und"
 
@@ -131,8 +133,9 @@ def fit(labelled: DataFrame, per_language: int = TRAIN_WINDOWS) -> Network | Non
     start = (F.pmod(F.xxhash64("doc_id", F.lit(1)), room) + 1).cast("int")
     rows = labelled.filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'") \
         .select("lang", F.xxhash64("doc_id").alias("order"), F.substring("text", start, F.lit(WINDOW)).alias("text"))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
-    rows = rows.withColumn("nth", nth).filter(F.col("nth") <= per_language).orderBy("lang", "nth").collect()
+    # an equal number from each part of the hash range, so that no task gets a whole language
+    nth = F.row_number().over(Window.partitionBy("lang", F.pmod("order", F.lit(PARTS))).orderBy("order", "text"))
+    rows = rows.withColumn("nth", nth).filter(F.col("nth") <= max(1, per_language // PARTS)).orderBy("lang", "order", "text").collect()
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})
