@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.operators import kpis
+from lanewise.functions.timefx import parse_ts
+from lanewise.operators import boards, kpis
 from lanewise.plans.etl import master_rows
 from lanewise.sources import files
+from lanewise.sources.tables import read_distinct, read_table
 
 
 def kpi_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,6 +57,28 @@ def approx_lead_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.approx_lead_quantiles(master_rows(spark, data_dir))
 
 
+def seller_lead_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boards.seller_lead_board(master_rows(spark, data_dir, customers=False))
+
+
+def lane_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    approvals = read_distinct(spark, data_dir, "purchases", ["order_approved_at"])
+    approvals = approvals.withColumn("order_approved_at", parse_ts("order_approved_at"))
+    return boards.lane_stage_times(master_rows(spark, data_dir), approvals, read_table(spark, data_dir, "merchants"))
+
+
+def regional_stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boards.regional_stock_plan(master_rows(spark, data_dir))
+
+
+def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boards.repeat_purchase_cohorts(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "shoppers"))
+
+
+def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boards.open_orders_by_day(master_rows(spark, data_dir))
+
+
 def dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """The board's two KPI tables, written as CSV with header."""
     master = master_rows(spark, data_dir)
