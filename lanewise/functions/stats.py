@@ -37,6 +37,7 @@ def value_histogram(df: DataFrame, keys: list[str], value: str, splits: int = SP
     """(keys, v, cnt, lo, hi, n): each distinct non-null value with its 1-based rank range."""
     hist = (df.filter(F.col(value).isNotNull())
             .groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("cnt")))
+    hist = checkpoint(hist)  # read several times below; the rows behind it are computed once
     gk = list(keys)
     if not gk:
         hist = hist.withColumn("_g", F.lit(0))

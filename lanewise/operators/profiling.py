@@ -91,9 +91,8 @@ def lead_by_score_box(rows: DataFrame) -> DataFrame:
     x = with_delivery_measures(rows).filter(
         F.col("review_score").isNotNull() & F.col("delivery_days").isNotNull()) \
         .select("review_score", "delivery_days")
-    base = x.groupBy("review_score").agg(F.count(F.lit(1)).alias("n"),
-                                         F.avg("delivery_days").alias("mean_days"))
     hist = value_histogram(x, ["review_score"], "delivery_days")
+    base = hist.groupBy("review_score").agg(F.max("n").alias("n"), (F.sum(F.col("v") * F.col("cnt")) / F.max("n")).alias("mean_days"))
     q = exact_quantiles(x, ["review_score"], "delivery_days", {"q1": 0.25, "median": 0.5, "q3": 0.75}, hist)
     fences = q.withColumns({"_iqr": F.col("q3") - F.col("q1")}).withColumns({
         "_lo": F.col("q1") - 1.5 * F.col("_iqr"), "_hi": F.col("q3") + 1.5 * F.col("_iqr")})

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewise.functions.timefx import parse_ts
-from lanewise.operators import boards, kpis
-from lanewise.plans.etl import master_rows
+from lanewise.operators import boards, kpis, series
+from lanewise.plans.etl import master_etl, master_rows
+from lanewise.plans.forecasting import history_and_forecast
+from lanewise.plans.textmining import cleaned
+from lanewise.session import work_dir
 from lanewise.sources import files
 from lanewise.sources.tables import read_distinct, read_table
 
@@ -79,8 +86,32 @@ def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.open_orders_by_day(master_rows(spark, data_dir))
 
 
-def dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """The board's two KPI tables, written as CSV with header."""
-    master = master_rows(spark, data_dir)
-    return {"kpi_state": files.save_report(kpis.kpi_by_state(master), "kpi_state", out_dir),
-            "kpi_month": files.save_report(kpis.kpi_by_month(master), "kpi_month", out_dir)}
+def product_fault_board(spark: SparkSession, data_dir: str, faults: dict[str, list[str]] = boards.FAULTS) -> DataFrame:
+    return boards.product_fault_board(cleaned(spark, data_dir), read_distinct(spark, data_dir, "order_lines", ["product_id"]),
+                                      read_table(spark, data_dir, "catalog"), faults)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and save the master table once, make the board's tables from the saved copy, and return control totals.
+
+    Writes ``master`` (Parquet), ``master_csv``, ``kpi_state``, ``kpi_month`` and ``forecast`` (CSV with header) under ``out_dir``;
+    a second run replaces them. Every total is taken from a table as it was saved.
+    """
+    out = out_dir or work_dir(spark, "dashboard")
+    master = master_etl(spark, data_dir, out)
+    weeks = series.as_y(series.weekly_series(master)).select("week_end", "y")
+    made = {"kpi_state": kpis.kpi_by_state(master), "kpi_month": kpis.kpi_by_month(master), "forecast": history_and_forecast(weeks)}
+    saved = {name: files.save_report(df, name, out).schema for name, df in made.items()} | {"master_csv": master.schema}
+    tables = {name: files.read_csv(spark, os.path.join(out, name), schema) for name, schema in saved.items()} | {"master": master}
+    tables["forecast"] = tables["forecast"].filter("type = 'History'")
+
+    def total(column: str) -> Column:
+        # decimals add up to the same sum in any order
+        return F.coalesce(F.sum(F.col(column).cast("decimal(28,6)")), F.lit(0))
+
+    orders = {"kpi_state": total("total_orders"), "kpi_month": total("total_orders"), "forecast": total("order_count")}
+    revenue = {"kpi_month": total("revenue"), "master": total("price"), "master_csv": total("price")}
+    return reduce(DataFrame.unionByName, [
+        table.agg(F.count("*").alias("row_count"), orders.get(name, F.countDistinct("order_id")).cast("long").alias("orders"),
+                  revenue.get(name, F.lit(None)).cast("double").alias("revenue")).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()])

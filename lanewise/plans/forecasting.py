@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions import tsmath
 from lanewise.operators import diagnostics as D
 from lanewise.operators import forecast as FC
+from lanewise.operators import risk
 from lanewise.operators import series as S
 from lanewise.plans.etl import master_rows
 from lanewise.plans.series import weekly_y
-from lanewise.session import checkpoint
+from lanewise.session import checkpoint, work_dir
 from lanewise.sources import files
+from lanewise.sources.tables import read_table
 
 FIXED_PARAMS = (0.3, 0.1, 0.1)
 
@@ -48,13 +53,36 @@ def state_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """History of the weekly series plus 12 forecast weeks of Holt-Winters + boosted residual trees."""
-    y = weekly_y(spark, data_dir)
+    return files.save_report(history_and_forecast(weekly_y(spark, data_dir)), "forecast", out_dir)
+
+
+def history_and_forecast(y: DataFrame) -> DataFrame:
+    """(date, order_count, type): the weeks of ``y`` (week_end, y) and the 12 after them."""
     hw = checkpoint(FC.holt_winters_table(y))
     fc = FC.hybrid_forecast(hw, model="hybrid_gbt")
     hist = y.select(F.col("week_end").alias("date"), F.col("y").alias("order_count"), F.lit("History").alias("type"))
-    out = hist.unionByName(fc.select(F.col("week_end").alias("date"), F.col("forecast").alias("order_count"),
-                                     F.lit("Forecast").alias("type")))
-    return files.save_report(out, "forecast", out_dir)
+    return hist.unionByName(fc.select(F.col("week_end").alias("date"), F.col("forecast").alias("order_count"),
+                                      F.lit("Forecast").alias("type")))
+
+
+def hybrid_state_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """12 forecast weeks for every customer state, with the errors of the same method on the state's last 12 weeks.
+
+    All states share one tree ensemble for the forecast and one for the back-test, which never sees a test week. Both tables are saved:
+    ``state_forecast`` and ``state_backtest`` (actual and forecast of every test week). A state without a week before its test
+    weeks has no errors.
+    """
+    keys = ["customer_state"]
+    y = checkpoint(weekly_y(spark, data_dir, keys))
+    split = S.chrono_split(y, keys)
+    ahead = FC.hybrid_forecast(checkpoint(FC.holt_winters_table(y, keys)), keys)
+    train = split.filter(F.col("split") == "train").select(*keys, "week_end", "y")
+    back = FC.hybrid_forecast(checkpoint(FC.holt_winters_table(train, keys)), keys).select(*keys, "week_end", "forecast")
+    test = split.filter(F.col("split") == "test").select(*keys, "week_end", F.col("y").alias("actual"))
+    back = files.save_report(test.join(back, [*keys, "week_end"]), "state_backtest", out_dir)
+    errors = S.forecast_metrics(back, keys).select(*keys, "mae", "rmse", "mape")
+    out = ahead.join(errors, keys, "left").select(*keys, "week_end", F.col("base").alias("base_forecast"), "forecast", "mae", "rmse", "mape")
+    return files.save_report(out, "state_forecast", out_dir)
 
 
 def _train_split(spark, data_dir, keys=()):
@@ -185,3 +213,23 @@ def grid_search(spark: SparkSession, data_dir: str, grid=(0.1, 0.3, 0.5, 0.7, 0.
               "mean_mape double, is_best boolean")
     res = x.groupBy(*gk).applyInPandas(solve, schema)
     return res if keys else res.drop(D.SERIES_KEY)
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str, first: str = "2018-02-26", last: str = "2018-05-20",
+                       out_dir: str | None = None) -> DataFrame:
+    """The probability that an order bought from ``first`` to ``last`` arrives late, by what is known when it is placed.
+
+    Learnt from orders bought and delivered before ``first``; the model is saved as ``risk_model``. Where those were all late or all on time,
+    their late share stands for every order, and without any the probability is null; no model is saved then.
+    """
+    orders = checkpoint(risk.placed_orders(master_rows(spark, data_dir), read_table(spark, data_dir, "catalog"),
+                                           read_table(spark, data_dir, "merchants")))
+    past = orders.filter((F.col("bought") < first) & (F.col("delivered") < first))
+    new = orders.filter(F.to_date("bought").between(first, last))
+    share = past.agg(F.avg("is_late")).first()[0]
+    if share in (None, 0.0, 1.0):
+        return new.select("order_id", F.lit(share).cast("double").alias("late_probability"), "is_late")
+    path = os.path.join(out_dir or work_dir(spark, "risk"), "risk_model")
+    risk.fit(past).write().overwrite().save(path)
+    told = risk.late_probability(new, PipelineModel.load(path))
+    return told.join(new.select("order_id", "is_late"), "order_id")

@@ -44,12 +44,22 @@ def _run(writer, trigger_once: bool = True):
     return q
 
 
+def without_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each key of a stream, in two steps.
+
+    The first drops copies that one input task reads, the second those of different tasks. A key repeated very often is
+    spread over as many tasks as read it, and the task that has the last word on it sees one row from each of them.
+    """
+    part = "_part"
+    return rows.withColumn(part, F.spark_partition_id()).dropDuplicates([*keys, part]).dropDuplicates(keys).drop(part)
+
+
 def orders_dedupe_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Typed, de-duplicated order headers; returns the table written so far."""
     s = read_stream(spark, source_dir, "purchases", files_per_trigger)
     typed = s.select("order_id", "customer_id", "order_status", *[parse_ts(c).alias(c) for c in ORDER_TIMES])
-    deduped = typed.dropDuplicates(["order_id"])
+    deduped = without_copies(typed, ["order_id"])
     _run(deduped.writeStream.format("parquet").option("path", out_dir)
          .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     return spark.read.parquet(out_dir).select(*ORDER_COLUMNS)
@@ -71,8 +81,8 @@ def weekly_orders_stream(spark: SparkSession, source_dir: str, shoppers: DataFra
                          checkpoint_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Distinct orders per customer state and purchase week, late rows included."""
     s = read_stream(spark, source_dir, "purchases", files_per_trigger)
-    o = (s.select("order_id", "customer_id", parse_ts("order_purchase_timestamp").alias("ts"))
-         .filter(F.col("ts").isNotNull()).dropDuplicates(["order_id"]))
+    o = without_copies(s.select("order_id", "customer_id", parse_ts("order_purchase_timestamp").alias("ts"))
+                       .filter(F.col("ts").isNotNull()), ["order_id"])
     j = o.join(shoppers.select("customer_id", "customer_state"), "customer_id", "inner")
     agg = j.groupBy("customer_state", week_end("ts").alias("week_end")).agg(F.count(F.lit(1)).alias("orders"))
     _run(agg.writeStream.outputMode("update").foreachBatch(_versioned_sink(out_dir))
@@ -84,8 +94,8 @@ def review_score_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Weekly review count, mean score and share of low scores (1 or 2) by review creation week."""
     s = read_stream(spark, source_dir, "reviews", files_per_trigger)
-    r = (s.select("review_id", "order_id", "review_score", parse_ts("review_creation_date").alias("ts"))
-         .filter(F.col("ts").isNotNull()).dropDuplicates(["review_id", "order_id"]))
+    r = without_copies(s.select("review_id", "order_id", "review_score", parse_ts("review_creation_date").alias("ts"))
+                       .filter(F.col("ts").isNotNull()), ["review_id", "order_id"])
     agg = r.groupBy(week_end("ts").alias("week_end")).agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_score"),
         F.avg(F.when(F.col("review_score") <= 2, 1.0).otherwise(0.0)).alias("low_share"))

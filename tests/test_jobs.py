@@ -81,3 +81,41 @@ def test_xml_keeps_outer_blanks(spark, tmp_path):
     df = spark.createDataFrame([(" x ",), ("y",)], "name string")
     files.write_xml(df, str(tmp_path / "x"))
     assert {r["name"] for r in files.read_xml(spark, str(tmp_path / "x"), df.schema).collect()} == {" x ", "y"}
+
+
+def test_state_forecasts_and_their_errors(spark, tmp_path):
+    rows = forecasting.hybrid_state_forecast(spark, data_dir("sf0.01"), str(tmp_path)).collect()
+    states = {r["customer_state"] for r in weekly.weekly_series_by_state(spark, data_dir("sf0.01")).select("customer_state").distinct().collect()}
+    by_state = {s: [r for r in rows if r["customer_state"] == s] for s in states}
+    assert len(rows) == 12 * len(states) and all(len({r["week_end"] for r in own}) == 12 for own in by_state.values())
+    assert all(np.isfinite(r["forecast"]) and (r["mae"] is None or r["rmse"] >= r["mae"] - 1e-9) for r in rows)
+    back = spark.read.option("header", True).csv(str(tmp_path / "state_backtest")).filter("customer_state = 'SP'").collect()
+    wrong = [abs(float(r["actual"]) - float(r["forecast"])) for r in back]
+    assert len(wrong) == 12 and np.isclose(np.mean(wrong), by_state["SP"][0]["mae"])
+
+
+def test_risk_uses_only_what_is_known_at_purchase(spark, monkeypatch):
+    def run(delay):
+        def rows(*args):
+            later = F.col("order_purchase_timestamp") >= "2018-02-26"
+            moved = F.col("order_delivered_customer_date") + F.make_dt_interval(F.when(later, delay).otherwise(0))
+            return etl.master_rows(*args).withColumn("order_delivered_customer_date", moved)
+        monkeypatch.setattr(forecasting, "master_rows", rows)
+        return {r["order_id"]: r["late_probability"] for r in forecasting.late_delivery_risk(spark, data_dir("odd")).collect()}
+
+    told, moved = run(0), run(40)
+    assert told.keys() == moved.keys() and len(told) > 100
+    assert all(0 <= p <= 1 and abs(p - moved[k]) < 1e-9 for k, p in told.items())
+
+
+def test_risk_without_past_orders_is_unknown(spark):
+    got = forecasting.late_delivery_risk(spark, data_dir("odd"), first="2016-01-01", last="2016-12-31").collect()
+    assert got and all(r["late_probability"] is None for r in got)
+
+
+def test_refreshed_tables_agree(spark, tmp_path):
+    for _ in range(2):  # the second run replaces the tables
+        got = {r["table_name"]: r for r in dashboards.dashboard_refresh(spark, data_dir("odd"), str(tmp_path)).collect()}
+        assert got["master"][1:] == got["master_csv"][1:]
+        assert got["kpi_month"][2:] == got["master"][2:] and got["kpi_state"]["orders"] <= got["master"]["orders"]
+        assert got["forecast"]["row_count"] == weekly.weekly_series(spark, data_dir("odd")).count()
