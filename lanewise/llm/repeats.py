@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by content-defined chunks of words."""
+"""Passages that repeat across documents, compared window by window of so many words."""
 
 from __future__ import annotations
 
@@ -6,98 +6,155 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.words import Words, mix, powers, slices, words_of
-from lanewise.session import checkpoint
+from lanewise.session import checkpoint, work_dir
 
-#: A chunk begins where the rolling hash is the least among so many words on either side.
-REACH = 3
-#: Words of a passage that may fall into chunks reaching over its two ends.
-EDGES = 20
 _STEP = np.uint64(0x9FB21C651E98DF25)
+_BACK = np.uint64(pow(int(_STEP), -1, 2**64))
+_LOW = 2**32 - 1
+_ROWS = "digest long, body long, doc_id long, own long, place long, span long"
 
 
-def cut_points(words: Words, reach: int = REACH) -> np.ndarray:
-    """Which words begin a chunk: the first of a text, and local minima of a gear hash.
+class Runs:
+    """Hashes of any runs of words in constant time each."""
 
-    The hash shifts in one word at a time and has forgotten a word after two, so an insertion moves
-    only the cuts within ``reach`` + 2 words of it. Among equal minima all cut, so a word said over and over is a chunk each time.
+    def __init__(self, words: Words) -> None:
+        n = len(words.hash)
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(words.hash * powers(_STEP, n), out=self.sums[1:])
+        self.back = powers(_BACK, n)
+
+    def __call__(self, at: np.ndarray, n: np.ndarray | int) -> np.ndarray:
+        return mix((self.sums[at + n] - self.sums[at]) * self.back[at])
+
+
+def stretches(words: Words, runs: Runs, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor, first word, number of words) of stretches that hold every window of ``min_words`` words once.
+
+    The anchor of a window is the least hash among the shorter runs of words in it, so equal windows have equal anchors wherever
+    they stand. Neighbouring windows with the same anchor make a stretch.
     """
-    n = len(words.hash)
-    new = np.zeros(n, bool)
-    new[words.first[:-1][np.diff(words.first) > 0]] = True
-    gear = words.hash.copy()
-    gear[1:] += np.where(new[1:], np.uint64(0), words.hash[:-1] << np.uint64(32))
-    gear = mix(gear)
-    cut = np.ones(n, bool)
-    for k in range(1, min(reach, n - 1) + 1):
-        near = words.doc[k:] == words.doc[:-k]
-        cut[k:] &= ~near | (gear[k:] <= gear[:-k])
-        cut[:-k] &= ~near | (gear[:-k] <= gear[k:])
-    return cut | new
-
-
-def chunks(docs: DataFrame, reach: int = REACH) -> DataFrame:
-    """(digest, doc_id, place, span): place is chunk number and words, span is first and last byte, 32 bits each."""
+    reach = 1 << (max(1, 2 * min_words // 3).bit_length() - 1)
+    n = len(words.hash) - min_words + 1
+    if n < 1:
+        none = np.zeros(0, np.int64)
+        return none.astype(np.uint64), none, none
+    value = runs(np.arange(n + reach - 1), min_words - reach + 1)
+    least, width = np.arange(len(value)), 1
+    while width < reach:
+        a, b = least[:-width], least[width:]
+        least = np.where(value[b] <= value[a], b, a)
+        width *= 2
+    at = np.flatnonzero(words.doc[:n] == words.doc[min_words - 1:])
+    least = least[at]
+    new = np.flatnonzero(np.diff(least, prepend=-1))
+    return value[least[new]], at[new], np.diff(new, append=len(at)) + min_words - 1
+
+
+def table(batch: pa.RecordBatch, words: Words, digest: np.ndarray, body: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Runs of words as rows: place is first word and number of words, span is first and last byte, 32 bits each."""
+    doc = words.doc[at]
+    base = words.offsets[doc]
+    return pa.RecordBatch.from_arrays([
+        pa.array(digest.astype(np.int64)), pa.array(body.astype(np.int64)), batch.column("doc_id").take(pa.array(doc)),
+        batch.column("own").take(pa.array(doc)), pa.array((at - words.first[doc]) << 32 | n),
+        pa.array((words.start[at] - base) << 32 | (words.end[at + n - 1] - base)),
+    ], ["digest", "body", "doc_id", "own", "place", "span"])
+
+
+def anchored(texts: DataFrame, min_words: int) -> DataFrame:
+    """The stretches of each text; ``body`` is the hash of all words of one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in slices(b)):
+            words = words_of(batch.column("text"))
+            runs = Runs(words)
+            anchor, at, n = stretches(words, runs, min_words)
+            if len(at):
+                yield table(batch, words, anchor, runs(at, n), at, n)
+
+    return texts.mapInArrow(run, _ROWS)
+
+
+def windows(texts: DataFrame, min_words: int) -> DataFrame:
+    """Every window in the stretches ``places`` of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b)):
             words = words_of(batch.column("text"))
-            at = np.flatnonzero(cut_points(words, reach)) if len(words.hash) else words.start
-            if not len(at):
-                continue
-            n = np.diff(at, append=len(words.hash))
-            within = np.arange(len(words.hash)) - np.repeat(at, n)
-            digest = mix(np.add.reduceat(words.hash * powers(_STEP, int(n.max()))[within], at))
-            doc = words.doc[at]
-            number = np.arange(len(at)) - np.searchsorted(doc, doc)
-            base = words.offsets[doc]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(digest.astype(np.int64)), batch.column("doc_id").take(pa.array(doc)), pa.array(number << 32 | n),
-                pa.array((words.start[at] - base) << 32 | (words.end[at + n - 1] - base)),
-            ], ["digest", "doc_id", "place", "span"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id IS NOT NULL") \
-        .mapInArrow(run, "digest long, doc_id long, place long, span long")
+            places = batch.column("places")
+            doc = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy(zero_copy_only=False))
+            place = places.flatten().to_numpy()
+            n = (place & _LOW) - min_words + 1
+            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            at = np.repeat(words.first[doc] + (place >> 32), n) + within
+            digest = Runs(words)(at, min_words)
+            yield table(batch, words, digest, digest, at, np.full(len(at), min_words))
+
+    return texts.mapInArrow(run, _ROWS)
+
+
+def shared(rows: DataFrame) -> DataFrame:
+    """The rows whose digest several documents have, with the smallest doc_id that has it and whether its bodies differ."""
+    # stored, so that the join shuffles both sides anew and a digest found in very many texts can be split
+    found = checkpoint(rows.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                                  (F.min("body") != F.max("body")).alias("differ"))
+                       .filter("low < high").select("digest", "low", "differ"))
+    return rows.join(found, "digest").select("doc_id", "own", "place", "span", (F.col("doc_id") == F.col("low")).alias("kept"), "differ")
+
+
+def own(doc_id: str = "doc_id") -> Column:
+    """Tells apart texts that have the same doc_id."""
+    return F.xxhash64(doc_id, F.col("text").cast("string"))
+
+
+def spans_of(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, own, start, end, n_words, kept), see ``repeated_spans``."""
+    texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), own().alias("own"))
+    found = checkpoint(shared(anchored(texts, min_words)))
+    # where a common anchor stands in different stretches, only some of the windows may be the same
+    unclear = found.filter("differ").groupBy("own").agg(F.collect_set("place").alias("places"))
+    # stored in columns, which take less room than the texts that another shuffle would move
+    path = work_dir(docs.sparkSession, "windows")
+    windows(texts.join(unclear, "own"), min_words).drop("body").write.parquet(path)
+    single = shared(docs.sparkSession.read.schema(_ROWS).parquet(path).withColumn("body", F.col("digest")))
+    rows = found.filter("NOT differ").union(single).select(
+        "doc_id", "own", "kept", F.shiftright("place", 32).alias("word"), F.col("place").bitwiseAND(_LOW).alias("n"),
+        F.shiftright("span", 32).alias("start"), F.col("span").bitwiseAND(_LOW).alias("end"))
+    order = Window.partitionBy("own", "doc_id", "kept").orderBy("word", "n")
+    before = F.max(F.col("word") + F.col("n")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("new", F.coalesce(F.col("word") > before, F.lit(True)).cast("int"))
+    return rows.withColumn("part", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("own", "doc_id", "kept", "part") \
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max(F.col("word") + F.col("n")) - F.min("word")).alias("n_words")) \
+        .select("doc_id", "own", "start", "end", "n_words", "kept")
 
 
 def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """(doc_id, start, end, n_words, kept): passages that stand in several documents, by byte range of the text.
+    """(doc_id, start, end, n_words, kept): passages of ``min_words`` words and more that stand in several documents, by byte range of the text.
 
-    A passage of ``min_words`` words is found wherever it stands: of its chunks, those not reaching over
-    its ends are the same everywhere, so a run of repeated chunks counts from ``min_words`` - EDGES words on. The spans cover whole
-    chunks. ``kept`` marks the copy in the smallest doc_id; where only a part of a run has an earlier copy, the parts are
-    rows of their own. Repeats inside one document are no matter. Letter case and white space do not count. Null, empty and blank texts, rows
-    without a doc_id and an empty table give no rows; a repeated row counts once; other columns are not read.
+    Every such passage is found, from its first word to its last, and nothing shorter. ``kept`` marks what no document with a smaller
+    doc_id has. All else has an earlier copy: each of its words lies in ``min_words`` words in a row that such a document has, too.
+    Where the end of one passage is the beginning of another, a kept and another row may overlap. Repeats inside one document are no
+    matter. Letter case and white space do not count. Null, empty and blank texts, rows without a doc_id and an empty table give no
+    rows; a repeated row counts once; other columns are not read.
     """
-    found = chunks(docs)
-    # stored, so that the join below shuffles both sides anew and a chunk found in very many texts can be split
-    shared = checkpoint(found.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                        .filter("low < high").select("digest", "low"))
-    hits = found.join(shared, "digest").select(
-        "doc_id", F.shiftright("place", 32).alias("chunk"), F.col("place").bitwiseAND(2**32 - 1).alias("words"),
-        F.shiftright("span", 32).alias("start"), F.col("span").bitwiseAND(2**32 - 1).alias("end"),
-        (F.col("doc_id") == F.col("low")).alias("kept"))
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("chunk"))
-    own = F.row_number().over(Window.partitionBy("doc_id", "kept").orderBy("chunk"))
-    hits = hits.dropDuplicates(["doc_id", "chunk"]).withColumn("run", F.col("chunk") - nth).withColumn("part", F.col("chunk") - own)
-    whole = F.sum("words").over(Window.partitionBy("doc_id", "run"))
-    return hits.withColumn("whole", whole).filter(F.col("whole") >= min_words - EDGES).groupBy("doc_id", "run", "kept", "part") \
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words")) \
-        .select("doc_id", "start", "end", "n_words", "kept")
+    return spans_of(docs, min_words).drop("own")
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with every repeated passage cut from all documents but the first that has it.
 
-    A document of which nothing is left goes; one without repeats stays as it is, null text included.
-    ``n_chars``, where present, follows the new text.
+    A document of which nothing is left goes; one without repeats stays as it is, null text included. Rows without a doc_id come after
+    all others; rows with the same doc_id are not compared with one another. ``n_chars``, where present, follows the new text.
     """
-    spans = repeated_spans(docs, min_words).filter("NOT kept").groupBy(F.col("doc_id").alias("_id")) \
+    late = F.xxhash64(F.col("text").cast("string")).bitwiseOR(2**62).bitwiseAND(2**63 - 1)
+    keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), late))
+    spans = spans_of(keyed.select(F.col("_id").alias("doc_id"), "text"), min_words).filter("NOT kept").groupBy(F.col("own").alias("_own")) \
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
-    rows = docs.join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    rows = keyed.join(spans, own("_id") == F.col("_own"), "left").drop("_id", "_own")
     at = rows.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

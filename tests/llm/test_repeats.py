@@ -1,4 +1,6 @@
-from lanewise.llm.repeats import EDGES, repeated_spans, without_repeats
+import numpy as np
+
+from lanewise.llm.repeats import repeated_spans, without_repeats
 
 
 def test_a_shared_passage_is_found_wherever_it_stands(docs_of, prose):
@@ -11,17 +13,17 @@ def test_a_shared_passage_is_found_wherever_it_stands(docs_of, prose):
     for i in range(39):
         passage = shared[i % 3]
         hit = max(found[i], key=len)
-        assert passage.count(hit) == 1 and len(hit.split()) >= 0.5 * len(passage.split())
+        assert passage in hit and len(hit.split()) <= len(passage.split()) + 2  # a word beside it may be the same by chance
     assert not any(i in found for i in range(39, 59))
-    assert {r["doc_id"] for r in rows if r["kept"] and r["n_words"] > EDGES} == {0, 1, 2}
+    assert {r["doc_id"] for r in rows if r["kept"]} == {0, 1, 2}
 
 
-def test_insertions_move_only_the_chunks_beside_them(docs_of, prose):
+def test_an_insertion_parts_a_passage(docs_of, prose):
     text = prose(400)
     words = text.split(" ")
     other = " ".join(words[:200] + ["inserted"] + words[200:])
     rows = repeated_spans(docs_of([text, other])).filter("doc_id = 1").collect()
-    assert sum(r["n_words"] for r in rows) > 370
+    assert sorted(r["n_words"] for r in rows) == [200, 200]
 
 
 def test_cutting_leaves_one_copy_and_clean_texts_alone(docs_of, prose):
@@ -30,13 +32,49 @@ def test_cutting_leaves_one_copy_and_clean_texts_alone(docs_of, prose):
              (30, "so, so " * 500), (31, "é" * 9)]
     df = docs_of(texts, extra=("start", "digest", "run"))
     out = {r["doc_id"]: r for r in without_repeats(df).collect()}
-    assert set(out) - {11} == {4, 9, 2, 20, 21, 22, 30, 31}
-    assert 11 not in out or len(out[11]["text"].split()) <= EDGES  # the chunks at its ends may differ from those in other texts
+    assert set(out) == {4, 9, 2, 20, 21, 22, 30, 31}
     assert all(out[i]["text"] == t for i, t in texts if i in (4, 2, 20, 21, 22, 30, 31))
-    assert len(out[9]["text"].split()) <= 90 + EDGES and out[9]["n_chars"] == len(out[9]["text"])
+    assert len(out[9]["text"].split()) == 90 and out[9]["n_chars"] == len(out[9]["text"])
     assert without_repeats(df).schema.names == df.schema.names
 
 
+def test_shorter_passages_stay(docs_of, prose):
+    short, full = prose(49), prose(50)
+    texts = [f"{prose(30)} a{i} {short} b{i} {prose(30)} c{i} {full} d{i} {prose(30)}" for i in range(3)]
+    assert {(r["doc_id"], r["n_words"], r["kept"]) for r in repeated_spans(docs_of(texts)).collect()} == {(0, 50, True), (1, 50, False), (2, 50, False)}
+
+
+def test_spans_are_those_of_all_windows(docs_of, prose):
+    rng = np.random.default_rng(8)
+    parts = [prose(n).split() for n in rng.integers(5, 70, 12)]
+    texts = [[w for p in rng.integers(0, 12, 6) for w in parts[p]] for _ in range(40)]
+    first, last = {}, {}
+    for i, t in enumerate(texts):
+        for a in range(len(t) - 49):
+            first.setdefault(tuple(t[a:a + 50]), i)
+            last[tuple(t[a:a + 50])] = i
+    wanted = {True: set(), False: set()}
+    for i, t in enumerate(texts):
+        for a in range(len(t) - 49):
+            w = tuple(t[a:a + 50])
+            if first[w] < last[w]:
+                wanted[first[w] == i].update((i, b) for b in range(a, a + 50))
+    found = {True: set(), False: set()}
+    for r in repeated_spans(docs_of([" ".join(t) for t in texts])).collect():
+        raw = " ".join(texts[r["doc_id"]]).encode()
+        a = len(raw[:r["start"]].split())
+        assert r["n_words"] == len(raw[r["start"]:r["end"]].split()) >= 50
+        found[r["kept"]].update((r["doc_id"], b) for b in range(a, a + r["n_words"]))
+    assert found == wanted
+
+
+def test_rows_without_an_id_or_with_the_same_one(docs_of, prose):
+    passage, ends = prose(60), [prose(20) for _ in range(5)]
+    texts = [(i, f"{e} {passage}") for i, e in zip((3, 7, 7, None, None), ends)]
+    out = sorted(r["text"] for r in without_repeats(docs_of(texts)).collect())
+    assert out == sorted([texts[0][1], *ends[1:]])
+
+
 def test_no_rows(docs_of):
     assert without_repeats(docs_of(["x"]).limit(0)).count() == 0
 
