@@ -44,6 +44,15 @@ def test_shorter_passages_stay(docs_of, prose):
     assert {(r["doc_id"], r["n_words"], r["kept"]) for r in repeated_spans(docs_of(texts)).collect()} == {(0, 50, True), (1, 50, False), (2, 50, False)}
 
 
+def test_a_stray_phrase_does_not_take_the_first_copy(docs_of, prose):
+    passage = prose(120)
+    phrases = [" ".join(passage.split()[a:a + 35]) for a in (0, 40, 80)]
+    texts = [f"{prose(20)} a{i} {p} b{i} {prose(20)}" for i, p in enumerate(phrases)] + [f"{prose(20)} c{i} {passage} d{i} {prose(20)}" for i in range(3)]
+    out = {r["doc_id"]: r["text"] for r in without_repeats(docs_of(texts)).collect()}
+    assert [out[i] for i in range(4)] == texts[:4]
+    assert all(len(out[i].split()) == 42 for i in (4, 5))
+
+
 def test_spans_are_those_of_all_windows(docs_of, prose):
     rng = np.random.default_rng(8)
     parts = [prose(n).split() for n in rng.integers(5, 70, 12)]
