@@ -1,4 +1,4 @@
-"""Fingerprints from spots: common words, each with the chain of content words that follows it."""
+"""Fingerprints from spots: common words and some others, each with the chain of content words that follows it."""
 
 from __future__ import annotations
 
@@ -21,6 +21,8 @@ de la le et des les un en que pour
 el los del y las con por una""".split()
 #: Content words in a chain.
 CHAIN = 2
+#: One in so many content words, chosen by its hash, begins a chain too, so that texts without common words have chains.
+EVERY = 4
 #: Sets whose sizes rule out this likeness are not compared.
 FLOOR = 0.05
 
@@ -30,12 +32,13 @@ _STEP = powers(np.uint64(0xA0761D6478BD642F), CHAIN + 1)
 def signatures(words: Words, anchors: np.ndarray) -> list[np.ndarray]:
     """The sorted distinct signatures of each text, 32 bits each.
 
-    A text without a whole chain has its words as signatures; one without words has none.
+    They are its chains and its first word, whatever else the text holds, so a part that stays the same keeps its signatures. A text
+    without words has none.
     """
     common = np.isin(words.hash, anchors)
     content = np.flatnonzero(~common)
-    spot = np.flatnonzero(common)
-    next_content = np.searchsorted(content, spot)
+    spot = np.flatnonzero(common | (words.hash % np.uint64(EVERY) == 0))
+    next_content = np.searchsorted(content, spot, side="right")
     whole = next_content + CHAIN <= len(content)
     spot, next_content = spot[whole], next_content[whole]
     whole = words.doc[content[next_content + CHAIN - 1]] == words.doc[spot] if len(spot) else whole[:0]
@@ -47,8 +50,8 @@ def signatures(words: Words, anchors: np.ndarray) -> list[np.ndarray]:
     first = np.searchsorted(spot, words.first)
     out = []
     for d, (a, b) in enumerate(zip(first[:-1], first[1:])):
-        own = value[a:b] if b > a else (words.hash[words.first[d]:words.first[d + 1]] >> np.uint64(32)).astype(">u4")
-        out.append(np.unique(own))
+        begin = words.hash[words.first[d]:words.first[d + 1]][:1] >> np.uint64(32)
+        out.append(np.unique(np.concatenate([value[a:b], begin.astype(">u4")])).astype(">u4"))
     return out
 
 

@@ -21,6 +21,13 @@ def test_edits_follow_the_next_document(spark, docs_of, prose, tmp_path):
     assert np.mean([r["near_edited"] for r in own]) > np.mean([r["near_next"] for r in own]) + 0.3
 
 
+def test_a_text_without_common_words_is_like_its_edited_self(spark, docs_of, prose, tmp_path):
+    texts = [" | ".join(prose(n).upper().split()) if i % 2 == 0 else "the " + " of the ".join(prose(60).split()) for i, n in enumerate([5, 0, 40, 0, 90, 0, 400, 0])]
+    docs_of(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    near = {r["doc_id"]: r["near_edited"] for r in fingerprinted_documents(spark, str(tmp_path)).collect()}
+    assert near[0] > 0 and min(near[i] for i in (2, 4, 6)) > 0.3
+
+
 def test_one_document_is_its_own_next(spark, docs_of, tmp_path):
     docs_of(["the quick brown fox"]).write.parquet(f"{tmp_path}/one/documents.parquet")
     assert fingerprinted_documents(spark, f"{tmp_path}/one").first()["near_next"] == 1
