@@ -22,9 +22,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares at least 80 % of its five-word shingles: the one with the smallest doc_id."""
-    kept = minhash.near_duplicates(docs, size=5, threshold=0.8).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each group that shares at least 80 % of its five-word shingles: the one with the smallest doc_id.
+
+    Repeated rows count as such a group, and rows without a doc_id are compared like all others.
+    """
+    return minhash.without_near_duplicates(docs, size=5, threshold=0.8)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

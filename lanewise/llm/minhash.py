@@ -181,6 +181,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
         .distinct()
 
 
+def without_near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
+    """One row of each group of ``near_duplicates``: the one with the smallest doc_id, or one without a doc_id if all are.
+
+    Rows are told apart by all their columns, so doc_id may be null or stand in several rows. Of equal rows one stays.
+    """
+    # a hash passes over nulls, so which columns are null counts as well
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), size, threshold)
+    told = rows.groupBy("_row").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_row", "n")).alias("first")
+    kept = checkpoint(told.join(groups, F.col("_row") == F.col("doc_id")).groupBy("component_id").agg(first).select("first._row", "first.n"))
+    once = rows.join(kept.filter("n = 1"), "_row", "left_semi")
+    again = rows.join(kept.filter("n > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.union(again).drop("_row")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share at least 80 % of their two-word shingles."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), size=2, threshold=0.8)

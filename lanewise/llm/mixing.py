@@ -96,6 +96,7 @@ def sample(docs: DataFrame, rates: Mapping[str, Mapping[str | None, float]], see
     """The rows of ``docs`` that the draw keeps, with the column ``probability`` of each.
 
     The draw follows from a hash of doc_id, so a repeated run or a lost executor changes nothing; repeated rows are kept or left together.
+    A row without a doc_id is drawn by a hash of its columns.
     ``docs`` has the columns that ``rates`` names; a null counts as a value without a target. All other columns pass through, except
     an old one named probability.
     """
@@ -106,7 +107,7 @@ def sample(docs: DataFrame, rates: Mapping[str, Mapping[str | None, float]], see
         table = spark.createDataFrame([(v, f) for v, f in factors.items() if v is not None], f"_value{i} string, _factor{i} double")
         docs = docs.join(F.broadcast(table), F.col(column) == F.col(f"_value{i}"), "left")
         probability = probability * F.coalesce(f"_factor{i}", F.lit(factors[None]))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(2.0**53)
+    draw = F.shiftrightunsigned(F.xxhash64(F.coalesce("doc_id", F.xxhash64(*names)), F.lit(seed)), 11) / F.lit(2.0**53)
     return docs.select(*names, F.least(probability, F.lit(1.0)).alias("probability")).filter(draw < F.col("probability"))
 
 

@@ -39,3 +39,11 @@ def test_every_stage_takes_effect(stages):
 def test_run_equals_the_stages(spark, stages):
     top, out = stages
     assert corpus_pipeline.run(spark, top).count() == len(out["packing"])
+
+
+def test_repeated_rows_and_rows_without_an_id(spark, docs_of, prose):
+    a, b, c, d, e = (prose(80) for _ in range(5))
+    texts = [(1, a), (1, a), (1, a), (2, b), (2, c), (None, a), (None, d), (None, d), (None, e), (7, e), (8, b + " more")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs_of(texts), "")
+    assert kept.columns == COLUMNS
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, a), (2, b), (2, c), (None, d), (7, e)} and kept.count() == 5

@@ -45,6 +45,11 @@ def test_budget_and_repeatability(corpus):
     assert sample(told, found).groupBy().sum("n_tokens").first()[0] == pytest.approx(50000, rel=0.1)
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(docs_of):
+    docs = docs_of([(None, f"text {i}") for i in range(1000)])
+    assert 400 < sample(docs, {"source": {None: 0.5}}).count() < 600
+
+
 def test_odd_rows(spark, docs_of, tmp_path):
     texts = [None, "", "a license", "x@y.z", "a | b | c", "w " * 100000, (5, "w " * 100000)]
     docs_of(texts, extra=("topic",)).write.parquet(f"{tmp_path}/odd/documents.parquet")
