@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanewise.llm.tokens import encoder, tokenizer_file
+from lanewise.llm.tokens import encode, encoder, tokenizer_file
 from lanewise.llm.words import slices
 from lanewise.session import checkpoint
 
@@ -40,7 +40,7 @@ def pieces(docs: DataFrame, path: str, length: int = 1024, end_token: int = 2) -
         for batch in (s for b in batches for s in slices(b)):
             rows = []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                ids = coder.encode_ordinary(text or "")
+                ids = encode(coder, text or "")
                 ids.append(end_token)
                 raw, n = np.array(ids, "<u4").tobytes(), len(ids)
                 cuts = [0, *range((n - 1) % length + 1, n + 1, length)]

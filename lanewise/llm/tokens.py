@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,8 @@ from lanewise.llm.words import slices, utf8
 
 #: Splits a text before pairs are merged: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+$|\s+(?!\S)|\s"""
+#: A run of white space too long for that pattern. All but its last character is one piece, which the pattern would give, too.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 
 
 @lru_cache(maxsize=None)
@@ -24,16 +27,27 @@ def encoder(path: str) -> tiktoken.Encoding:
     """The encoder of a byte-level BPE file of the ``tokenizers`` library, with the same ids.
 
     Its vocabulary spells each byte as a printable character, and its ids follow the order of the
-    merges. Strings of special tokens in a text are ordinary text.
+    merges.
     """
     with open(path, encoding="utf-8") as f:
         file = json.load(f)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-    special = {t["content"] for t in file.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in file.get("added_tokens", [])}
     ranks = {bytes(byte[c] for c in word): i for word, i in file["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text. The string of a special token stands for that token, as by default in ``tokenizers``."""
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        closed = run.end() == len(text) or text.startswith(tuple(coder.special_tokens_set), run.end())
+        end = run.end() - (not closed)  # the last one may belong to the word after it
+        ids += coder.encode(text[at:run.start()], allowed_special="all") + coder._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + coder.encode(text[at:], allowed_special="all")
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -88,7 +102,7 @@ def count_by_section(docs: DataFrame, path: str, sections: str | None = None, ru
                 if not len(raw):
                     continue
                 char = np.cumsum((raw & 0xC0) != 0x80)
-                stop = np.cumsum(width[np.array(coder.encode_ordinary(text), np.int64)])
+                stop = np.cumsum(width[np.array(encode(coder, text), np.int64)])
                 begin = np.concatenate([[0], stop[:-1]])
                 if given:
                     low, high = (np.array([s[k] for s in given[i] or []], np.int64) for k in ("start", "end"))

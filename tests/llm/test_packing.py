@@ -11,10 +11,9 @@ from lanewise.llm.tokens import tokenizer_file
 
 @pytest.mark.parametrize("length", [64, 1024])
 def test_pieces_hold_the_documents_and_sequences_are_gapless(docs_of, prose, length):
-    texts = [prose(int(n)) for n in np.random.default_rng(8).integers(1, 400, 120)] + [None, "", "<|endoftext|> it's 1234  \n\n x\t", "\U0001f600 é", prose(9000), "a" * 5000]
+    texts = [prose(int(n)) for n in np.random.default_rng(8).integers(1, 400, 120)] + [None, "", "<|endoftext|> it's 1234  \n\n x\t", "\U0001f600 é", prose(9000), "a" * 5000, "x" + "\n" * 2_000_000 + " y"]
     rows = pack(docs_of(texts + [(3, texts[3])], extra=("task", "length")), tokenizer_file(), length).toPandas()
     coder = Tokenizer.from_file(tokenizer_file())
-    coder.encode_special_tokens = True
     assert len(rows[rows.doc_id == 3]) % 2 == 0
     for i, text in enumerate(texts):
         ids = np.array([*coder.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
