@@ -8,8 +8,11 @@ import numpy as np
 import pyarrow as pa
 
 
-def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables of whole groups from batches sorted by an integer key, each ending where a group ends."""
+def by_key(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None) -> Iterator[pa.Table]:
+    """Tables of whole groups from batches sorted by an integer key, each ending where a group ends.
+
+    A group of more than ``most`` bytes is handed out in several tables.
+    """
     kept: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
@@ -25,6 +28,9 @@ def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             kept = [batch.slice(cut)]
         else:
             kept.append(batch)
+        if most is not None and sum(b.nbytes for b in kept) > most:
+            yield pa.Table.from_batches(kept)
+            kept = []
     if kept:
         yield pa.Table.from_batches(kept)
 
