@@ -25,10 +25,12 @@ from lanewise.llm.words import slices
 from lanewise.session import work_dir
 
 #: Links that are stored together. A text with more has a block of its own.
-BLOCK = 1 << 21
-#: Characters that are encoded at once. Neither tokenizer joins a letter and the space after it, so a text may be cut there.
-PIECE = 1 << 20
-_CUT = re.compile(r"(?<=\w) (?=\w)")
+BLOCK = 1 << 19
+#: Bytes of text whose words are looked up together, and characters of distinct words that are encoded at once.
+SLICE, CHUNK = 1 << 22, 1 << 17
+#: Neither tokenizer joins a character to the space after it, unless that is white space itself. So a text falls into parts that are encoded alike
+#: wherever they stand.
+PARTS = re.compile(r"(?<=\S) (?!\Z)")
 
 BLOCKS = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_links array<long>, groups_sha256 array<string>, "
           "link array<int>, pair array<long>, times array<long>")
@@ -73,50 +75,71 @@ def byte_ends(reported: np.ndarray, size: np.ndarray, last: bool) -> np.ndarray:
     return reported + total - total[sure]
 
 
-def cut_points(text: str) -> Iterator[str]:
-    """The text in pieces of about PIECE characters, each without the space before it."""
-    at = 0
-    while len(text) - at > PIECE and (found := _CUT.search(text, at + PIECE)):
-        yield text[at:found.start()]
-        at = found.end()
-    yield text[at:]
+Part = tuple[int, int, np.ndarray, str]
 
 
-def align(text: str, bpe_path: str, piece_path: str) -> tuple[int, int, np.ndarray, str]:
-    """(tokens of A, tokens of B, links, digest of the groups) of one text.
+def align(parts: list[str], bpe_path: str, piece_path: str) -> list[Part | None]:
+    """(tokens of A, tokens of B, links, groups) of each part of a text; None where a tokenizer doesn't give its bytes back.
 
     A link is a token of A and a token of B that end at the same byte, as A's id * 2**32 + B's id. These ends cut both
-    sequences into groups; the digest is the SHA-256 of their ids, written ``a1,a2|b1;a3|b2,b3``. A text whose bytes
-    one of the tokenizers does not give back, and an empty one, has no tokens and the digest ''.
+    sequences into groups, written as ``a1,a2|b1;a3|b2,b3``. All parts but the last must end with something other than white space.
     """
     (bpe, words_a), (model, words_b) = byte_bpe(bpe_path), pieces(piece_path)
-    n_a, n_b, links, digest = 0, 0, [], hashlib.sha256()
-    for part in cut_points(text) if text else ():
-        spaced = " " + part
-        raw = spaced.encode()
-        byte = np.append(np.flatnonzero(np.frombuffer(raw, np.int8) >= -64), len(raw))  # where each character begins
-        read = bpe.encode(spaced, add_special_tokens=False)
-        other = model.encode(part, return_type="offset_mapping")
-        a, b = np.array(read.ids, np.int64), np.array(other["ids"], np.int64)
-        if b"".join(words_a[a].tolist()) != raw or b"".join(words_b[b].tolist()) != raw:
-            return 0, 0, np.zeros(0, np.int64), ""
-        end_a = byte_ends(byte[[e for _, e in read.offsets]], _sizes(byte_bpe, bpe_path)[a], True)
-        end_b = byte_ends(byte[[e + 1 for _, e in other["offsets"]]], _sizes(pieces, piece_path)[b], False)
-        at = np.searchsorted(end_b, end_a)
-        last_a = np.flatnonzero(end_b[at] == end_a)
-        last_b = at[last_a]
-        links.append((a[last_a] << 32) + b[last_b])
-
-        # each group's tokens of A, then those of B
-        out = np.empty(len(a) + len(b), object)
-        cut_a, cut_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-        cut_a[last_a], cut_b[last_b] = 1, 1
-        group_a, group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
-        out[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = _decimals(len(words_a), ",|")[a + len(words_a) * cut_a]
-        out[np.arange(len(b)) + last_a[group_b] + 1] = _decimals(len(words_b), ",;")[b + len(words_b) * cut_b]
-        digest.update(f"{';' if n_a else ''}{''.join(out.tolist())[:-1]}".encode())
-        n_a, n_b = n_a + len(a), n_b + len(b)
-    return n_a, n_b, np.concatenate(links or [np.zeros(0, np.int64)]), digest.hexdigest() if n_a else ""
+    text = " ".join(parts)
+    spaced = " " + text
+    raw = spaced.encode()
+    byte = np.append(np.flatnonzero(np.frombuffer(raw, np.int8) >= -64), len(raw))  # where each character begins
+    read = bpe.encode(spaced, add_special_tokens=False)
+    other = model.encode(text, return_type="offset_mapping")
+    a, b = np.array(read.ids, np.int64), np.array(other["ids"], np.int64)
+    if b"".join(words_a[a].tolist()) != raw or b"".join(words_b[b].tolist()) != raw:
+        half = len(parts) // 2
+        return align(parts[:half], bpe_path, piece_path) + align(parts[half:], bpe_path, piece_path) if half else [None]
+    end_a = byte_ends(byte[[e for _, e in read.offsets]], _sizes(byte_bpe, bpe_path)[a], True)
+    end_b = byte_ends(byte[[e + 1 for _, e in other["offsets"]]], _sizes(pieces, piece_path)[b], False)
+    at = np.searchsorted(end_b, end_a)
+    last_a = np.flatnonzero(end_b[at] == end_a)
+    last_b = at[last_a]
+    links = (a[last_a] << 32) + b[last_b]
+
+    # each group's tokens of A, then those of B
+    out = np.empty(len(a) + len(b), object)
+    cut_a, cut_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    cut_a[last_a], cut_b[last_b] = 1, 1
+    group_a, group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
+    out[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = _decimals(len(words_a), ",|")[a + len(words_a) * cut_a]
+    out[np.arange(len(b)) + last_a[group_b] + 1] = _decimals(len(words_b), ",;")[b + len(words_b) * cut_b]
+
+    stop = byte[np.cumsum([len(p) + 1 for p in parts])]
+    to_a, to_b, to_link = (np.append(0, np.searchsorted(ends, stop, "right")).tolist() for ends in (end_a, end_b, end_a[last_a]))
+    out = out.tolist()
+    return [(a1 - a0, b1 - b0, links[c0:c1], "".join(out[a0 + b0:a1 + b1])[:-1])
+            for a0, a1, b0, b1, c0, c1 in zip(to_a, to_a[1:], to_b, to_b[1:], to_link, to_link[1:])]
+
+
+def align_texts(texts: list[str | None], bpe_path: str, piece_path: str) -> Iterator[Part]:
+    """(tokens of A, tokens of B, links, SHA-256 of the groups) of each text; zeros and '' where it has no tokens.
+
+    The distinct parts of all texts are encoded once each.
+    """
+    split = [PARTS.split(text) if text else [] for text in texts]
+    known: dict[str, Part | None] = dict.fromkeys(part for parts in split for part in parts)
+    chunk, size = [], 0
+    for part in known:
+        chunk.append(part)
+        size += len(part)
+        if size >= CHUNK or part[-1].isspace():
+            known |= zip(chunk, align(chunk, bpe_path, piece_path))
+            chunk, size = [], 0
+    if chunk:
+        known |= zip(chunk, align(chunk, bpe_path, piece_path))
+    for parts in split:
+        found = [known[part] for part in parts]
+        if not found or None in found:
+            yield 0, 0, np.zeros(0, np.int64), ""
+        else:
+            n_a, n_b, links, groups = zip(*found)
+            yield sum(n_a), sum(n_b), np.concatenate(links), hashlib.sha256(";".join(groups).encode()).hexdigest()
 
 
 def align_blocks(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
@@ -135,9 +158,10 @@ def align_blocks(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
             types = [pa.int64(), *[pa.list_(pa.int64())] * 4, pa.list_(pa.string()), pa.list_(pa.int32()), *[pa.list_(pa.int64())] * 2]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], [f.split()[0] for f in BLOCKS.split(", ")])
 
-        for batch in (s for b in batches for s in slices(b)):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                rows.append((doc_id, *align(text or "", bpe_path, piece_path)))
+        for batch in (s for b in batches for s in slices(b, most=SLICE)):
+            texts = align_texts(batch.column("text").to_pylist(), bpe_path, piece_path)
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), texts):
+                rows.append((doc_id, *found))
                 held += len(rows[-1][3]) + 1
                 if held >= BLOCK:
                     yield stored()

@@ -42,13 +42,13 @@ def plain_groups(a, b):
     return groups
 
 
-@pytest.mark.parametrize("piece", [alignment.PIECE, 40])
-def test_equals_token_by_token_alignment(docs_of, prose, monkeypatch, piece):
-    monkeypatch.setattr(alignment, "PIECE", piece)
+@pytest.mark.parametrize("chunk", [alignment.CHUNK, 40])
+def test_equals_token_by_token_alignment(docs_of, prose, monkeypatch, chunk):
+    monkeypatch.setattr(alignment, "CHUNK", chunk)
     monkeypatch.setattr(alignment, "BLOCK", 500)
     texts = [prose(n) for n in (1, 7, 60, 300)] + [
         None, "", " ", "▁ changed by one tokenizer", "<|endoftext|> </s><s>[INST]", "\U0001f9ff\U0001f468‍\U0001f469 x\U0001f9ff", "日本語 テキスト ½²",
-        "a  b\n\n\tc \r\n", "\x00\x1f é", " " * 3000, "it's 12345,678 times", "x" * 2000]
+        "a  b\n\n\tc \r\n", "a ", " a  ", "ends with a space and more  ", "a\x1c b\x85 c\u3000 d \u3000e", "\x00\x1f é", " " * 3000, "it's 12345,678 times", "x" * 2000]
     texts += [texts[2]] * 3 + [(3, texts[3])]
     table = docs_of(texts, extra=("block", "n_a"))
     rows = {(r["doc_id"], r["n_a"]): r for r in alignment.aligned(table, tokenizer_file(), PIECES).collect()}
