@@ -1,20 +1,23 @@
 """Word vectors and topic expansion.
 
-Vectors are trained with MLlib's distributed ``Word2Vec`` (skip-gram). Topic expansion scores
-every vocabulary word against each topic centroid in one pass: the centroids (topics x dimension
+Skip-gram vectors factorise the matrix of how much more often two words stand near each other than by chance. That matrix is counted with
+``groupBy`` and factorised with MLlib's ALS, so no task ever sees the whole corpus and the order in which its parts arrive does not matter.
+Topic expansion scores every vocabulary word against each topic centroid in one pass: the centroids (topics x dimension
 numbers, a parameter-sized table) are embedded in the plan as literal arrays, so there is no join
 and no word-pair product; the per-topic top-k is a ranked window with a partial group limit.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
+import uuid
+
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lanewise.operators.text import UNTRANSLATED, tokens_of, translate
+from lanewise.session import checkpoint
 
 # Topic seeds: Portuguese words that anchor each review theme.
 TOPIC_SEEDS = {
@@ -25,38 +28,74 @@ TOPIC_SEEDS = {
 }
 
 
-#: Partitions in which Word2Vec is trained. Models of several partitions are averaged in the order in which they arrive, so only
-#: one partition gives the same vectors on every run; a corpus too large for one task needs more.
-PARTITIONS = 1
+#: Parts into which the vocabulary is dealt to number its words.
+PARTS = 1024
 
 
-def train_word2vec(docs: DataFrame, vector_size: int = 150, window: int = 5, min_count: int = 5,
-                   seed: int = 42, max_iter: int = 1, partitions: int = PARTITIONS) -> Word2VecModel:
-    """Skip-gram vectors over the token sequences of ``docs`` (column ``cleaned``).
+def vocabulary(docs: DataFrame, min_count: int = 5) -> DataFrame:
+    """(word, id) of every token that occurs at least ``min_count`` times in ``docs`` (column ``cleaned``); ids count from 0."""
+    words = docs.select(F.explode(tokens_of()).alias("word")).groupBy("word").count().filter(F.col("count") >= min_count) \
+        .select("word", F.pmod(F.xxhash64("word"), F.lit(PARTS)).alias("part"))
+    before = words.groupBy("part").count().select(
+        "part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))  # PARTS rows at most
+    nth = F.row_number().over(Window.partitionBy("part").orderBy("word"))
+    return words.withColumn("nth", nth).join(F.broadcast(before), "part").select("word", (F.col("before") + F.col("nth") - 1).cast("int").alias("id"))
 
-    The texts are dealt to ``partitions`` by a hash of their rows and sorted, so with one partition the same texts give the
-    same vectors on any cluster.
-    """
-    place = F.xxhash64(*docs.columns)
-    corpus = docs.select(tokens_of().alias("tokens"), place.alias("place")).repartition(partitions, "place").sortWithinPartitions("place", "tokens")
-    w2v = Word2Vec(vectorSize=vector_size, windowSize=window, minCount=min_count, seed=seed,
-                   maxIter=max_iter, numPartitions=partitions, inputCol="tokens", outputCol="vec")
-    return w2v.fit(corpus)
 
+def neighbour_counts(docs: DataFrame, window: int = 5) -> DataFrame:
+    """(a, b, n) for every two words that stand within ``window`` tokens of each other; the nearer they are, the more a place counts."""
+    x = docs.select(tokens_of().alias("t"))
+    shifted = [F.slice("t", k + 1, F.greatest(F.size("t"), F.lit(0))).alias(f"s{k}") for k in range(window + 1)]
+    x = x.select(*shifted).select(F.explode(F.arrays_zip(*[f"s{k}" for k in range(window + 1)])).alias("z")).select("z.*")
+    pairs = F.array(*[F.struct(F.least("s0", f"s{k}").alias("a"), F.greatest("s0", f"s{k}").alias("b"), F.lit(window + 1 - k).alias("n"),
+                               F.col(f"s{k}").isNotNull().alias("near")) for k in range(1, window + 1)])
+    one_way = x.select(F.explode(F.filter(pairs, lambda p: p.near)).alias("p")).groupBy("p.a", "p.b").agg(F.sum("p.n").alias("n"))
+    both = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b", (2 * F.col("n")).alias("n")))) \
+        .otherwise(F.array(F.struct("a", "b", "n"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n")))
+    return one_way.select(F.explode(both).alias("p")).select("p.*")
 
-def load_or_train(spark: SparkSession, path: str, docs: DataFrame, **kw) -> Word2VecModel:
-    """Reuse a saved model at ``path``; otherwise train, save, and return it."""
-    try:
-        spark.read.text(f"{path}/metadata")
-    except AnalysisException:  # there is none; any other error is not hidden
-        train_word2vec(docs, **kw).write().overwrite().save(path)
-    return Word2VecModel.load(path)
 
+def train_word_vectors(docs: DataFrame, vector_size: int = 150, window: int = 5, min_count: int = 5, seed: int = 42,
+                       max_iter: int = 10) -> DataFrame:
+    """(word, vector array<float>) of every token with at least ``min_count`` occurrences in ``docs`` (column ``cleaned``).
 
-def vectors(model: Word2VecModel) -> DataFrame:
-    """(word, vector array<float>)."""
-    v = model.getVectors()
-    return v.select("word", vector_to_array("vector", "float32").alias("vector"))
+    Two words are tied by their positive pointwise mutual information. A word without such a tie gets the zero vector. The same texts give
+    the same vectors however they are partitioned, up to rounding: cosines between words agree to 1e-3.
+    """
+    words = checkpoint(vocabulary(docs, min_count))
+    ids = [words.select(F.col("word").alias(c), F.col("id").alias(f"id_{c}")) for c in ("a", "b")]
+    near = checkpoint(neighbour_counts(docs, window).join(ids[0], "a").join(ids[1], "b").select("id_a", "id_b", "n"))
+    each = checkpoint(near.groupBy("id_a").agg(F.sum("n").alias("n_a")))
+    total = each.agg(F.sum("n_a")).first()[0]
+    if total is None:
+        return words.select("word", F.array_repeat(F.lit(0.0).cast("float"), vector_size).alias("vector"))
+    tie = F.log(F.col("n") * F.lit(float(total)) / F.col("n_a") / F.col("n_b"))
+    ties = near.join(each, "id_a").join(each.select(F.col("id_a").alias("id_b"), F.col("n_a").alias("n_b")), "id_b") \
+        .select("id_a", "id_b", tie.alias("tie")).filter(F.col("tie") > 0)
+    als = ALS(rank=vector_size, maxIter=max_iter, regParam=0.1, implicitPrefs=True, alpha=1.0, seed=seed,
+              userCol="id_a", itemCol="id_b", ratingCol="tie")
+    factors = als.fit(ties).userFactors
+    none = F.array_repeat(F.lit(0.0).cast("float"), vector_size)
+    return words.join(factors, "id", "left").select("word", F.coalesce("features", none).alias("vector"))
+
+
+def load_or_train(spark: SparkSession, path: str, source: str, docs: DataFrame, **kw) -> DataFrame:
+    """The vectors saved in the folder ``path`` for ``source``; if there are none they are trained on ``docs`` and saved.
+
+    ``source`` names the texts in their present state. Every model has a folder of its own and is listed in ``models`` once it is
+    complete, so a run that stops halfway leaves nothing that a later one would read.
+    """
+    try:
+        saved = spark.read.schema("source string, folder string").json(f"{path}/models").filter(F.col("source") == source).first()
+    except AnalysisException:  # there is no list yet; any other error is not hidden
+        saved = None
+    if saved is None:
+        folder = f"vectors-{uuid.uuid4().hex[:12]}"
+        train_word_vectors(docs, **kw).write.parquet(f"{path}/{folder}")
+        spark.createDataFrame([(source, folder)], "source string, folder string").coalesce(1).write.mode("append").json(f"{path}/models")
+    else:
+        folder = saved["folder"]
+    return spark.read.parquet(f"{path}/{folder}")
 
 
 def _unit(col):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,23 +63,22 @@ def cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.cloud_weights(tfidf_by_score(spark, data_dir))
 
 
-def word_vectors(spark: SparkSession, data_dir: str, model_dir: str | None = None, **kw):
-    """Trained (or reused) word-vector model over the review corpus."""
-    if model_dir is None:  # the same files give the same folder
-        used = "\n".join(sorted(read_table(spark, data_dir, "reviews").inputFiles()))
-        model_dir = os.path.join(shared_dir(spark), "lanewise-out", f"word2vec-{hashlib.sha256(used.encode()).hexdigest()[:16]}")
-    path = model_dir
-    return topics.load_or_train(spark, path, corpus(spark, data_dir), **kw)
+def word_vectors(spark: SparkSession, data_dir: str, model_dir: str | None = None, **kw) -> DataFrame:
+    """(word, vector) trained on the review corpus, or as saved in ``model_dir`` by an earlier run over the same files."""
+    files_used = read_table(spark, data_dir, "reviews").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files_used.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    return topics.load_or_train(spark, model_dir or os.path.join(shared_dir(spark), "lanewise-out", "word-vectors"), f"{state[0]} files, {state[1]}, {kw}",
+                                corpus(spark, data_dir), **kw)
 
 
 def train_word2vec(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """One row per vocabulary word with its 150-dimensional vector; the model is saved and reused."""
-    return topics.vectors(word_vectors(spark, data_dir, model_dir))
+    """One row per vocabulary word with its 150-dimensional vector; the model is saved and reused while the reviews stay as they are."""
+    return word_vectors(spark, data_dir, model_dir)
 
 
 def topic_expand(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                  out_dir: str | None = None) -> DataFrame:
-    vecs = topics.vectors(word_vectors(spark, data_dir, model_dir))
+    vecs = word_vectors(spark, data_dir, model_dir)
     return files.save_report(topics.topic_expand(vecs, read_table(spark, data_dir, "term_dictionary")), "topics", out_dir)
 
 

@@ -18,10 +18,10 @@ def test_easter_sunday_known_years(spark):
     assert got == known
 
 
-def test_thirteen_holidays_per_year_and_one_easter_per_year(spark):
+def test_thirteen_holidays_per_year_fourteen_since_2024_and_one_easter(spark):
     years = spark.createDataFrame([(2017,), (2017,), (2030,)], "year int")
     rows = calendar.national_holidays(years).collect()
-    assert len(rows) == 26
+    assert len(rows) == 27
     easter = sorted(r["date"] for r in rows if r["name"] == "Easter Sunday")
     assert easter == ["2017-04-16", "2030-04-21"]
     for r in rows:

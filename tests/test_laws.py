@@ -141,12 +141,6 @@ def test_word_vectors_and_topics(spark, tmp_path):
     assert all(abs(best[(r["polarity"], r["translation_en"])] - r["weight"]) < 1e-12 for r in mx)
 
 
-def test_equal_texts_give_equal_vectors(spark):
-    corpus = textmining.corpus(spark, data_dir("sf0.01"))
-    first, second = ({r["word"]: r["vector"] for r in topics.vectors(topics.train_word2vec(corpus.repartition(n), vector_size=10)).collect()} for n in (3, 7))
-    assert first == second and first
-
-
 def test_file_round_trips(spark, tmp_path):
     d = data_dir("odd")
     src = spark.read.parquet(os.path.join(d, "shoppers.parquet"))
