@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -127,9 +128,11 @@ TREE_MODELS = {
 }
 
 
-def hybrid_forecast(hw: DataFrame, keys: list[str] = (), model: str = "hybrid_gbt", lags: int = 3,
+def hybrid_forecast(hw: DataFrame, keys: list[str] = (), model: str | Callable[[], Estimator] = "hybrid_gbt", lags: int = 3,
                     horizon: int = HORIZON) -> DataFrame:
-    """Holt-Winters forecast + a tree ensemble's recursive forecast of the residual.
+    """Holt-Winters forecast + a regression model's recursive forecast of the residual.
+
+    ``model`` is one of TREE_MODELS or makes an MLlib regressor.
 
     ``hw`` is the (checkpointed) output of ``holt_winters_table``. Returns (keys..., week_end,
     forecast, base). Series without a Holt-Winters fit keep the fallback forecast.
@@ -143,7 +146,7 @@ def hybrid_forecast(hw: DataFrame, keys: list[str] = (), model: str = "hybrid_gb
     base = hw_forecasts(hw, keys)
     if train.isEmpty():  # no series is long enough for a Holt-Winters fit
         return base.select(*keys, "week_end", "forecast", F.col("forecast").alias("base"))
-    est = TREE_MODELS[model]().setFeaturesCol("_features").setLabelCol("label").setPredictionCol("_prediction")
+    est = TREE_MODELS.get(model, model)().setFeaturesCol("_features").setLabelCol("label").setPredictionCol("_prediction")
     fitted_model = est.fit(train)
     # the window after the last fitted week: its last `lags` residuals, oldest first
     seed = lagged.withColumn("_last", F.max("week_end").over(Window.partitionBy(*keys))) \
@@ -257,6 +260,51 @@ def window_multivariate_forecast(panel: DataFrame, last_count: float, features:
     return steps.select(F.date_add("_t0", (F.col("step") - 1) * 7).alias("week_end"), fc.alias("forecast"))
 
 
+RIDGES = (300.0, 1e3, 3e3, 1e4, 1e6)
+
+
+def _steps_ahead(x: np.ndarray, d: np.ndarray, n: int, horizon: int, ridge: float) -> np.ndarray:
+    """The next ``horizon`` values of ``d``, told from the ``n`` rows of ``x`` before each; rows to come repeat the last one."""
+    known = np.concatenate([x, np.repeat(x[-1:], horizon - 1, axis=0)])
+    windows = np.lib.stride_tricks.sliding_window_view(known, n, axis=0).reshape(len(known) - n + 1, -1)
+    windows = np.hstack([windows, np.ones((len(windows), 1))])
+    past = windows[:len(x) - n]
+    weights = np.linalg.solve(past.T @ past + ridge * np.eye(past.shape[1]), past.T @ d[n:])
+    return windows[len(x) - n:] @ weights
+
+
+def feature_forecast(weeks: DataFrame, keys: list[str], features: list[str], target: str = "order_count", n: int = 8,
+                     horizon: int = HORIZON, least: int = 26) -> DataFrame:
+    """(keys..., week_end, forecast) of ``target`` for the ``horizon`` weeks after each series, from several features of its past weeks.
+
+    ``weeks`` has one row for each series and week, without gaps. All values become differences of ln(1 + value) between weeks. A ridge
+    regression per series tells the target's difference from the features of the ``n`` weeks before; weeks to come repeat the last known
+    features. Of RIDGES it takes the one that would have forecast the series' own last ``horizon`` weeks, and those before, best. A series
+    below ``least`` weeks repeats its last value. Only one row for each week of a series meets in a task.
+    """
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("week_end")
+        y = np.log1p(pdf[target].to_numpy(float))
+        steps = np.zeros(horizon)
+        if len(pdf) >= least:
+            x, d = np.diff(np.log1p(pdf[features].to_numpy(float)), axis=0), np.diff(y)
+            scale = x.std(axis=0)
+            x /= np.where(scale > 0, scale, 1)
+            errors = np.zeros(len(RIDGES))
+            for end in range(len(x) - horizon, max(least, len(x) - 3 * horizon) - 1, -horizon):
+                errors += [np.abs(np.cumsum(d[end:end + horizon] - _steps_ahead(x[:end], d[:end], n, horizon, r))).sum() for r in RIDGES]
+            ridge = RIDGES[errors.argmin()] if errors.any() else RIDGES[-1]
+            steps = _steps_ahead(x, d, n, horizon, ridge)
+        out = pd.DataFrame({"week_end": [d.date() for d in _future_dates(pd.to_datetime(pdf["week_end"]).iloc[-1], horizon)],
+                            "forecast": np.expm1(y[-1] + np.cumsum(steps))})
+        for k in reversed(keys):
+            out.insert(0, k, pdf[k].iloc[0])
+        return out
+
+    x = weeks.select(*keys, "week_end", target, *features)
+    return x.groupBy(*keys).applyInPandas(solve, f"{_key_schema(x, keys)}, week_end date, forecast double")
+
+
 # ---- reference SQL -------------------------------------------------------------------------
 
 def _hw_fixed_sql(alpha: float, beta: float, gamma: float, m: int = SEASON, horizon: int = HORIZON) -> str:

@@ -160,9 +160,9 @@ def master_base(purchases: DataFrame, order_lines: DataFrame, shoppers: DataFram
     return orders.join(lines, "order_id", "inner").select(*kept)
 
 
-def weekly_activity(master: DataFrame, prefix: str = "") -> DataFrame:
-    """Per purchase week: distinct sellers, customers, products; value; mean item no., price, freight."""
-    return (master.groupBy(week_end("order_purchase_timestamp").alias("week_end")).agg(
+def weekly_activity(master: DataFrame, prefix: str = "", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per key and purchase week: distinct sellers, customers, products; value; mean item no., price, freight."""
+    return (master.groupBy(*keys, week_end("order_purchase_timestamp").alias("week_end")).agg(
         F.countDistinct("seller_id").alias(f"{prefix}active_sellers"),
         F.countDistinct("customer_id").alias(f"{prefix}active_customers"),
         F.countDistinct("product_id").alias(f"{prefix}product_variety"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lanewise.functions import tsmath
 from lanewise.operators import diagnostics as D
 from lanewise.operators import forecast as FC
-from lanewise.operators import risk
+from lanewise.operators import fusion, risk, tuning
 from lanewise.operators import series as S
 from lanewise.plans.etl import master_rows
 from lanewise.plans.series import weekly_y
@@ -129,6 +129,37 @@ def window_multivariate(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.window_multivariate_forecast(panel, float(last[0]) if last else 0.0, feats)
 
 
+def state_multivariate_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """12 forecast weeks for every customer state from its weekly business features, with the errors of the same method on its last 12 weeks.
+
+    ``naive_mae`` is the error of repeating the last week before them. A state with 12 weeks or fewer has no errors. Both tables are saved:
+    ``state_forecast`` and ``state_backtest`` (actual and forecast of every test week).
+    """
+    keys = ["customer_state"]
+    rows = master_rows(spark, data_dir).filter(F.col("customer_state").isNotNull())
+    weeks = S.weekly_series(rows, keys).join(fusion.weekly_activity(rows, keys=("customer_state",)), [*keys, "week_end"], "left").fillna(0)
+    split = checkpoint(S.chrono_split(weeks, keys))
+    train, test = (split.filter(F.col("split") == part) for part in ("train", "test"))
+    back = FC.feature_forecast(train, keys, S.BUSINESS_COLUMNS)
+    last = train.groupBy(*keys).agg(F.max_by("order_count", "week_end").alias("naive"))
+    back = test.select(*keys, "week_end", F.col("order_count").alias("actual")).join(back, [*keys, "week_end"]).join(last, keys)
+    back = files.save_report(back, "state_backtest", out_dir)
+    errors = back.groupBy(*keys).agg(F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mae"),
+                                     F.avg(F.abs(F.col("actual") - F.col("naive"))).alias("naive_mae"))
+    out = FC.feature_forecast(split, keys, S.BUSINESS_COLUMNS).join(errors, keys, "left")
+    return files.save_report(out.select(*keys, "week_end", "forecast", "mae", "naive_mae"), "state_forecast", out_dir)
+
+
+def hybrid_parameter_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Settings of the hybrid's residual model ranked by their errors on rolling-origin back-tests; the last 12 weeks stay unseen.
+
+    Saved as ``search_ranking``, beside ``search_forecasts`` with the forecast and actual value of each setting, fold and week.
+    """
+    _, train = _train_split(spark, data_dir)
+    told = files.save_report(tuning.back_test(train), "search_forecasts", out_dir)
+    return files.save_report(tuning.rank(told), "search_ranking", out_dir)
+
+
 MODEL_NAMES = ["naive", "holt_winters", "hybrid_gbt", "hybrid_rf", "hybrid_gbt_slow", "sarima_forecast"]
 
 
