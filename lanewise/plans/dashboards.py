@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.timefx import parse_ts
-from lanewise.operators import boards, kpis, series
+from lanewise.operators import boards, kpis, periods, promises, series
 from lanewise.plans.etl import master_etl, master_rows
 from lanewise.plans.forecasting import history_and_forecast
 from lanewise.plans.textmining import cleaned
@@ -91,6 +91,37 @@ def product_fault_board(spark: SparkSession, data_dir: str, faults: dict[str, li
                                       read_table(spark, data_dir, "catalog"), faults)
 
 
+def product_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last price of every product and week, and the change since it last sold."""
+    return periods.product_price_moves(master_rows(spark, data_dir, customers=False))
+
+
+def working_day_lead_time(spark: SparkSession, data_dir: str, regional: dict[str, list[str]] = periods.REGIONAL_HOLIDAYS) -> DataFrame:
+    """Delivery time and promise of every order in working days of the customer's state."""
+    return periods.working_day_lead_time(master_rows(spark, data_dir), read_table(spark, data_dir, "holidays"), regional)
+
+
+def active_customer_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customers and sellers active over the last 4 and 13 weeks, and returning customers, from weekly sketches saved as ``weekly_sketches``.
+
+    Other windows can be answered from the saved table without the orders.
+    """
+    sketches = periods.weekly_sketches(master_rows(spark, data_dir, customers=False), read_table(spark, data_dir, "shoppers"))
+    path = os.path.join(out_dir or work_dir(spark, "active_customers"), "weekly_sketches")
+    files.save_table(sketches, path)
+    return periods.active_in_windows(spark.read.parquet(path))
+
+
+def late_handover_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late orders of each customer state by their cause, the seller's hand-over or the carrier."""
+    return promises.late_handover_board(master_rows(spark, data_dir))
+
+
+def delivery_promise_backtest(spark: SparkSession, data_dir: str, late_percent: int = 5) -> DataFrame:
+    """The delivery days that each state could have been promised from past orders, tried on the orders of each month."""
+    return promises.delivery_promise_backtest(master_rows(spark, data_dir), late_percent)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and save the master table once, make the board's tables from the saved copy, and return control totals.
 
