@@ -11,7 +11,7 @@ Plan shape (one lazy plan, written once by the ETL job):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lanewise.functions.timefx import parse_day, parse_ts, week_end, whole_days
@@ -114,14 +114,18 @@ MASTER_ORDER_TIMES = ["order_purchase_timestamp", "order_delivered_carrier_date"
                       "order_delivered_customer_date", "order_estimated_delivery_date"]
 
 
+def typed_orders(purchases: DataFrame) -> DataFrame:
+    """Orders of every status with the times that the master keeps, parsed; copies are not removed."""
+    return coerce_order_times(purchases.select("order_id", "customer_id", "order_status", *MASTER_ORDER_TIMES))
+
+
 def delivered_orders(purchases: DataFrame) -> DataFrame:
     """Delivered orders with parsed times, exact copies removed (one row per order_id).
 
     The filter runs before copies are removed (copies are identical), and only the columns the
     master keeps are carried into the de-duplication.
     """
-    o = coerce_order_times(purchases.select("order_id", "customer_id", "order_status", *MASTER_ORDER_TIMES))
-    return delivered_only(o).select("order_id", "customer_id", *MASTER_ORDER_TIMES).distinct()
+    return delivered_only(typed_orders(purchases)).select("order_id", "customer_id", *MASTER_ORDER_TIMES).distinct()
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
@@ -142,22 +146,28 @@ def attach_customers(orders: DataFrame, shoppers: DataFrame, columns=CUSTOMER_CO
 
 
 def master_base(purchases: DataFrame, order_lines: DataFrame, shoppers: DataFrame | None,
-                holidays: DataFrame) -> DataFrame:
+                holidays: DataFrame, counts: Observation | None = None) -> DataFrame:
     """Delivered item-grain master rows with logistics features, without the weekly features.
 
     ``purchases`` and ``order_lines`` are the raw extracts (copies allowed), ``shoppers`` unique by
     customer_id. Product attributes are not part of the master (they are dropped by the column
     pruning of the master layout), so the catalog join is not planned here. Without ``shoppers`` the
     customer columns are left out, and with them a join of all orders.
+
+    With ``counts`` the orders of every status are fused and the filter comes last, so that the rows before and after it are counted
+    while the result is computed, in its last stage.
     """
-    orders = delivered_orders(purchases)
+    orders = delivered_orders(purchases) if counts is None else typed_orders(purchases).distinct()
     if shoppers is not None:
         orders = attach_customers(orders, shoppers)
     orders = logistics_features(orders)
     orders = holidays_in_transit(orders, holidays)
     lines = distinct_lines(order_lines)
     kept = [c for c in MASTER_COLUMNS if shoppers is not None or c not in CUSTOMER_COLUMNS]
-    return orders.join(lines, "order_id", "inner").select(*kept)
+    fused = orders.join(lines, "order_id", "inner")
+    if counts is not None:
+        fused = delivered_only(fused.observe(counts, *row_counts()))
+    return fused.select(*kept)
 
 
 def weekly_activity(master: DataFrame, prefix: str = "", keys: tuple[str, ...] = ()) -> DataFrame:
@@ -184,6 +194,13 @@ def add_weekly_features(master: DataFrame) -> DataFrame:
     return out.select(*MASTER_COLUMNS, *WEEKLY_COLUMNS)
 
 
+def row_counts() -> list[Column]:
+    """Rows after fusion, after the delivered filter, and after dropping rows without purchase or delivery time."""
+    delivered = F.col("order_status") == "delivered"
+    kept = delivered & F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull()
+    return [F.count(F.lit(1)).alias("fused_rows"), F.count_if(delivered).alias("delivered_rows"), F.count_if(kept).alias("kept_rows")]
+
+
 def filter_report(purchases: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Row accounting of the cleanup, one aggregation pass over all order lines with their order.
 
@@ -191,12 +208,7 @@ def filter_report(purchases: DataFrame, order_lines: DataFrame) -> DataFrame:
     """
     orders = coerce_order_times(purchases).distinct()
     fused = orders.join(distinct_lines(order_lines), "order_id", "inner")
-    delivered = F.col("order_status") == "delivered"
-    kept = delivered & F.col("order_purchase_timestamp").isNotNull() \
-        & F.col("order_delivered_customer_date").isNotNull()
-    return (fused.agg(F.count(F.lit(1)).alias("fused_rows"),
-                      F.count_if(delivered).alias("delivered_rows"),
-                      F.count_if(kept).alias("kept_rows"))
+    return (fused.agg(*row_counts())
             .withColumn("dropped_rows", F.col("fused_rows") - F.col("kept_rows")))
 
 

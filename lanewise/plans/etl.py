@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lanewise.operators import fusion, profiling
 from lanewise.session import checkpoint, work_dir
@@ -43,12 +44,15 @@ def master_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Whole ETL: fuse, clean, add features, save as Parquet and CSV; returns the saved table.
 
     Writes ``<out>/master`` (Parquet), ``<out>/master_csv`` (CSV with header) and
-    ``<out>/filter_report`` (rows dropped by the delivered filter). Reruns overwrite.
+    ``<out>/filter_report`` (rows dropped by the delivered filter). Reruns overwrite. The tables are fused once; the
+    report's rows are counted on the way.
     """
-    out = out_dir or work_dir(spark, "master_etl")
-    files.save_table(filter_report(spark, data_dir), os.path.join(out, "filter_report"), "csv",
-                     single_file=True)
-    master = build_master(spark, data_dir)
+    out, counts = out_dir or work_dir(spark, "master_etl"), Observation()
+    base = checkpoint(fusion.master_base(*[read_table(spark, data_dir, t) for t in ("purchases", "order_lines", "shoppers", "holidays")], counts))
+    report = spark.createDataFrame([counts.get], "fused_rows long, delivered_rows long, kept_rows long") \
+        .withColumn("dropped_rows", F.col("fused_rows") - F.col("kept_rows"))
+    files.save_table(report, os.path.join(out, "filter_report"), "csv", single_file=True)
+    master = fusion.add_weekly_features(base)
     files.save_table(master, os.path.join(out, "master"), "parquet")
     saved = spark.read.parquet(os.path.join(out, "master"))
     files.save_table(saved, os.path.join(out, "master_csv"), "csv")

@@ -119,3 +119,11 @@ def test_refreshed_tables_agree(spark, tmp_path):
         assert got["master"][1:] == got["master_csv"][1:]
         assert got["kpi_month"][2:] == got["master"][2:] and got["kpi_state"]["orders"] <= got["master"]["orders"]
         assert got["forecast"]["row_count"] == weekly.weekly_series(spark, data_dir("odd")).count()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_rows_counted_while_fusing_equal_the_report(spark, tmp_path, folder):
+    saved = etl.master_etl(spark, data_dir(folder), str(tmp_path))
+    counted = spark.read.option("header", True).csv(str(tmp_path / "filter_report")).collect()
+    report = etl.filter_report(spark, data_dir(folder)).first().asDict()
+    assert [{k: int(v) for k, v in r.asDict().items()} for r in counted] == [report] and saved.count() == report["kept_rows"]
