@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, compared window by window of so many words."""
+"""Passages that repeat across documents, found by equal content-defined chunks and followed word by word to their ends."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanewise.llm.columns import DOCUMENT, beside
 from lanewise.llm.words import Words, mix, powers, slices, words_of
 from lanewise.session import checkpoint, work_dir
 
@@ -31,27 +32,47 @@ class Runs:
         return mix((self.sums[at + n] - self.sums[at]) * self.back[at])
 
 
+def gear(words: Words, reach: int) -> np.ndarray:
+    """A rolling hash at each word: it shifts in one word at a time and has forgotten a word after ``reach`` of them."""
+    out = words.hash.copy()
+    for k in range(1, reach):
+        out[:-k] += words.hash[k:] << np.uint64(16 * k)
+    return mix(out)
+
+
+def lowest(value: np.ndarray, reach: int) -> np.ndarray:
+    """For each place the one with the least value from there on among ``reach`` (a power of two), the last of equal ones."""
+    least, width = np.arange(len(value)), 1
+    while width < reach:
+        a, b = least[:-width], least[width:]
+        least = np.where(value[b] <= value[a], b, a)
+        width *= 2
+    return least
+
+
 def stretches(words: Words, runs: Runs, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, first word, number of words) of stretches that hold every window of ``min_words`` words once.
+    """(digest of a chunk, first word, number of words) of stretches that hold every window of ``min_words`` words once.
 
-    The anchor of a window is the least hash among the shorter runs of words in it, so equal windows have equal anchors wherever
-    they stand. Neighbouring windows with the same anchor make a stretch.
+    Chunks are cut by content: one begins where the gear hash is lowest among the first words of a window, and ends where it is lowest among some
+    words further on. Both cuts lie in the window and depend on nothing outside, so equal windows have equal chunks wherever they stand, and an
+    insertion moves only the cuts beside it. Neighbouring windows with the same chunk make a stretch.
     """
-    reach = 1 << (max(1, 2 * min_words // 3).bit_length() - 1)
+    first = 1 << (max(1, 2 * min_words // 3).bit_length() - 1)
+    spare = min_words - first
+    last, memory = 1 << max(0, (spare // 2).bit_length() - 1), 1 + spare // 8
+    shortest = max(1, spare - last - memory + 2)
     n = len(words.hash) - min_words + 1
     if n < 1:
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), none, none
-    value = runs(np.arange(n + reach - 1), min_words - reach + 1)
-    least, width = np.arange(len(value)), 1
-    while width < reach:
-        a, b = least[:-width], least[width:]
-        least = np.where(value[b] <= value[a], b, a)
-        width *= 2
+    value = gear(words, memory)
     at = np.flatnonzero(words.doc[:n] == words.doc[min_words - 1:])
-    least = least[at]
-    new = np.flatnonzero(np.diff(least, prepend=-1))
-    return value[least[new]], at[new], np.diff(new, append=len(at)) + min_words - 1
+    begin = lowest(value, first)[at]
+    new = np.flatnonzero(np.diff(begin, prepend=-1))
+    begin = begin[new]
+    # only the last window of one word has its cut at the end of all words
+    end = lowest(np.append(value, np.zeros(last, np.uint64)), last)[begin + shortest]
+    return runs(begin, end - begin), at[new], np.diff(new, append=len(at)) + min_words - 1
 
 
 def table(batch: pa.RecordBatch, words: Words, digest: np.ndarray, body: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -65,16 +86,16 @@ def table(batch: pa.RecordBatch, words: Words, digest: np.ndarray, body: np.ndar
     ], ["digest", "body", "doc_id", "own", "place", "span"])
 
 
-def anchored(texts: DataFrame, min_words: int) -> DataFrame:
+def chunked(texts: DataFrame, min_words: int) -> DataFrame:
     """The stretches of each text; ``body`` is the hash of all words of one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b)):
             words = words_of(batch.column("text"))
             runs = Runs(words)
-            anchor, at, n = stretches(words, runs, min_words)
+            digest, at, n = stretches(words, runs, min_words)
             if len(at):
-                yield table(batch, words, anchor, runs(at, n), at, n)
+                yield table(batch, words, digest, runs(at, n), at, n)
 
     return texts.mapInArrow(run, _ROWS)
 
@@ -114,8 +135,8 @@ def own(doc_id: str = "doc_id") -> Column:
 def spans_of(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, own, start, end, n_words, kept), see ``repeated_spans``."""
     texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), own().alias("own"))
-    found = checkpoint(shared(anchored(texts, min_words)))
-    # where a common anchor stands in different stretches, only some of the windows may be the same
+    found = checkpoint(shared(chunked(texts, min_words)))
+    # where a common chunk stands in different stretches, only some of the windows may be the same
     unclear = found.filter("differ").groupBy("own").agg(F.collect_set("place").alias("places"))
     # stored in columns, which take less room than the texts that another shuffle would move
     path = work_dir(docs.sparkSession, "windows")
@@ -148,8 +169,13 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with every repeated passage cut from all documents but the first that has it.
 
     A document of which nothing is left goes; one without repeats stays as it is, null text included. Rows without a doc_id come after
-    all others; rows with the same doc_id are not compared with one another. ``n_chars``, where present, follows the new text.
+    all others; rows with the same doc_id are not compared with one another. ``n_chars``, where present, follows the new text. Other columns
+    pass through, whatever their names.
     """
+    return beside(docs, DOCUMENT, lambda own: _without_repeats(own, min_words))
+
+
+def _without_repeats(docs: DataFrame, min_words: int) -> DataFrame:
     late = F.xxhash64(F.col("text").cast("string")).bitwiseOR(2**62).bitwiseAND(2**63 - 1)
     keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), late))
     spans = spans_of(keyed.select(F.col("_id").alias("doc_id"), "text"), min_words).filter("NOT kept").groupBy(F.col("own").alias("_own")) \

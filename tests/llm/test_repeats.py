@@ -1,6 +1,9 @@
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from lanewise.llm.repeats import repeated_spans, without_repeats
+from lanewise.llm.repeats import Runs, repeated_spans, stretches, without_repeats
+from lanewise.llm.words import words_of
 
 
 def test_a_shared_passage_is_found_wherever_it_stands(docs_of, prose):
@@ -30,7 +33,7 @@ def test_cutting_leaves_one_copy_and_clean_texts_alone(docs_of, prose):
     passage, clean = prose(80), prose(100)
     texts = [(4, prose(60) + " " + passage), (9, prose(60) + " " + passage + " " + prose(30)), (11, passage), (2, clean), (20, None), (21, ""), (22, " \n"),
              (30, "so, so " * 500), (31, "é" * 9)]
-    df = docs_of(texts, extra=("start", "digest", "run"))
+    df = docs_of(texts, extra=("start", "digest", "_id", "_own", "_spans", "rest"))
     out = {r["doc_id"]: r for r in without_repeats(df).collect()}
     assert set(out) == {4, 9, 2, 20, 21, 22, 30, 31}
     assert all(out[i]["text"] == t for i, t in texts if i in (4, 2, 20, 21, 22, 30, 31))
@@ -91,3 +94,16 @@ def test_no_rows(docs_of):
 def test_a_word_said_over_and_over_is_a_repeat(docs_of, prose):
     texts = [prose(30) + " so" * n for n in (70, 90, 0, 0)] + [prose(9) + " on and on" * 40, prose(3) + " on and on" * 55]
     assert {r["doc_id"] for r in repeated_spans(docs_of(texts)).collect()} == {0, 1, 4, 5}
+
+
+@pytest.mark.parametrize("min_words", [1, 2, 3, 7, 16, 50, 90])
+def test_equal_windows_have_equal_chunks_inside_them(prose, min_words):
+    passage = prose(min_words).split()
+    texts = [" ".join(prose(a).split() + passage + prose(b).split()) for a, b in ((1, 70), (33, 1), (0, 0), (5, 5))]
+    words = words_of(pa.array(texts))
+    digest, at, n = stretches(words, Runs(words), min_words)
+    covered = [(i, set(range(a, a + k - min_words + 1)), int(d)) for d, a, k, i in zip(digest, at, n, words.doc[at])]
+    starts = [int(words.first[i]) + t.split().index(passage[0]) if min_words > 3 else None for i, t in enumerate(texts)]
+    if min_words > 3:
+        assert len({d for i, places, d in covered if starts[i] in places}) == 1
+    assert sum(len(p) for _, p, _ in covered) == sum(len(t.split()) - min_words + 1 for t in texts)
