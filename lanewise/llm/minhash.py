@@ -186,15 +186,19 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0
 
     Rows are told apart by all their columns, so doc_id may be null or stand in several rows. Of equal rows one stays.
     """
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
     # a hash passes over nulls, so which columns are null counts as well
-    rows = docs.withColumn("_row", F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), size, threshold)
-    told = rows.groupBy("_row").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
-    first = F.min(F.struct(F.col("id").isNull(), "id", "_row", "n")).alias("first")
-    kept = checkpoint(told.join(groups, F.col("_row") == F.col("doc_id")).groupBy("component_id").agg(first).select("first._row", "first.n"))
-    once = rows.join(kept.filter("n = 1"), "_row", "left_semi")
-    again = rows.join(kept.filter("n > 1"), "_row", "left_semi").dropDuplicates(["_row"])
-    return once.union(again).drop("_row")
+    rows = docs.withColumn(row, F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), size, threshold)
+    told = rows.groupBy(F.col(row).alias("row")).agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row", "n")).alias("first")
+    kept = checkpoint(told.join(groups, F.col("row") == F.col("doc_id")).groupBy("component_id").agg(first)
+                      .select(F.col("first.row").alias(row), F.col("first.n").alias("n")))
+    once = rows.join(kept.filter("n = 1"), row, "left_semi")
+    again = rows.join(kept.filter("n > 1"), row, "left_semi").dropDuplicates([row])
+    return once.union(again).drop(row)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,8 @@ from lanewise.session import checkpoint
 
 #: Exponents that even out the shares of a corpus: 1 leaves them as they are, 0 makes them equal.
 POWERS = {"source": 0.9, "lang": 0.9, "topic": 1.0}
-#: Values of one column that can have a target of their own.
-MOST_VALUES = 100_000
+#: How far the marginals pull where they can't all be met: 1 would let the factors grow without end.
+PULL = 0.8
 
 #: Target share of the tokens for values of each column.
 Targets = Mapping[str, Mapping[str, float]]
@@ -36,11 +37,9 @@ def measure(docs: DataFrame) -> DataFrame:
 def tempered(measured: DataFrame, column: str, power: float) -> dict[str, float]:
     """Targets for the values of ``column``: their shares of the tokens to the power of ``power``, scaled to a sum of 1.
 
-    Nulls keep their share. A column of more than MOST_VALUES values is an error: group its values first.
+    Nulls keep their share. All values come to the driver; ``corpus_rates`` evens out columns with any number of them.
     """
-    found = measured.groupBy(column).agg(F.sum("n_tokens").alias("n")).filter("n > 0").limit(MOST_VALUES + 2).collect()
-    if len(found) > MOST_VALUES + 1:
-        raise ValueError(f"{column} has more than {MOST_VALUES} values")
+    found = measured.groupBy(column).agg(F.sum("n_tokens").alias("n")).filter("n > 0").collect()
     total = sum(r["n"] for r in found)
     named = {r[column]: (r["n"] / total)**power for r in found if r[column] is not None}
     rest = sum(r["n"] for r in found if r[column] is None) / total if found else 0
@@ -107,16 +106,84 @@ def sample(docs: DataFrame, rates: Mapping[str, Mapping[str | None, float]], see
         table = spark.createDataFrame([(v, f) for v, f in factors.items() if v is not None], f"_value{i} string, _factor{i} double")
         docs = docs.join(F.broadcast(table), F.col(column) == F.col(f"_value{i}"), "left")
         probability = probability * F.coalesce(f"_factor{i}", F.lit(factors[None]))
+    return drawn(docs, names, probability, seed)
+
+
+def drawn(docs: DataFrame, names: list[str], probability: Column, seed: int) -> DataFrame:
+    """The rows whose hash lies below their probability."""
     draw = F.shiftrightunsigned(F.xxhash64(F.coalesce("doc_id", F.xxhash64(*names)), F.lit(seed)), 11) / F.lit(2.0**53)
     return docs.select(*names, F.least(probability, F.lit(1.0)).alias("probability")).filter(draw < F.col("probability"))
 
 
-def corpus_rates(measured: DataFrame, powers: Mapping[str, float] = POWERS) -> dict[str, dict[str | None, float]]:
-    """Rates that even out the shares of sources and languages while every topic keeps its own."""
-    return rates(measured, {c: tempered(measured, c, power) for c, power in powers.items()})
+def corpus_rates(measured: DataFrame, powers: Mapping[str, float] = POWERS, rounds: int = 60, tolerance: float = 1e-6) -> tuple[DataFrame, float]:
+    """(the columns of ``powers``, rate): the probability with which to keep the rows of each combination, and the gap to the targets.
+
+    Every column's shares of the tokens are raked to themselves to its power, nulls keeping theirs. The first column may have any number of values: its
+    factors follow from those of the others and are worked out where its rows lie. The others, such as languages and topics, come to the driver.
+    Some targets can't be met together, as where each source has one language; the closest mix then stands in. The gap is the
+    largest difference between a share and its target that is left.
+    """
+    wide, *narrow = powers
+    cells = checkpoint(measured.groupBy(*powers).agg(F.sum("n_tokens").alias("n")).filter("n > 0"))
+    kinds = cells.groupBy(*narrow).agg(F.sum("n").cast("double").alias("n")).orderBy(*narrow).collect()
+    if not kinds:
+        return cells.select(*powers, F.lit(1.0).alias("rate")), 0.0
+    share = np.array([r["n"] for r in kinds])
+    total = float(share.sum())
+    groups, targets = [], []
+    for c in narrow:
+        values = sorted({r[c] for r in kinds}, key=lambda v: (v is None, v))
+        groups.append(np.array([values.index(r[c]) for r in kinds]))
+        now = np.bincount(groups[-1], share / total)
+        named = np.array([v is not None for v in values])
+        target = np.where(named, now**powers[c], 0)
+        targets.append(np.where(named, target / max(target.sum(), 1e-300) * now[named].sum(), now))
+
+    spark = measured.sparkSession
+    codes = spark.createDataFrame([(i, *[r[c] for c in narrow]) for i, r in enumerate(kinds)],
+                                  ", ".join(["code int", *[f"_{c} {measured.schema[c].dataType.simpleString()}" for c in narrow]]))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in narrow]
+    rows = cells.join(F.broadcast(codes), reduce(Column.__and__, same)).groupBy(wide).agg(
+        (F.sum("n") / total).alias("share"), F.collect_list(F.struct("code", (F.col("n") / total).alias("n"))).alias("cells"))
+    rows = checkpoint(rows.withColumn("target", F.when(F.col(wide).isNull(), F.col("share")).otherwise(F.pow("share", F.lit(powers[wide])))))
+    named = rows.filter(F.col(wide).isNotNull()).agg(F.sum("share").alias("share"), F.sum("target").alias("target")).first()
+    target = F.when(F.col(wide).isNull(), F.col("target")).otherwise(F.col("target") * F.lit((named["share"] or 0.0) / (named["target"] or 1.0)))
+
+    def weighted(factors: list[np.ndarray], pull: float) -> DataFrame:
+        kind = F.lit(np.prod([f[g] for f, g in zip(factors, groups)], axis=0))
+        weight = F.aggregate("cells", F.lit(0.0), lambda sum_, c: sum_ + c["n"] * F.get(kind, c["code"]))
+        x = rows.select(wide, F.pow(target / weight, F.lit(pull)).alias("factor"), F.explode("cells").alias("c"))
+        return x.select(wide, "c.*", (F.col("factor") * F.get(kind, F.col("c.code"))).alias("rate"))
+
+    for pull in (1.0, PULL):
+        factors = [np.ones(len(t)) for t in targets]
+        for _ in range(rounds):
+            sums = {r["code"]: r["n"] for r in weighted(factors, pull).groupBy("code").agg(F.sum(F.col("n") * F.col("rate")).alias("n")).collect()}
+            now = np.array([sums[i] for i in range(len(kinds))])
+            gap, moved = max(np.abs(np.bincount(g, now) - t).max() for g, t in zip(groups, targets)), 0.0
+            for d, (g, t) in enumerate(zip(groups, targets)):
+                without = np.bincount(g, now / factors[d][g])
+                new = (t / without)**pull
+                now, moved = now * (new / factors[d])[g], max(moved, np.abs(new / factors[d] - 1).max())
+                factors[d] = new
+            if moved < tolerance:
+                break
+        if gap < 1e-3:
+            break
+    found = checkpoint(weighted(factors, pull).join(F.broadcast(codes), "code").select(wide, *[F.col(f"_{c}").alias(c) for c in narrow], "rate"))
+    most = found.agg(F.max("rate")).first()[0]
+    return found.withColumn("rate", F.col("rate") / most), float(gap)
+
+
+def keep_mixed(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+    """``sample`` by the table that ``corpus_rates`` gives. Rows without tokens, and combinations that it lacks, are kept."""
+    names, columns = [c for c in docs.columns if c != "probability"], [c for c in rates.columns if c != "rate"]
+    rates = rates.select(F.col("rate").alias("_rate"), *[F.col(c).alias(f"_{c}") for c in columns])
+    joined = docs.select(*names).join(rates, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]), "left")
+    return drawn(joined, names, F.coalesce("_rate", F.lit(1.0)), seed)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a mix in which large sources and languages weigh less than in the corpus."""
     measured = measure(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return sample(measured, corpus_rates(measured))
+    return keep_mixed(measured, corpus_rates(measured)[0])

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
 
-from lanewise.llm import mixing
-from lanewise.llm.mixing import measure, mixed_documents, rake, rates, sample, tempered
+from pyspark.sql import functions as F
+
+from lanewise.llm.mixing import corpus_rates, keep_mixed, measure, mixed_documents, rake, rates, sample, tempered
 
 
 def test_raking_meets_every_marginal():
@@ -60,7 +61,38 @@ def test_odd_rows(spark, docs_of, tmp_path):
     assert mixed_documents(spark, f"{tmp_path}/none").count() == 0
 
 
-def test_too_many_values_are_an_error(corpus, monkeypatch):
-    monkeypatch.setattr(mixing, "MOST_VALUES", 3)
-    with pytest.raises(ValueError):
-        tempered(measure(corpus), "source", 1)
+def shares(told, rates, column):
+    """The share of the tokens that each value has after weighting, and before."""
+    columns = ["source", "lang", "topic"]
+    cells = told.groupBy(*columns).agg(F.sum("n_tokens").alias("n")).toPandas().merge(rates.toPandas(), on=columns)
+    new, old = (cells.assign(w=w).groupby(column, dropna=False)["w"].sum() for w in (cells["n"] * cells["rate"], cells["n"]))
+    return new / new.sum(), old / old.sum()
+
+
+def test_corpus_rates_temper_every_marginal(corpus):
+    told = measure(corpus)
+    found, gap = corpus_rates(told, {"source": 0.5, "lang": 0.7, "topic": 1.0})
+    assert gap < 1e-5 and found.agg(F.max("rate")).first()[0] == pytest.approx(1)
+    for column, power in (("source", 0.5), ("lang", 0.7)):
+        new, old = shares(told, found, column)
+        named = old[old.index.notna()]
+        np.testing.assert_allclose(new[new.index.notna()], named**power / (named**power).sum() * named.sum(), atol=1e-4)
+    kept = keep_mixed(told, found).groupBy("source").agg(F.sum("n_tokens").alias("n")).toPandas().set_index("source")["n"]
+    np.testing.assert_allclose(kept / kept.sum(), shares(told, found, "source")[0][kept.index], atol=0.02)
+
+
+def test_any_number_of_sources(spark):
+    docs = spark.range(400_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.when(F.col("id") % 3 > 0, "en").otherwise("de").alias("lang"),
+                                       F.when(F.col("id") < 100_000, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 200_000)).alias("source"))
+    found, gap = corpus_rates(measure(docs))
+    assert gap < 1e-3 and found.select("source").distinct().count() == 200_001
+
+
+def test_targets_that_cannot_be_met_together(spark):
+    rows = [(i, "w " * (i % 9 + 1), f"l{i % 4}", f"s{i % 4}") for i in range(4000)] + [(i, "w " * 30, "l0", "s0") for i in range(4000, 5000)]
+    told = measure(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))  # one language for each source
+    found, gap = corpus_rates(told, {"source": 0.3, "lang": 0.9, "topic": 1.0})
+    rate = found.toPandas()["rate"]
+    assert gap > 0.01 and rate.between(0.02, 1).all()
+    new, old = shares(told, found, "source")
+    assert old["s0"] > new["s0"] > 0.25
