@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it has kept. ``run`` writes
 what a stage returns to the shared folder and hands the stored table to the next, so a lost executor costs no more than a part of
-one stage.
+one stage. All stages but the last return the columns that they are given; other columns pass through, whatever their names.
 """
 
 from __future__ import annotations
@@ -11,14 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm import language, minhash, mixing, packing, repeats, tokens
+from lanewise.llm.columns import DOCUMENT, beside
 from lanewise.session import work_dir
 
 
+#: From this score on, the network's answer takes the place of another label. On held-out documents it was then always right.
+SURE = 0.95
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a language; those that are null or have no letter go. A missing ``lang`` is filled in."""
+    """Documents with a language; those that are null or have no letter go.
+
+    A missing ``lang`` is filled in, and one that the network is sure is wrong is replaced. Repeated rows are treated alike.
+    """
     network = language.fit(docs.select("doc_id", "text", "lang"))
-    told = language.identify(docs, network).filter(F.col("lang_pred") != language.UNKNOWN)
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+    def told(own: DataFrame) -> DataFrame:
+        found = language.identify(own, network).filter(F.col("lang_pred") != language.UNKNOWN)
+        better = F.col("lang").isNull() | (F.col("score") >= SURE)
+        return found.withColumn("lang", F.when(better, F.col("lang_pred")).otherwise(F.col("lang"))).select(own.columns)
+    return beside(docs, DOCUMENT, told)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,18 +42,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages of 50 words and more that an earlier document has."""
+    """Documents without the passages of 50 words and more that an earlier document has; null texts stay as they are."""
     return repeats.without_repeats(docs, min_words=50)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample in which large sources and languages weigh less and every topic as much as before."""
-    rates = mixing.corpus_rates(mixing.measure(docs))
-    return mixing.sample(docs.withColumn("topic", mixing.topic(F.col("text"))), rates).select(docs.columns)
+    """A sample in which large sources and languages weigh less and every topic as much as before.
+
+    Rows with a null source or language keep their share, rows without text stay, repeated rows are kept or left together.
+    """
+    rates, _ = mixing.corpus_rates(mixing.measure(docs))
+    return beside(docs, DOCUMENT, lambda own: mixing.keep_mixed(own.withColumn("topic", mixing.topic(F.col("text"))), rates).select(own.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' tokens in sequences of at most 1024."""
+    """The documents' tokens in sequences of at most 1024. A null text is its end token alone, repeated rows are packed each time."""
     return packing.pack(docs, tokens.tokenizer_file())
 
 
