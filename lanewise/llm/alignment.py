@@ -25,9 +25,11 @@ from lanewise.llm.words import slices
 from lanewise.session import work_dir
 
 #: Links that are stored together. A text with more has a block of its own.
-BLOCK = 1 << 19
+BLOCK = 1 << 17
 #: Bytes of text whose words are looked up together, and characters of distinct words that are encoded at once.
-SLICE, CHUNK = 1 << 22, 1 << 17
+SLICE, CHUNK = 1 << 21, 1 << 16
+#: Distinct parts that a task remembers from one slice to the next before it forgets them all.
+REMEMBERED = 150_000
 #: Neither tokenizer joins a character to the space after it, unless that is white space itself. So a text falls into parts that are encoded alike
 #: wherever they stand.
 PARTS = re.compile(r"(?<=\S) (?!\Z)")
@@ -39,7 +41,7 @@ BLOCKS = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_l
 @lru_cache(maxsize=None)
 def byte_bpe(path: str) -> tuple[Tokenizer, np.ndarray]:
     """The tokenizer of the file and the bytes of each of its tokens. Strings of special tokens are ordinary text."""
-    coder, plain = Tokenizer.from_file(path), encoder(path)
+    coder, plain = Tokenizer.from_file(path), encoder.__wrapped__(path)  # needed only here, so it isn't kept
     coder.encode_special_tokens = True
     return coder, np.array([plain.decode_single_token_bytes(i) for i in range(coder.get_vocab_size())], object)
 
@@ -117,15 +119,14 @@ def align(parts: list[str], bpe_path: str, piece_path: str) -> list[Part | None]
             for a0, a1, b0, b1, c0, c1 in zip(to_a, to_a[1:], to_b, to_b[1:], to_link, to_link[1:])]
 
 
-def align_texts(texts: list[str | None], bpe_path: str, piece_path: str) -> Iterator[Part]:
+def align_texts(texts: list[str | None], bpe_path: str, piece_path: str, known: dict[str, Part | None]) -> Iterator[Part]:
     """(tokens of A, tokens of B, links, SHA-256 of the groups) of each text; zeros and '' where it has no tokens.
 
-    The distinct parts of all texts are encoded once each.
+    Every distinct part is encoded once and then ``known``.
     """
-    split = [PARTS.split(text) if text else [] for text in texts]
-    known: dict[str, Part | None] = dict.fromkeys(part for parts in split for part in parts)
+    new = dict.fromkeys(part for text in texts if text for part in PARTS.split(text) if part not in known)
     chunk, size = [], 0
-    for part in known:
+    for part in new:
         chunk.append(part)
         size += len(part)
         if size >= CHUNK or part[-1].isspace():
@@ -133,8 +134,8 @@ def align_texts(texts: list[str | None], bpe_path: str, piece_path: str) -> Iter
             chunk, size = [], 0
     if chunk:
         known |= zip(chunk, align(chunk, bpe_path, piece_path))
-    for parts in split:
-        found = [known[part] for part in parts]
+    for text in texts:
+        found = [known[part] for part in PARTS.split(text)] if text else []
         if not found or None in found:
             yield 0, 0, np.zeros(0, np.int64), ""
         else:
@@ -149,7 +150,7 @@ def align_blocks(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
     every text, in order.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, rows, held = TaskContext.get().partitionId() << 32, [], 0
+        block, rows, held, known = TaskContext.get().partitionId() << 32, [], 0, {}
 
         def stored() -> pa.RecordBatch:
             ids, n_a, n_b, links, digests = zip(*rows)
@@ -159,7 +160,9 @@ def align_blocks(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], [f.split()[0] for f in BLOCKS.split(", ")])
 
         for batch in (s for b in batches for s in slices(b, most=SLICE)):
-            texts = align_texts(batch.column("text").to_pylist(), bpe_path, piece_path)
+            if len(known) > REMEMBERED:
+                known.clear()
+            texts = align_texts(batch.column("text").to_pylist(), bpe_path, piece_path, known)
             for doc_id, found in zip(batch.column("doc_id").to_pylist(), texts):
                 rows.append((doc_id, *found))
                 held += len(rows[-1][3]) + 1
