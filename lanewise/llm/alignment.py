@@ -29,7 +29,7 @@ BLOCK = 1 << 17
 #: Bytes of text whose words are looked up together, and characters of distinct words that are encoded at once.
 SLICE, CHUNK = 1 << 21, 1 << 16
 #: Distinct parts that a task remembers from one slice to the next before it forgets them all.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 #: Neither tokenizer joins a character to the space after it, unless that is white space itself. So a text falls into parts that are encoded alike
 #: wherever they stand.
 PARTS = re.compile(r"(?<=\S) (?!\Z)")
