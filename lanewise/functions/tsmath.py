@@ -172,52 +172,85 @@ def hw_fit(y: np.ndarray, m: int = 13):
     return a, b, g, sse
 
 
-# ---- seasonal ARIMA by Hannan-Rissanen --------------------------------------------------------
+# ---- seasonal ARIMA by exact likelihood -------------------------------------------------------
 
-def sarima_hr_forecast(y: np.ndarray, horizon: int, s: int = 12, long_ar: int | None = None) -> np.ndarray | None:
-    """(1,1,1)(1,1,1,s) forecast from a two-stage least-squares fit; None when it cannot be fitted.
+#: Bound of each ARMA coefficient: inside it every model is stationary and invertible, so no forecast can run away.
+LARGEST = 0.98
 
-    Stage 1 fits a long autoregression to the differenced series to estimate innovations;
-    stage 2 regresses the differenced series on its lags 1, s, s+1 and the innovation lags
-    1, s, s+1. Forecasts set future innovations to 0 and undo both differences.
+
+def sarma_filter(w: np.ndarray, params: np.ndarray, s: int, horizon: int = 0):
+    """(deviance[P], forecast[P, horizon]) of seasonal ARMA(1,1)(1,1)s models of ``w``, for many parameter rows at once.
+
+    A row holds (ar, ma, seasonal ar, seasonal ma) of (1 - ar B)(1 - sar B^s) w = (1 + ma B)(1 + sma B^s) e. A Kalman filter in the state space
+    of the product gives the exact Gaussian likelihood; the deviance is -2 ln of it without constants, at the best innovation variance.
+    """
+    ar, ma, sar, sma = np.asarray(params, dtype=float).T
+    count, r = len(ar), s + 2
+    phi, load = np.zeros((count, r)), np.zeros((count, r))
+    load[:, 0] = 1.0
+    phi[:, 0] += ar
+    phi[:, s - 1] += sar
+    phi[:, s] -= ar * sar
+    load[:, 1] += ma
+    load[:, s] += sma
+    load[:, s + 1] += ma * sma
+    move = np.zeros((count, r, r))
+    move[:, :, 0] = phi
+    move[:, np.arange(r - 1), np.arange(1, r)] = 1.0
+    noise = load[:, :, None] * load[:, None, :]
+    spread, power = noise.copy(), move.copy()  # the stationary covariance, summed by doubling
+    while np.abs(power).max() > 1e-12:
+        spread = spread + power @ spread @ power.transpose(0, 2, 1)
+        power = power @ power
+    state = np.zeros((count, r))
+    squares, logs = np.zeros(count), np.zeros(count)
+    for value in w:
+        scale = spread[:, 0, 0]
+        gain = spread[:, :, 0] / scale[:, None]
+        miss = value - state[:, 0]
+        squares += miss ** 2 / scale
+        logs += np.log(scale)
+        state = np.einsum("pij,pj->pi", move, state + gain * miss[:, None])
+        spread = move @ (spread - gain[:, :, None] * spread[:, None, 0, :]) @ move.transpose(0, 2, 1) + noise
+    ahead = np.empty((count, horizon))
+    for h in range(horizon):
+        ahead[:, h] = state[:, 0]
+        state = np.einsum("pij,pj->pi", move, state)
+    tiny = np.finfo(float).tiny
+    return len(w) * np.log(np.maximum(squares / max(len(w), 1), tiny)) + logs, ahead
+
+
+def sarma_fit(w: np.ndarray, s: int) -> np.ndarray:
+    """The likeliest (ar, ma, seasonal ar, seasonal ma): a coarse grid, then steps to better neighbours on ever finer ones."""
+    offsets = np.stack(np.meshgrid(*[[-1, 0, 1]] * 4, indexing="ij"), -1).reshape(-1, 4)
+    grid = np.stack(np.meshgrid(*[[-0.8, -0.4, 0.0, 0.4, 0.8]] * 4, indexing="ij"), -1).reshape(-1, 4)
+    deviance, _ = sarma_filter(w, grid, s)
+    best, lowest = grid[deviance.argmin()], deviance.min()
+    step = 0.2
+    while step > 0.004:
+        near = np.clip(best + step * offsets, -LARGEST, LARGEST)
+        deviance, _ = sarma_filter(w, near, s)
+        if deviance.min() < lowest - 1e-9:
+            best, lowest = near[deviance.argmin()], deviance.min()
+        else:
+            step /= 2
+    return best
+
+
+def sarima_forecast(y: np.ndarray, horizon: int, s: int = 12) -> tuple[np.ndarray, np.ndarray] | None:
+    """Forecast and (ar, ma, seasonal ar, seasonal ma) of a seasonal ARIMA (1,1,1)(1,1,1)s; None below 2 s + 1 values.
+
+    The series is differenced by one step and by one season, fitted by exact likelihood, and both differences are undone.
     """
     y = np.asarray(y, dtype=float)
-    n = len(y)
-    if n < s + 2:
-        return None
-    d1 = np.diff(y)
-    w = d1[s:] - d1[:-s]
-    nw = len(w)
-    p_long = long_ar or min(2 * s, max(nw // 3, 1))
-    if nw <= p_long + s + 2:
+    if len(y) < 2 * s + 1 or not np.all(np.isfinite(y)):
         return None
-    X = np.column_stack([np.ones(nw - p_long)] + [w[p_long - i: nw - i] for i in range(1, p_long + 1)])
-    coef, *_ = np.linalg.lstsq(X, w[p_long:], rcond=None)
-    e = np.zeros(nw)
-    e[p_long:] = w[p_long:] - X @ coef
-    lags = [1, s, s + 1]
-    start = p_long + s + 1
-    if nw - start < len(lags) * 2 + 2:
-        return None
-    rows = np.arange(start, nw)
-    Z = np.column_stack([w[rows - k] for k in lags] + [e[rows - k] for k in lags])
-    c2, *_ = np.linalg.lstsq(Z, w[rows], rcond=None)
-    if not np.all(np.isfinite(c2)):
-        return None
-    wx = list(w)
-    ex = list(e)
-    for _ in range(horizon):
-        t = len(wx)
-        val = sum(c2[i] * wx[t - k] for i, k in enumerate(lags)) + \
-            sum(c2[3 + i] * ex[t - k] for i, k in enumerate(lags))
-        wx.append(val)
-        ex.append(0.0)
-    # undo the seasonal then the first difference
-    dx = list(d1)
-    for h in range(horizon):
-        dx.append(wx[nw + h] + dx[len(dx) - s])
-    yx = list(y)
-    for h in range(horizon):
-        yx.append(yx[-1] + dx[len(d1) + h])
-    out = np.array(yx[n:])
-    return out if np.all(np.isfinite(out)) else None
+    steps = np.diff(y)
+    w = steps[s:] - steps[:-s]
+    scale = np.abs(w).max() or 1.0
+    best = sarma_fit(w / scale, s)
+    _, ahead = sarma_filter(w / scale, best[None], s, horizon)
+    steps = list(steps)
+    for value in ahead[0] * scale:
+        steps.append(value + steps[-s])
+    return y[-1] + np.cumsum(steps[len(y) - 1:]), best

@@ -8,7 +8,7 @@
   series), then forecast recursively: each step is one ``model.transform`` over one row per
   series, and the predicted residual shifts into the lag window for the next step.
 * Window models (univariate and multivariate) follow the same recursion on scaled windows.
-* Seasonal ARIMA is solved per series by two-stage least squares in ``applyInPandas``.
+* Seasonal ARIMA is fitted per series by exact likelihood in ``applyInPandas``.
 """
 
 from __future__ import annotations
@@ -164,24 +164,27 @@ def hybrid_forecast(hw: DataFrame, keys: list[str] = (), model: str | Callable[[
 
 def sarima_forecast(series: DataFrame, keys: list[str] = (), horizon: int = HORIZON, s: int = 12,
                     y: str = "y") -> DataFrame:
-    """(1,1,1)(1,1,1,s) forecast per series; the series mean when the model cannot be fitted."""
+    """Seasonal ARIMA (1,1,1)(1,1,1)s per series: (keys..., week_end, forecast, fitted, ar, ma, seasonal_ar, seasonal_ma).
+
+    A series below two seasons and a week gets its mean, with ``fitted`` false and no coefficients.
+    """
     x, gk = keyed(series, keys)
     x = x.select(*gk, "week_end", F.col(y).cast("double").alias("y"))
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week_end")
         yy = pdf["y"].to_numpy()
-        dates = _future_dates(pd.to_datetime(pdf["week_end"]).iloc[-1], horizon)
-        fc = tsmath.sarima_hr_forecast(yy, horizon, s)
-        fitted = fc is not None
-        if fc is None:
-            fc = np.full(horizon, float(np.mean(yy)))
-        out = pd.DataFrame({"week_end": [d.date() for d in dates], "forecast": fc, "fitted": fitted})
-        for k in gk:
+        told = tsmath.sarima_forecast(yy, horizon, s)
+        ahead, best = told or (np.full(horizon, float(np.mean(yy))), [None] * 4)
+        out = pd.DataFrame({"week_end": [d.date() for d in _future_dates(pd.to_datetime(pdf["week_end"]).iloc[-1], horizon)],
+                            "forecast": ahead, "fitted": told is not None})
+        for name, value in zip(["ar", "ma", "seasonal_ar", "seasonal_ma"], best):
+            out[name] = value
+        for k in reversed(gk):
             out.insert(0, k, pdf[k].iloc[0])
         return out
 
-    schema = f"{_key_schema(x, gk)}, week_end date, forecast double, fitted boolean"
+    schema = f"{_key_schema(x, gk)}, week_end date, forecast double, fitted boolean, ar double, ma double, seasonal_ar double, seasonal_ma double"
     out = x.groupBy(*gk).applyInPandas(solve, schema)
     return out if list(keys) else out.drop(SERIES_KEY)
 

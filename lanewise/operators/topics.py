@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from lanewise.operators.text import UNTRANSLATED, tokens_of, translate
+from lanewise.operators.text import DOC_KEY, UNTRANSLATED, tokens_of, translate
 from lanewise.session import checkpoint
 
 # Topic seeds: Portuguese words that anchor each review theme.
@@ -156,3 +158,37 @@ def topic_term_max(topics: DataFrame, top_n: int = 50) -> DataFrame:
         .groupBy("polarity", "translation_en").agg(F.max("similarity_score").alias("weight"))
     rk = F.row_number().over(Window.partitionBy("polarity").orderBy(F.desc("weight"), F.asc("translation_en")))
     return g.withColumn("_r", rk).filter(F.col("_r") <= top_n).select("polarity", "translation_en", "weight")
+
+
+def _dot(a, b):
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def comment_topics(docs: DataFrame, vecs: DataFrame, seeds: dict[str, list[str]] = TOPIC_SEEDS) -> DataFrame:
+    """(review_id, order_id, topic, similarity): the topic closest to each comment of ``docs`` with cleaned text.
+
+    A comment's vector is the mean of the unit vectors of its words, repeated ones included; of equally close topics the first by name counts.
+    Both are null where no word of the comment has a vector or no topic has one.
+    """
+    told = docs.filter(F.col("cleaned") != "").select(*DOC_KEY, "cleaned")
+    cents = {t: c for t, c in sorted(topic_centroids(vecs, seeds).items()) if any(c)}
+    if not cents:
+        return told.select(*DOC_KEY, F.lit(None).cast("string").alias("topic"), F.lit(None).cast("double").alias("similarity"))
+    words = told.select(*DOC_KEY, F.explode(tokens_of()).alias("word")).groupBy(*DOC_KEY, "word").agg(F.count("*").cast("double").alias("n"))
+    unit = vecs.select("word", array_to_vector(_unit(F.col("vector"))).alias("unit"))
+    means = words.join(unit, "word").groupBy(*DOC_KEY).agg(Summarizer.mean(F.col("unit"), F.col("n")).alias("mean")) \
+        .select(*DOC_KEY, vector_to_array("mean").alias("mean"))
+    means = means.select(*DOC_KEY, "mean", F.sqrt(_dot(F.col("mean"), F.col("mean"))).alias("length")).filter("length > 0")
+    near = []
+    for place, (topic, c) in enumerate(cents.items()):
+        size = sum(x * x for x in c) ** 0.5
+        cosine = _dot(F.col("mean"), F.array(*[F.lit(x / size) for x in c])) / F.col("length")
+        near.append(F.struct(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0)).alias("similarity"), F.lit(-place).alias("place"), F.lit(topic).alias("topic")))
+    best = means.select(*DOC_KEY, F.array_max(F.array(*near)).alias("best"))
+    return told.select(*DOC_KEY).join(best, DOC_KEY, "left").select(*DOC_KEY, "best.topic", "best.similarity")
+
+
+def topic_shares(comments: DataFrame) -> DataFrame:
+    """(customer_state, topic, comments, share): how the comments of every state spread over the topics; null is a topic and a state of its own."""
+    n = comments.groupBy("customer_state", "topic").agg(F.count("*").alias("comments"))
+    return n.withColumn("share", F.col("comments") / F.sum("comments").over(Window.partitionBy("customer_state")))

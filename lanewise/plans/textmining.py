@@ -84,3 +84,16 @@ def topic_expand(spark: SparkSession, data_dir: str, model_dir: str | None = Non
 
 def topic_term_max(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     return topics.topic_term_max(topic_expand(spark, data_dir, model_dir))
+
+
+def comment_topic_map(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The delivery or product topic closest to every review comment, with the state of the customer who wrote it.
+
+    The share of each topic among the comments of a state is saved as ``topic_shares``.
+    """
+    told = topics.comment_topics(cleaned(spark, data_dir), word_vectors(spark, data_dir, model_dir))
+    buyers = read_distinct(spark, data_dir, "purchases", ["customer_id"]) \
+        .join(read_distinct(spark, data_dir, "shoppers", ["customer_id", "customer_state"]), "customer_id").select("order_id", "customer_state")
+    out = checkpoint(told.join(buyers, "order_id", "left").select("review_id", "order_id", "customer_state", "topic", "similarity"))
+    files.save_report(topics.topic_shares(out), "topic_shares", out_dir)
+    return out

@@ -11,6 +11,8 @@ last committed micro-batch and neither loses nor repeats rows.
   mode; every micro-batch's changed groups are written by ``foreachBatch`` to a folder named by the
   batch id (overwriting on replay, so a re-run batch is idempotent). The current table is the
   latest version of each group.
+* ``pickup_invoices``: order headers and lines meet in a stream-stream join; lines of orders that the carrier has picked up are
+  appended through the exactly-once file sink and summed into one invoice per order and seller.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.timefx import parse_ts, week_end
 from lanewise.operators.fusion import ORDER_TIMES
+from lanewise.sources.files import save_table
 from lanewise.sources.tables import SCHEMAS
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_status", *ORDER_TIMES]
@@ -102,3 +105,26 @@ def review_score_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
     _run(agg.writeStream.outputMode("update").foreachBatch(_versioned_sink(out_dir))
          .option("checkpointLocation", checkpoint_dir))
     return latest_versions(spark, out_dir, ["week_end"], ["reviews", "avg_score", "low_share"])
+
+
+def pickup_invoices(spark: SparkSession, orders_dir: str, lines_dir: str, out_dir: str, checkpoint_dir: str,
+                    files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """(order_id, seller_id, invoice_time, items, amount): one invoice per order and seller from the time the carrier picked the order up.
+
+    Headers and lines may arrive in any order and however late, so the join keeps both sides without a time limit; run it with the RocksDB
+    state store where that outgrows memory. Picked-up lines are appended to ``<out_dir>/lines``. The invoices are summed from them
+    and replace ``<out_dir>/invoices``, so a restart neither loses nor repeats one.
+    """
+    picked = read_stream(spark, orders_dir, "purchases", files_per_trigger) \
+        .select("order_id", parse_ts("order_delivered_carrier_date").alias("invoice_time")).filter(F.col("invoice_time").isNotNull())
+    lines = read_stream(spark, lines_dir, "order_lines", files_per_trigger)
+    met = without_copies(lines, lines.columns).join(without_copies(picked, picked.columns), "order_id")
+    met = met.select("order_id", "seller_id", "invoice_time", "price", "freight_value")
+    _run(met.writeStream.format("parquet")
+         .option("path", os.path.join(out_dir, "lines")).option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    sums = spark.read.schema(met.schema).parquet(os.path.join(out_dir, "lines")).groupBy("order_id", "seller_id", "invoice_time") \
+        .agg(F.count("*").alias("items"), F.sum(F.col("price") + F.col("freight_value")).alias("amount"))
+    # headers of one order that name different times each meet all its lines: the first time counts
+    first = F.min(F.struct("invoice_time", "items", "amount")).alias("first")
+    save_table(sums.groupBy("order_id", "seller_id").agg(first).select("order_id", "seller_id", "first.*"), os.path.join(out_dir, "invoices"))
+    return spark.read.parquet(os.path.join(out_dir, "invoices"))

@@ -59,10 +59,47 @@ def test_pacf_ar1():
     assert tsmath.pacf_yule_walker(np.ones(100), 26) == [None] * 27
 
 
-def test_sarima_seasonal_series_and_fallback():
+def simulated_sarma(n, ar, ma, sar, sma, s, seed):
+    """A seasonal ARMA series by its plain recursion, after a run-in."""
+    e = np.random.default_rng(seed).normal(size=n + 500)
+    w = np.zeros(n + 500)
+    for t in range(s + 1, len(w)):
+        w[t] = ar * w[t - 1] + sar * w[t - s] - ar * sar * w[t - s - 1] + e[t] + ma * e[t - 1] + sma * e[t - s] + ma * sma * e[t - s - 1]
+    return w[500:]
+
+
+def test_sarma_likelihood_is_that_of_the_dense_covariance():
+    s, n, params = 4, 30, (0.5, -0.3, 0.4, 0.6)
+    ar, ma, sar, sma = params
+    weight = np.zeros(2000)  # of past innovations in a value
+    pulse = np.zeros(2000)
+    pulse[[0, 1, s, s + 1]] = 1, ma, sma, ma * sma
+    for t in range(2000):
+        weight[t] = pulse[t] + sum(c * weight[t - k] for k, c in ((1, ar), (s, sar), (s + 1, -ar * sar)) if t >= k)
+    cov = np.array([[weight[:2000 - abs(i - j)] @ weight[abs(i - j):] for j in range(n)] for i in range(n)])
+    w = simulated_sarma(n, *params, s, seed=4)
+    want = n * np.log(w @ np.linalg.solve(cov, w) / n) + np.linalg.slogdet(cov)[1]
+    deviance, ahead = tsmath.sarma_filter(w, np.array([params]), s, 3)
+    assert np.isclose(deviance[0], want)
+    cross = np.array([[weight[:2000 - (n + h - j)] @ weight[n + h - j:] for j in range(n)] for h in range(3)])
+    assert np.allclose(ahead[0], cross @ np.linalg.solve(cov, w))
+
+
+def test_sarma_fit_finds_the_parameters_of_a_simulated_series():
+    for params in ((0.6, 0.3, 0.5, 0.4), (0.7, -0.4, -0.3, -0.5)):  # no side of a factor nearly cancels the other, so each can be told
+        w = simulated_sarma(1000, *params, 12, seed=9)
+        got = tsmath.sarma_fit(w, 12)
+        assert np.allclose(got, params, atol=0.12)
+        deviance, _ = tsmath.sarma_filter(w, np.array([got, params]), 12)
+        assert deviance[0] <= deviance[1]
+
+
+def test_sarima_forecasts_seasons_and_stays_finite():
     t = np.arange(120)
     y = 100 + 0.3 * t + 8 * np.sin(2 * np.pi * t / 12)
-    fc = tsmath.sarima_hr_forecast(y[:108], 12, 12)
-    assert fc is not None and np.all(np.isfinite(fc))
-    assert np.max(np.abs(fc - y[108:])) < 5
-    assert tsmath.sarima_hr_forecast(y[:10], 12, 12) is None
+    assert np.allclose(tsmath.sarima_forecast(y[:108], 12)[0], y[108:], atol=1e-6)
+    assert tsmath.sarima_forecast(y[:24], 12) is None
+    rng = np.random.default_rng(5)
+    for odd in (np.ones(60), np.zeros(25), np.exp(np.arange(60.0)), np.where(np.arange(60) == 59, 1e12, 1.0), rng.normal(size=25), np.cumsum(rng.normal(size=73))):
+        ahead, best = tsmath.sarima_forecast(odd, 200)
+        assert np.all(np.isfinite(ahead)) and np.abs(best).max() <= tsmath.LARGEST

@@ -21,3 +21,24 @@ def test_an_order_repeated_very_often_counts_once(spark, tmp_path):
     shoppers = spark.createDataFrame([("c", "SP")], "customer_id string, customer_state string")
     weeks = ingest.weekly_orders_stream(spark, landing, shoppers, str(tmp_path / "weeks"), str(tmp_path / "weeks_progress"), files_per_trigger=2)
     assert [r["orders"] for r in weeks.collect()] == [1335]
+
+
+def test_invoices_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    """Orders made up for the test: lines long before and after their header, a header whose pick-up time comes later, copies in other batches."""
+    def header(order, carrier):
+        return (order, "c", "shipped", "2018-01-01 10:00:00", None, carrier, None, "2018-01-20 00:00:00")
+
+    def line(order, item, seller, price):
+        return (order, item, "p", seller, "2018-01-09 00:00:00", price, 0.5)
+    late, soon = "2018-01-05 08:00:00", "2018-01-03 08:00:00"
+    orders = [[header("a", late), header("b", None)], [header("a", late), header("x", soon)], [header("b", soon), header("d", "05/01/2018 08:00")]]
+    lines = [[line("b", 1, "s", 1.0)], [line("a", 1, "s", 2.0), line("a", 2, "s", 3.0), line("b", 1, "s", 1.0), line("d", 1, "s", 9.0)],
+             [line("a", 3, "t", 4.0), line("a", 2, "s", 3.0), line("y", 1, "s", 9.0)]]
+    want = [("a", "s", late, 2, 6.0), ("a", "t", late, 1, 4.5), ("b", "s", soon, 1, 1.5)]
+    for run, step in (("forward", 1), ("backward", -1)):
+        base = tmp_path / run
+        for o, li in zip(orders[::step], lines):  # each pair lands before a restart of the job
+            spark.createDataFrame(o, SCHEMAS["purchases"]).coalesce(1).write.mode("append").parquet(f"{base}/orders")
+            spark.createDataFrame(li, SCHEMAS["order_lines"]).coalesce(1).write.mode("append").parquet(f"{base}/lines")
+            got = ingest.pickup_invoices(spark, f"{base}/orders", f"{base}/lines", f"{base}/out", f"{base}/progress")
+        assert sorted((r[0], r[1], str(r[2]), r[3], r[4]) for r in got.collect()) == want

@@ -68,3 +68,28 @@ def test_new_reviews_give_new_vectors_and_half_a_model_is_not_used(spark, texts,
     assert len(list((tmp_path / "model").glob("vectors-*"))) == 2
     save(["bonito produto barato"] * 6)
     assert {r["word"] for r in textmining.train_word2vec(spark, str(data), model).collect()} == {"bonito", "produto", "barato"}
+
+
+def test_comments_go_to_the_closest_topic(spark):
+    """Vectors and comments made up for the test: repeated words count again, ties go by name, unknown words and zero vectors tell nothing."""
+    vectors = {"cedo": [3.0, 0.0, 0.0], "caro": [0.0, 2.0, 0.0], "feio": [0.0, 1.0, 1.0], "zero": [0.0, 0.0, 0.0], "contra": [-1.0, -1.0, 0.0]}
+    seeds = {"b_time": ["cedo", "unknown"], "a_price": ["caro"], "c_none": ["missing"]}
+    texts = {"1": "cedo caro caro", "2": "caro cedo", "3": "unknown", "4": "", "5": "zero unknown", "6": "feio feio cedo cedo cedo", "7": "contra", "8": "caro caro cedo"}
+    docs = spark.createDataFrame([(k, k, t) for k, t in texts.items()], "review_id string, order_id string, cleaned string")
+    vecs = spark.createDataFrame(list(vectors.items()), "word string, vector array<float>")
+    got = {r["review_id"]: (r["topic"], r["similarity"]) for r in topics.comment_topics(docs, vecs, seeds).collect()}
+
+    unit = {w: np.array(v) / max(np.linalg.norm(v), 1e-300) for w, v in vectors.items()}
+    for key, text in texts.items():
+        mean = sum((unit[w] for w in text.split() if w in unit), np.zeros(3))
+        if not text:
+            assert key not in got
+        elif not mean.any():
+            assert got[key] == (None, None)
+        else:
+            cosine, name = max((round(float(mean @ unit[s[0]] / np.linalg.norm(mean)), 12), -i) for i, (_, s) in enumerate(sorted(seeds.items())[:2]))
+            assert got[key][0] == sorted(seeds)[-name] and abs(got[key][1] - cosine) < 1e-9
+    assert got["1"] == got["8"]
+    assert {tuple(r) for r in topics.comment_topics(docs, vecs, {"none": ["missing"]}).select("topic", "similarity").collect()} == {(None, None)}
+    shares = topics.topic_shares(spark.createDataFrame([("SP", "a"), ("SP", "a"), ("SP", None), (None, "a")], "customer_state string, topic string"))
+    assert {tuple(r) for r in shares.collect()} == {("SP", "a", 2, 2 / 3), ("SP", None, 1, 1 / 3), (None, "a", 1, 1.0)}
