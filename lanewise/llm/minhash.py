@@ -22,8 +22,9 @@ HASHES = BANDS * ROWS
 BATCH = 40
 #: A pair is given up when the posterior probability that it reaches the threshold falls below this.
 MISS = 1e-4
-#: Texts compared within one task at a time. A larger bucket is dealt out as pairs of blocks of this size.
+#: Texts, and shingles of all of them, that are compared within one task at a time. A larger bucket is dealt into blocks of this size.
 BLOCK = 4096
+BLOCK_SHINGLES = 4_000_000
 
 _rng = np.random.default_rng(20)
 _FACTOR = _rng.integers(1, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -87,38 +88,64 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def buckets(texts: DataFrame) -> DataFrame:
-    """(cell, side, doc_id): what is to be compared, from the sketches of distinct sets.
+    """(key, blocks, doc_id) of the sketched texts that share a band with another, and the number of blocks for their bucket.
 
-    Buckets of several bands that hold the same texts count once. A bucket of more than BLOCK texts
-    becomes cells for every pair of its blocks, so that each pair of texts still meets.
+    Buckets of several bands that hold the same texts count once.
     """
-    keys = texts.filter("n_shingles > 0").select("doc_id", F.explode("bands").alias("key"))
+    keys = texts.filter("n_shingles > 0").select("doc_id", "n_shingles", F.explode("bands").alias("key"))
     who = F.xxhash64("doc_id").cast("decimal(38,0)")
-    found = keys.groupBy("key").agg(F.count("*").alias("n"), F.sum(who).alias("who"), F.min("doc_id").alias("low")) \
-        .filter("n > 1").groupBy("n", "who", "low").agg(F.min("key").alias("key"))
-    found = found.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    member = keys.join(found, "key").withColumn("own", F.pmod(F.xxhash64("doc_id", F.lit(7)), "blocks").cast("int"))
-    member = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return member.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-                         (F.col("own") > F.col("other")).alias("side"), (F.col("own") != F.col("other")).alias("cross"), "doc_id")
+    found = keys.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.sum(who).alias("who"), F.min("doc_id").alias("low")) \
+        .filter("n > 1").groupBy("n", "size", "who", "low").agg(F.min("key").alias("key"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("size") / BLOCK_SHINGLES)).cast("int")
+    return keys.join(found.select("key", blocks.alias("blocks")), "key").select("key", "blocks", "doc_id")
 
 
-def linked(sig: np.ndarray, sets: list[np.ndarray], threshold: float, side: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that join the same texts as all links would, without listing those inside a joined group.
+def dealt(member: DataFrame) -> DataFrame:
+    """Cells (cell, side, group, doc_id) that compare the texts of each block; a bucket of several blocks is dealt out twice.
 
+    The second deal mixes the blocks of the first, which joins the parts of a large group of near copies.
+    """
+    deals = F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    member = member.select("*", F.explode(deals).alias("deal"))
+    block = F.pmod(F.xxhash64("doc_id", "deal"), "blocks")
+    return member.select(F.xxhash64("key", "deal", block).alias("cell"), F.col("doc_id").alias("side"), F.col("doc_id").alias("group"), "doc_id")
+
+
+def remaining(member: DataFrame, joined: DataFrame) -> DataFrame:
+    """Cells (cell, side, group, doc_id) for every pair of a bucket of several blocks that ``joined`` (node, component) leaves apart.
+
+    At least one text of such a pair lies outside the bucket's largest group, so only those texts are compared with all the others.
+    """
+    member = checkpoint(member.join(joined, F.col("doc_id") == F.col("node"), "left")
+                        .select("key", "blocks", "doc_id", F.coalesce("component", "doc_id").alias("group")))
+    groups = member.groupBy("key", "blocks", "group").agg(F.count("*").alias("n")).groupBy("key", "blocks") \
+        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("top")).filter("n > top.n")
+    share = (F.col("n") - F.col("top.n")) / F.col("n")
+    groups = checkpoint(groups.select("key", F.col("top.group").alias("top"), F.ceil(share * F.col("blocks")).cast("int").alias("outer_blocks")))
+    member = member.join(groups, "key")
+    inner, outer = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"), F.pmod(F.xxhash64("doc_id", F.lit(1)), "outer_blocks").cast("int")
+    each = member.select("key", F.lit(0).cast("long").alias("side"), "group", "doc_id", inner.alias("inner"),
+                         F.explode(F.sequence(F.lit(0), F.col("outer_blocks") - 1)).alias("outer"))
+    apart = member.filter("group <> top").select("key", F.lit(1).cast("long").alias("side"), "group", "doc_id", outer.alias("outer"),
+                                                 F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("inner"))
+    return each.unionByName(apart).select(F.xxhash64("key", "inner", "outer").alias("cell"), "side", "group", "doc_id")
+
+
+def linked(sig: np.ndarray, sets: list[np.ndarray], threshold: float, side: np.ndarray, group: np.ndarray) -> list[tuple[int, int]]:
+    """Links between texts of different sides that join the same texts as all such links would, without listing those inside a joined group.
+
+    ``group`` tells which texts are joined already.
     Text by text: the earlier ones outside its group that survive the size bound and the Bayesian test,
     likest first, are checked on full sets until one links; then its group counts as joined.
     """
     percent = round(100 * threshold)
     size = np.array([len(s) for s in sets])
-    group = np.arange(len(sets))
+    group = group.copy()
     out = []
     steps = least_matches(threshold)
     for i in range(1, len(sets)):
         ok = np.minimum(size[:i], size[i]) * 100 >= percent * np.maximum(size[:i], size[i])
-        ok &= group[:i] != group[i]
-        if side is not None:
-            ok &= side[:i] != side[i]
+        ok &= (group[:i] != group[i]) & (side[:i] != side[i])
         left = np.flatnonzero(ok)
         same, done = np.zeros(len(left), np.int64), 0
         for n, least in steps:
@@ -138,28 +165,40 @@ def linked(sig: np.ndarray, sets: list[np.ndarray], threshold: float, side: np.n
     return out
 
 
-def links(docs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Verified links (a, b) between texts with different sets."""
+def compared(cells: DataFrame, docs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Verified links (a, b) between the texts of each cell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in by_key(batches, "cell"):
-            ids, side = table["doc_id"].to_numpy(), table["side"].to_numpy()
-            cross = table["cross"].to_numpy()
+            ids, side, group = (table[c].to_numpy() for c in ("doc_id", "side", "group"))
             sig = np.frombuffer(b"".join(table["sig"].to_pylist()), np.uint8).reshape(-1, HASHES)
             sets = [s for b in table.combine_chunks().to_batches() for p in slices(b) for s in shingles(words_of(p.column("text")), size)]
             found = []
             for a, b in bounds(table["cell"].to_numpy()):
-                pairs = linked(sig[a:b], sets[a:b], threshold, side[a:b] if cross[a] else None)
-                found += [(ids[a + i], ids[a + j]) for i, j in pairs]
+                found += [(ids[a + i], ids[a + j]) for i, j in linked(sig[a:b], sets[a:b], threshold, side[a:b], group[a:b])]
             if found:
                 x = np.array(found, np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1])], ["a", "b"])
 
-    rows = buckets(texts).join(texts.select("doc_id", "sig"), "doc_id") \
+    rows = cells.join(texts.select("doc_id", "sig"), "doc_id") \
         .join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), "doc_id")
     return rows.repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(run, "a long, b long")
 
 
+def links(docs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Verified links (a, b) that join the same texts as all links between texts with different sets.
+
+    Texts in a bucket of several blocks are first compared block by block. Only those that are not joined then are compared across blocks,
+    so the work for a large group of near copies grows with the group, not with its square.
+    """
+    member = checkpoint(buckets(texts))
+    found = checkpoint(compared(dealt(member), docs, texts, size, threshold))
+    large = member.filter("blocks > 1")
+    if large.isEmpty():
+        return found
+    return found.union(compared(remaining(large, connected(found)), docs, texts, size, threshold))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for the texts in ``docs`` (doc_id, text).
 
@@ -170,7 +209,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
     part; doc_id is taken to be unique, and a repeated row counts once; other columns are not read. An empty table gives an empty result.
     """
     told = checkpoint(sketches(docs, size))
-    first = told.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"))
+    first = checkpoint(told.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep")))  # stored, so that a join can split a large group
     texts = told.join(first, ["set_a", "set_b"]).filter("doc_id = rep").select("doc_id", "n_shingles", "sig", "bands") \
         .dropDuplicates(["doc_id"])
     texts = checkpoint(texts)

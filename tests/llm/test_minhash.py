@@ -49,6 +49,25 @@ def test_groups_equal_brute_force(docs_of, prose, monkeypatch, size, block):
     assert sorted(tuple(r) for r in got.collect()) == brute(pairs, size, 80)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_block_by_block(spark, docs_of, prose, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 20)
+    sent = []
+    compared = minhash.compared
+
+    def counted(cells, *rest):
+        sent.append((cells.count(), cells.groupBy("cell").count().agg({"count": "max"}).first()[0]))
+        return compared(cells, *rest)
+    monkeypatch.setattr(minhash, "compared", counted)
+    hot = prose(300)
+    pairs = [(i, f"{hot} own{i}") for i in range(400)]
+    got = near_duplicates(docs_of(pairs), 5, 0.8).collect()
+    assert {r["component_id"] for r in got} == {0} and len(got) == 400
+    texts = minhash.sketches(docs_of(pairs), 5)
+    n_buckets = minhash.buckets(texts).select("key").distinct().count()
+    assert sum(n for n, _ in sent) <= 2 * 400 * n_buckets  # each text twice for each bucket; pairs of blocks would send it 20 times
+    assert max(most or 0 for _, most in sent) < 60
+
+
 def test_no_rows(docs_of):
     assert near_duplicates(docs_of(["x"]).limit(0)).count() == 0
 
