@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +19,17 @@ import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from lanewise.llm.tokens import encoder, tokenizer_file
+from lanewise.llm.tokens import encode, encoder, token_bytes, tokenizer_file
 from lanewise.llm.words import slices
 from lanewise.session import work_dir
 
 #: Links that are stored together. A text with more has a block of its own.
 BLOCK = 1 << 17
+#: Blocks in a file. Reading one takes as much memory as all its blocks.
+FILE = 16
 #: Bytes of text whose words are looked up together, and characters of distinct words that are encoded at once.
-SLICE, CHUNK = 1 << 21, 1 << 16
+SLICE, CHUNK = 1 << 19, 1 << 16
 #: Distinct parts that a task remembers from one slice to the next before it forgets them all.
 REMEMBERED = 300_000
 #: Neither tokenizer joins a character to the space after it, unless that is white space itself. So a text falls into parts that are encoded alike
@@ -38,14 +40,6 @@ BLOCKS = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_l
           "link array<int>, pair array<long>, times array<long>")
 
 
-@lru_cache(maxsize=None)
-def byte_bpe(path: str) -> tuple[Tokenizer, np.ndarray]:
-    """The tokenizer of the file and the bytes of each of its tokens. Strings of special tokens are ordinary text."""
-    coder, plain = Tokenizer.from_file(path), encoder.__wrapped__(path)  # needed only here, so it isn't kept
-    coder.encode_special_tokens = True
-    return coder, np.array([plain.decode_single_token_bytes(i) for i in range(coder.get_vocab_size())], object)
-
-
 @lru_cache(maxsize=None)
 def pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray]:
     """The sentencepiece model of the file and the bytes of each of its pieces."""
@@ -56,91 +50,106 @@ def pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray]
 
 
 @lru_cache(maxsize=None)
-def _sizes(reader, path: str) -> np.ndarray:
-    return np.array([len(w) for w in reader(path)[1]], np.int64)
+def _sizes(path: str) -> np.ndarray:
+    return np.array([len(w) for w in pieces(path)[1]], np.int64)
 
 
 @lru_cache(maxsize=None)
-def _decimals(n: int, ends: str) -> np.ndarray:
-    """The numbers below n as text, followed by the first of ``ends``, then all of them followed by the second."""
-    return np.array([f"{i}{end}" for end in ends for i in range(n)], object)
-
-
-def byte_ends(reported: np.ndarray, size: np.ndarray, last: bool) -> np.ndarray:
-    """The byte at which each token ends.
-
-    ``reported`` are the ends by the tokenizer's own spans. Several tokens inside one character report the same end, which is
-    that of the ``last`` of them or else of the first; the sizes of the tokens tell where the others end.
-    """
-    total = np.cumsum(size)
-    sure = np.searchsorted(reported, reported, "right") - 1 if last else np.searchsorted(reported, reported)
-    return reported + total - total[sure]
+def _written(n_a: int, n_b: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each id of A as text with ',' after it, then with '|', then each id of B with ',' and with ';'; and the lengths of these texts."""
+    texts = [f"{i}{end}" for n, ends in ((n_a, ",|"), (n_b, ",;")) for end in ends for i in range(n)]
+    return np.array(texts, object), np.array([len(t) for t in texts], np.int64)
 
 
-Part = tuple[int, int, np.ndarray, str]
+#: Of some parts of a text: tokens of A, tokens of B and number of links of each, all their links in order, and the groups of each.
+Aligned = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str | None]]
 
 
-def align(parts: list[str], bpe_path: str, piece_path: str) -> list[Part | None]:
-    """(tokens of A, tokens of B, links, groups) of each part of a text; None where a tokenizer doesn't give its bytes back.
+def align(parts: list[str], bpe_path: str, piece_path: str) -> Aligned:
+    """How the tokens of each part of a text match; its groups are None where a tokenizer doesn't give its bytes back.
 
     A link is a token of A and a token of B that end at the same byte, as A's id * 2**32 + B's id. These ends cut both
     sequences into groups, written as ``a1,a2|b1;a3|b2,b3``. All parts but the last must end with something other than white space.
     """
-    (bpe, words_a), (model, words_b) = byte_bpe(bpe_path), pieces(piece_path)
+    coder, (model, words_b) = encoder(bpe_path), pieces(piece_path)
     text = " ".join(parts)
-    spaced = " " + text
-    raw = spaced.encode()
-    byte = np.append(np.flatnonzero(np.frombuffer(raw, np.int8) >= -64), len(raw))  # where each character begins
-    read = bpe.encode(spaced, add_special_tokens=False)
-    other = model.encode(text, return_type="offset_mapping")
-    a, b = np.array(read.ids, np.int64), np.array(other["ids"], np.int64)
-    if b"".join(words_a[a].tolist()) != raw or b"".join(words_b[b].tolist()) != raw:
+    raw = f" {text}".encode()
+    ids = encode(coder, " " + text, special=False)
+    a, b = np.array(ids, np.int64), np.array(model.encode(text), np.int64)
+    if coder.decode_bytes(ids) != raw or b"".join(words_b[b].tolist()) != raw:
         half = len(parts) // 2
-        return align(parts[:half], bpe_path, piece_path) + align(parts[half:], bpe_path, piece_path) if half else [None]
-    end_a = byte_ends(byte[[e for _, e in read.offsets]], _sizes(byte_bpe, bpe_path)[a], True)
-    end_b = byte_ends(byte[[e + 1 for _, e in other["offsets"]]], _sizes(pieces, piece_path)[b], False)
+        if not half:
+            return *np.zeros((3, 1), np.int64), np.zeros(0, np.int64), [None]
+        *numbers, groups = zip(*(align(some, bpe_path, piece_path) for some in (parts[:half], parts[half:])))
+        return *map(np.concatenate, numbers), [*chain(*groups)]
+    end_a, end_b = np.cumsum(token_bytes(bpe_path)[a]), np.cumsum(_sizes(piece_path)[b])
     at = np.searchsorted(end_b, end_a)
     last_a = np.flatnonzero(end_b[at] == end_a)
     last_b = at[last_a]
-    links = (a[last_a] << 32) + b[last_b]
 
     # each group's tokens of A, then those of B
-    out = np.empty(len(a) + len(b), object)
+    texts, lengths = _written(coder.n_vocab, len(words_b))
+    out = np.empty(len(a) + len(b), np.int64)
     cut_a, cut_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
     cut_a[last_a], cut_b[last_b] = 1, 1
     group_a, group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
-    out[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = _decimals(len(words_a), ",|")[a + len(words_a) * cut_a]
-    out[np.arange(len(b)) + last_a[group_b] + 1] = _decimals(len(words_b), ",;")[b + len(words_b) * cut_b]
+    out[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = a + coder.n_vocab * cut_a
+    out[np.arange(len(b)) + last_a[group_b] + 1] = 2 * coder.n_vocab + b + len(words_b) * cut_b
+    written, place = "".join(texts[out].tolist()), np.append(0, np.cumsum(lengths[out]))
 
+    byte = np.append(np.flatnonzero(np.frombuffer(raw, np.int8) >= -64), len(raw))  # where each character begins
     stop = byte[np.cumsum([len(p) + 1 for p in parts])]
-    to_a, to_b, to_link = (np.append(0, np.searchsorted(ends, stop, "right")).tolist() for ends in (end_a, end_b, end_a[last_a]))
-    out = out.tolist()
-    return [(a1 - a0, b1 - b0, links[c0:c1], "".join(out[a0 + b0:a1 + b1])[:-1])
-            for a0, a1, b0, b1, c0, c1 in zip(to_a, to_a[1:], to_b, to_b[1:], to_link, to_link[1:])]
-
-
-def align_texts(texts: list[str | None], bpe_path: str, piece_path: str, known: dict[str, Part | None]) -> Iterator[Part]:
-    """(tokens of A, tokens of B, links, SHA-256 of the groups) of each text; zeros and '' where it has no tokens.
-
-    Every distinct part is encoded once and then ``known``.
-    """
-    new = dict.fromkeys(part for text in texts if text for part in PARTS.split(text) if part not in known)
-    chunk, size = [], 0
-    for part in new:
-        chunk.append(part)
-        size += len(part)
-        if size >= CHUNK or part[-1].isspace():
-            known |= zip(chunk, align(chunk, bpe_path, piece_path))
-            chunk, size = [], 0
-    if chunk:
-        known |= zip(chunk, align(chunk, bpe_path, piece_path))
-    for text in texts:
-        found = [known[part] for part in PARTS.split(text)] if text else []
-        if not found or None in found:
+    to_a, to_b, to_link = (np.append(0, np.searchsorted(ends, stop, "right")) for ends in (end_a, end_b, end_a[last_a]))
+    cuts = place[to_a + to_b].tolist()
+    return (np.diff(to_a), np.diff(to_b), np.diff(to_link), (a[last_a] << 32) + b[last_b],
+            [written[start:end - 1] for start, end in zip(cuts, cuts[1:])])
+
+
+class Known:
+    """The alignment of distinct parts of texts, each encoded once."""
+
+    def __init__(self, bpe_path: str, piece_path: str):
+        self.paths, self.number, self.groups = (bpe_path, piece_path), {}, []
+        self.counts, self.links = np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
+
+    def add(self, parts: list[str]) -> None:
+        """Encode those of the parts that are new, many at a time."""
+        found, chunk, size = [], [], 0
+        new = [part for part in dict.fromkeys(parts) if part not in self.number]
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        for part in new:
+            chunk.append(part)
+            size += len(part)
+            if size >= CHUNK or part[-1].isspace():
+                found.append(align(chunk, *self.paths))
+                chunk, size = [], 0
+        if chunk:
+            found.append(align(chunk, *self.paths))
+        if found:
+            *counts, links, groups = zip(*found)
+            self.counts = np.hstack([self.counts, [np.concatenate(c) for c in counts]])
+            self.links = np.concatenate([self.links, *links])
+            self.groups += chain(*groups)
+
+
+def align_texts(texts: list[str | None], known: Known) -> Iterator[tuple[int, int, np.ndarray, str]]:
+    """(tokens of A, tokens of B, links, SHA-256 of the groups) of each text; zeros and '' where it has no tokens."""
+    split = [PARTS.split(text) if text else [] for text in texts]
+    parts = [*chain(*split)]
+    known.add(parts)
+    number = np.fromiter(map(known.number.__getitem__, parts), np.int64, len(parts))
+    groups = [known.groups[i] for i in number.tolist()]
+    first = np.cumsum(known.counts[2]) - known.counts[2]
+    n_links = known.counts[2][number]
+    links = known.links[np.repeat(first[number] - np.cumsum(n_links) + n_links, n_links) + np.arange(n_links.sum())]
+    ends = np.append(0, np.cumsum([len(s) for s in split], dtype=np.int64))
+    sums = np.hstack([np.zeros((3, 1), np.int64), np.cumsum(known.counts[:, number], axis=1)])[:, ends].T.tolist()
+    for start, end, (a0, b0, l0), (a1, b1, l1) in zip(ends.tolist(), ends[1:].tolist(), sums, sums[1:]):
+        own = groups[start:end]
+        if not own or None in own:
             yield 0, 0, np.zeros(0, np.int64), ""
         else:
-            n_a, n_b, links, groups = zip(*found)
-            yield sum(n_a), sum(n_b), np.concatenate(links), hashlib.sha256(";".join(groups).encode()).hexdigest()
+            yield a1 - a0, b1 - b0, links[l0:l1], hashlib.sha256(";".join(own).encode()).hexdigest()
 
 
 def align_blocks(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
@@ -150,7 +159,7 @@ def align_blocks(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
     every text, in order.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, rows, held, known = TaskContext.get().partitionId() << 32, [], 0, {}
+        block, rows, held, known = TaskContext.get().partitionId() << 32, [], 0, Known(bpe_path, piece_path)
 
         def stored() -> pa.RecordBatch:
             ids, n_a, n_b, links, digests = zip(*rows)
@@ -160,9 +169,9 @@ def align_blocks(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], [f.split()[0] for f in BLOCKS.split(", ")])
 
         for batch in (s for b in batches for s in slices(b, most=SLICE)):
-            if len(known) > REMEMBERED:
-                known.clear()
-            texts = align_texts(batch.column("text").to_pylist(), bpe_path, piece_path, known)
+            if len(known.number) > REMEMBERED:
+                known = Known(bpe_path, piece_path)
+            texts = align_texts(batch.column("text").to_pylist(), known)
             for doc_id, found in zip(batch.column("doc_id").to_pylist(), texts):
                 rows.append((doc_id, *found))
                 held += len(rows[-1][3]) + 1
@@ -193,7 +202,7 @@ def aligned(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
     gives an empty result.
     """
     path = work_dir(docs.sparkSession, "alignment")
-    align_blocks(docs, bpe_path, piece_path).write.parquet(path)  # read twice
+    align_blocks(docs, bpe_path, piece_path).write.option("maxRecordsPerFile", FILE).parquet(path)  # read twice
     blocks = docs.sparkSession.read.parquet(path)
     used = blocks.select(F.col("block").alias("part"), F.posexplode("pair").alias("place", "pair")) \
         .select("part", "place", F.shiftright("pair", 32).cast("int").alias("a"), F.col("pair").bitwiseAND(2**32 - 1).cast("int").alias("b"))

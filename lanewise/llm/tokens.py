@@ -39,15 +39,15 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
-    """The ids of a text. The string of a special token stands for that token, as by default in ``tokenizers``."""
-    ids, at = [], 0
+def encode(coder: tiktoken.Encoding, text: str, special: bool = True) -> list[int]:
+    """The ids of a text. The string of a special token stands for that token, as by default in ``tokenizers``, or else for itself."""
+    ids, at, allowed = [], 0, coder.special_tokens_set if special else set()
     for run in LONG_BLANKS.finditer(text):
-        closed = run.end() == len(text) or text.startswith(tuple(coder.special_tokens_set), run.end())
+        closed = run.end() == len(text) or text.startswith(tuple(allowed), run.end())
         end = run.end() - (not closed)  # the last one may belong to the word after it
-        ids += coder.encode(text[at:run.start()], allowed_special="all") + coder._encode_single_piece(text[run.start():end])
+        ids += coder.encode(text[at:run.start()], allowed_special=allowed, disallowed_special=()) + coder._encode_single_piece(text[run.start():end])
         at = end
-    return ids + coder.encode(text[at:], allowed_special="all")
+    return ids + coder.encode(text[at:], allowed_special=allowed, disallowed_special=())
 
 
 def tokenizer_file(folder: str | None = None) -> str:

@@ -2,6 +2,7 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -67,3 +68,11 @@ def test_equals_token_by_token_alignment(docs_of, prose, monkeypatch, chunk):
 
 def test_no_rows(docs_of):
     assert alignment.aligned(docs_of(["x"]).limit(0), tokenizer_file(), PIECES).count() == 0
+
+
+def test_no_file_of_alignments_grows_with_the_texts(docs_of, prose, monkeypatch, tmp_path):
+    monkeypatch.setattr(alignment, "BLOCK", 20)
+    monkeypatch.setattr(alignment, "FILE", 2)
+    monkeypatch.setattr(alignment, "work_dir", lambda *_: str(tmp_path / "blocks"))
+    assert alignment.aligned(docs_of([prose(40)] * 30), tokenizer_file(), PIECES).count() == 30
+    assert max(pq.ParquetFile(f).metadata.num_rows for f in (tmp_path / "blocks").glob("*.parquet")) <= 2
