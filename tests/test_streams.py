@@ -42,3 +42,16 @@ def test_invoices_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
             spark.createDataFrame(li, SCHEMAS["order_lines"]).coalesce(1).write.mode("append").parquet(f"{base}/lines")
             got = ingest.pickup_invoices(spark, f"{base}/orders", f"{base}/lines", f"{base}/out", f"{base}/progress")
         assert sorted((r[0], r[1], str(r[2]), r[3], r[4]) for r in got.collect()) == want
+
+
+def test_a_stream_keeps_few_parts_of_state(spark, tmp_path):
+    spark.createDataFrame([("o", "c", "delivered", *["2018-01-03 10:00:00"] * 5)], SCHEMAS["purchases"]).write.parquet(str(tmp_path / "landing"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        assert ingest.orders_dedupe_stream(spark, str(tmp_path / "landing"), str(tmp_path / "orders"), str(tmp_path / "progress")).count() == 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (tmp_path / "progress" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) <= max(spark.sparkContext.defaultParallelism, 8)
