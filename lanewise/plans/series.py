@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import series as S
-from lanewise.plans.etl import master_rows
+from lanewise.plans.etl import master_rows, ordered_rows
 from lanewise.sources import files
 
 
 def weekly_series(spark: SparkSession, data_dir: str, start=S.DEFAULT_START, end=S.DEFAULT_END) -> DataFrame:
     """Gap-filled weekly distinct orders of the delivered master rows, cut to the study window."""
-    return S.weekly_series(master_rows(spark, data_dir, customers=False), [], start, end).select("week_end", "order_count")
+    return S.weekly_series(ordered_rows(spark, data_dir), [], start, end).select("week_end", "order_count")
 
 
 def weekly_series_by_state(spark: SparkSession, data_dir: str, start=S.DEFAULT_START,
                            end=S.DEFAULT_END) -> DataFrame:
     """The same series for every customer state at once, each over its own span."""
-    s = S.weekly_series(master_rows(spark, data_dir), ["customer_state"], start, end)
+    s = S.weekly_series(ordered_rows(spark, data_dir, customers=True), ["customer_state"], start, end)
     return s.select("customer_state", "week_end", "order_count")
 
 
 def weekly_y(spark: SparkSession, data_dir: str, keys=(), start=S.DEFAULT_START, end=S.DEFAULT_END) -> DataFrame:
     """Series as ``(keys..., week_end, y double)``; keys [] (national) or ["customer_state"]."""
-    return S.as_y(S.weekly_series(master_rows(spark, data_dir, customers=bool(keys)), list(keys), start, end)) \
+    return S.as_y(S.weekly_series(ordered_rows(spark, data_dir, customers=bool(keys)), list(keys), start, end)) \
         .select(*keys, "week_end", "y")
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from lanewise.operators import evaluate, tuning
 from lanewise.operators import forecast as FC
 from lanewise.plans import forecasting
+from lanewise.plans import series as weekly
+from lanewise.sources.tables import SCHEMAS
 
 from .conftest import data_dir
 
@@ -96,3 +98,13 @@ def test_stored_forecast_goes_by_date_or_else_by_position(spark):
     got = evaluate.align_forecast(test, spark.createDataFrame(stored, "k string, date string, forecast double"), ["k"]).orderBy("k", "week_end").collect()
     assert [(r["k"], r["forecast"], r["aligned_by"]) for r in got] == [
         ("a", None, "date"), ("a", 60.0, "date"), ("a", None, "date"), ("b", 1.0, "position"), ("b", 2.0, "position"), ("b", None, "position")]
+
+
+def test_counting_orders_reads_no_line_column_but_the_order(spark, tmp_path):
+    orders = [(o, "c", status, *["2018-01-03 10:00:00"] * 5) for o, status in [("a", "delivered"), ("a", "delivered"), ("b", "delivered"), ("d", "shipped")]]
+    lines = [(o, i, "p", "s", "2018-01-09 00:00:00", 1.0, 0.5) for o in ("a", "d") for i in (1, 2)]  # b has none
+    for name, rows in (("purchases", orders), ("order_lines", lines)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    counted = weekly.weekly_series(spark, str(tmp_path))
+    assert [tuple(r) for r in weekly.weekly_series(spark, str(tmp_path), end=None).select("order_count").collect()] == [(1,)]
+    assert "seller_id" not in counted._jdf.queryExecution().executedPlan().toString()
