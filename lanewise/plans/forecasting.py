@@ -86,7 +86,7 @@ def hybrid_state_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def _train_split(spark, data_dir, keys=()):
-    split = S.chrono_split(weekly_y(spark, data_dir, keys), list(keys))
+    split = checkpoint(S.chrono_split(weekly_y(spark, data_dir, keys), list(keys)))  # one row a week, read several times
     return split, split.filter(F.col("split") == "train").select(*keys, "week_end", "y")
 
 
