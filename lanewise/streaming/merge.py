@@ -4,41 +4,53 @@ State folder layout::
 
     staged_purchases/batch_id=<b>/   raw order rows of each batch (overwritten on replay)
     staged_lines/batch_id=<b>/       raw line rows of each batch
-    pending/batch_id=<b>/week_end=<d>/  merged master partitions of a batch, before they replace
-    pending_done/batch_id=<b>/       marker: the pending partitions of the batch are complete
-    master/week_end=<d>/             master rows, partitioned by purchase week
+    again/batch_id=<b>/              orders of the batch that earlier batches mention, by the hash of their id
+    rows/batch_id=<b>/               master rows of the orders that the batch mentions
+    weeks/batch_id=<b>/              weekly features of the purchase weeks of those orders
     progress/batch_id=<b>/           commit marker, written after the batch is merged
 
 Merge of one batch, by line key (``order_id``, ``order_item_id``):
 
 1. The orders the batch mentions (in its order rows or its line rows) are recomputed from every
    staged row of theirs, late and repeated rows included; a master row depends only on its own
-   order's rows, its customer and the holidays, so this gives their final rows.
-2. In the purchase weeks those orders occupy (before or after), the current rows of the mentioned
-   orders are replaced by the recomputed ones and all other rows are kept as they are.
-3. The weekly features of those weeks are recomputed over the merged rows (a week's features
-   depend only on that week's rows, so other weeks stay valid).
-4. The merged weeks are written to ``pending`` first and then replace the master partitions with
-   dynamic partition overwrite. A replay of a batch whose pending copy is complete only repeats
-   the overwrite; otherwise it recomputes (the master has not been touched yet). Either way the
-   table after any sequence of batches equals the batch job on the union of their rows.
-
-Copies of an order row are identical, so an order never leaves a week it once occupied: a touched
-week always has rows after the merge and its partition is replaced, never left stale.
+   order's rows, its customer and the holidays, so this gives their final rows. Of earlier batches
+   only the rows of orders that are mentioned again are joined.
+2. The recomputed rows are saved beside those of earlier batches and replace the rows that those
+   have of the same orders. No saved row is written again.
+3. The weekly features of the purchase weeks of those orders are recomputed over the current rows (a
+   week's features depend only on that week's rows, so other weeks stay valid).
+
+``version`` counts the merges before a batch's own: of an order or a week, the highest version is the current one. A batch
+without a commit marker is not read, and a replay overwrites what it left. So the table after any sequence of batches equals
+the batch job on the union of their rows.
+
+Orders are told apart by a hash of their id. Two orders that share one are recomputed together, which changes neither.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from lanewise.functions.timefx import week_end
 from lanewise.operators import fusion
 from lanewise.sources.tables import SCHEMAS
 
+ROWS = """order_id string, customer_id string, order_purchase_timestamp timestamp, order_delivered_carrier_date timestamp,
+    order_delivered_customer_date timestamp, order_estimated_delivery_date timestamp, order_item_id int, product_id string, seller_id string,
+    shipping_limit_date string, price double, freight_value double, customer_zip_code_prefix string, customer_city string, customer_state string,
+    lead_time_days long, estimated_lead_time_days long, days_diff_estimated long, is_late int, holidays_in_transit long, week_end date, version int"""
+AGAIN = "order_hash long, version int"
+WEEKS = """week_end date, weekly_active_sellers long, weekly_active_customers long, weekly_product_variety long, weekly_gmv double,
+    weekly_avg_basket_size double, weekly_avg_price double, weekly_avg_freight_value double, version int"""
+# Orders mentioned again whose hashes may be broadcast, some 30 bytes each.
+BROADCAST_ORDERS = 3_000_000
+
 
 def _read(spark, path, table):
     """Declared columns only (a ``batch_id`` partition column of the folder is left out)."""
@@ -64,69 +76,68 @@ def committed_batches(spark: SparkSession, state_dir: str) -> set[int]:
     return _marked(spark, os.path.join(state_dir, "progress"))
 
 
-def _current(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Current master base rows with their purchase week, or None before the first merge."""
-    try:
-        return spark.read.parquet(os.path.join(state_dir, "master")).select(*fusion.MASTER_COLUMNS, "week_end")
-    except AnalysisException:
-        return None
-
-
-def merged_weeks(spark: SparkSession, state_dir: str, batch_p: DataFrame, batch_l: DataFrame,
-                 seen_p: DataFrame, seen_l: DataFrame, shoppers: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Master rows (with weekly features and ``week_end``) of every week the batch touches."""
-    mentioned = batch_p.select("order_id").unionByName(batch_l.select("order_id")).distinct()
-    fresh = fusion.master_base(seen_p.join(mentioned, "order_id", "left_semi"),
-                               seen_l.join(mentioned, "order_id", "left_semi"), shoppers, holidays) \
-        .withColumn("week_end", week_end("order_purchase_timestamp"))
-    current = _current(spark, state_dir)
-    if current is None:
-        rows = fresh
-    else:
-        stale = current.join(mentioned, "order_id", "left_semi").select("week_end")
-        # one value per calendar week touched: bounded by the date span, not by the rows
-        weeks = [r[0] for r in stale.unionByName(fresh.select("week_end")).distinct().collect()]
-        kept = current.filter(F.col("week_end").isin(weeks)).join(mentioned, "order_id", "left_anti")
-        rows = kept.unionByName(fresh)
-    return fusion.add_weekly_features(rows.select(*fusion.MASTER_COLUMNS)) \
-        .withColumn("week_end", week_end("order_purchase_timestamp"))
+def _saved(spark: SparkSession, folder: str, schema: str | T.StructType, batches: set[int]) -> DataFrame:
+    """What the listed batches saved in ``folder``."""
+    schema = T.StructType([*(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields, T.StructField("batch_id", T.IntegerType())])
+    if not batches:
+        return spark.createDataFrame([], schema).drop("batch_id")
+    return spark.read.schema(schema).parquet(folder).filter(F.col("batch_id").isin(sorted(batches))).drop("batch_id")
+
+
+def _order() -> Column:
+    return F.xxhash64("order_id")
+
+
+def _few(hashes: DataFrame) -> DataFrame:
+    """Broadcast in joins unless there are too many: then Spark chooses."""
+    return F.broadcast(hashes) if hashes.count() <= BROADCAST_ORDERS else hashes
+
+
+def _current(spark: SparkSession, state_dir: str, batches: set[int]) -> DataFrame:
+    """Current master rows with their purchase week, without weekly features."""
+    rows = _saved(spark, os.path.join(state_dir, "rows"), ROWS, batches)
+    again = _few(_saved(spark, os.path.join(state_dir, "again"), AGAIN, batches)).alias("again")
+    replaced = (_order() == F.col("again.order_hash")) & (F.col("again.version") > F.col("rows.version"))
+    return rows.alias("rows").join(again, replaced, "left_anti").select(*fusion.MASTER_COLUMNS, "week_end")
 
 
 def merge_batch(spark: SparkSession, state_dir: str, batch_id: int, purchases: DataFrame, lines: DataFrame,
                 shoppers: DataFrame, holidays: DataFrame) -> None:
     """Stage one batch and merge the master rows of the orders it mentions by line key."""
-    b = int(batch_id)
-    if b in committed_batches(spark, state_dir):
-        return  # its weeks may have changed since
-    pending = os.path.join(state_dir, "pending", f"batch_id={b}")
-    if b not in _marked(spark, os.path.join(state_dir, "pending_done")):
-        sp, sl = os.path.join(state_dir, "staged_purchases"), os.path.join(state_dir, "staged_lines")
-        purchases.select(*SCHEMAS["purchases"].fieldNames()).write.mode("overwrite") \
-            .parquet(os.path.join(sp, f"batch_id={b}"))
-        lines.select(*SCHEMAS["order_lines"].fieldNames()).write.mode("overwrite") \
-            .parquet(os.path.join(sl, f"batch_id={b}"))
-        merged = merged_weeks(spark, state_dir,
-                              _read(spark, os.path.join(sp, f"batch_id={b}"), "purchases"),
-                              _read(spark, os.path.join(sl, f"batch_id={b}"), "order_lines"),
-                              _read(spark, sp, "purchases"), _read(spark, sl, "order_lines"), shoppers, holidays)
-        # rebalance: one writer per week unless a week is large, then AQE splits it
-        merged.hint("rebalance", "week_end").write.mode("overwrite").partitionBy("week_end").parquet(pending)
-        _mark(spark, os.path.join(state_dir, "pending_done"), b)
-    try:
-        ready = spark.read.parquet(pending)
-    except AnalysisException:
-        ready = None  # the batch touched no delivered order
-    if ready is not None:
-        (ready.select(*fusion.MASTER_COLUMNS, *fusion.WEEKLY_COLUMNS, "week_end")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("week_end").parquet(os.path.join(state_dir, "master")))
+    b, done = int(batch_id), committed_batches(spark, state_dir)
+    if b in done:
+        return
+    version = F.lit(len(done)).alias("version")
+
+    def save(df: DataFrame, name: str) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(state_dir, name, f"batch_id={b}"))
+
+    staged = {"staged_purchases": (purchases, SCHEMAS["purchases"]), "staged_lines": (lines, SCHEMAS["order_lines"])}
+    new, old = [], []
+    for name, (df, schema) in staged.items():
+        save(df.select(*schema.fieldNames()), name)
+        new.append(_saved(spark, os.path.join(state_dir, name), schema, {b}))
+        old.append(_saved(spark, os.path.join(state_dir, name), schema, done))
+    ids = [df.select(_order().alias("order_hash"), F.lit(fresh).alias("fresh")) for dfs, fresh in ((new, True), (old, False)) for df in dfs]
+    save(reduce(DataFrame.unionByName, ids).groupBy("order_hash").agg(F.min("fresh").alias("all"), F.max("fresh").alias("any"))
+         .filter(F.col("any") & ~F.col("all")).select("order_hash", version), "again")
+    again = _few(_saved(spark, os.path.join(state_dir, "again"), AGAIN, {b}))
+    p, li = [n.unionByName(o.join(again, _order() == again["order_hash"], "left_semi")) for n, o in zip(new, old)]
+    save(fusion.master_base(p, li, shoppers, holidays).withColumn("week_end", week_end("order_purchase_timestamp")).select("*", version), "rows")
+
+    # one value per calendar week touched: bounded by the date span, not by the rows
+    weeks = [r[0] for r in _saved(spark, os.path.join(state_dir, "rows"), ROWS, {b}).select("week_end").distinct().collect()]
+    touched = _current(spark, state_dir, done | {b}).filter(F.col("week_end").isin(weeks))
+    save(fusion.weekly_activity(touched, prefix="weekly_").select("*", version), "weeks")
     _mark(spark, os.path.join(state_dir, "progress"), b)
 
 
 def read_master(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current master table (same columns as the batch ETL)."""
-    return spark.read.parquet(os.path.join(state_dir, "master")).select(
-        *fusion.MASTER_COLUMNS, *fusion.WEEKLY_COLUMNS)
+    done = committed_batches(spark, state_dir)
+    weeks = _saved(spark, os.path.join(state_dir, "weeks"), WEEKS, done).groupBy("week_end") \
+        .agg(F.max_by(F.struct(*fusion.WEEKLY_COLUMNS), "version").alias("w")).select("week_end", "w.*")
+    return _current(spark, state_dir, done).join(F.broadcast(weeks), "week_end", "left").select(*fusion.MASTER_COLUMNS, *fusion.WEEKLY_COLUMNS)
 
 
 def _batch_ids(spark: SparkSession, folder: str) -> set[int]:

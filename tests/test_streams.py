@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from lanewise.sources.tables import SCHEMAS
-from lanewise.streaming import ingest
+from lanewise.streaming import ingest, merge
 
 
 def test_an_order_repeated_very_often_counts_once(spark, tmp_path):
@@ -55,3 +55,25 @@ def test_a_stream_keeps_few_parts_of_state(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     parts = [p for p in (tmp_path / "progress" / "state" / "0").iterdir() if p.name.isdigit()]
     assert len(parts) <= max(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_a_merge_writes_no_saved_row_again(spark, tmp_path):
+    """Orders of one week made up for the test: the second batch brings a late line of the first order, a copy and a new order."""
+    def header(order):
+        return (order, f"c-{order}", "delivered", "2018-01-03 10:00:00", None, None, "2018-01-08 10:00:00", "2018-01-20 00:00:00")
+
+    def line(order, item):
+        return (order, item, "p", f"s{item}", "2018-01-09 00:00:00", 2.0, 0.5)
+    shoppers = spark.createDataFrame([("c-a", "u", "01", "x", "SP")], SCHEMAS["shoppers"])
+    holidays = spark.createDataFrame([("2018-01-05", "h", "h")], SCHEMAS["holidays"])
+    state = tmp_path / "state"
+
+    def add(batch, orders, lines):
+        merge.merge_batch(spark, str(state), batch, spark.createDataFrame(orders, SCHEMAS["purchases"]), spark.createDataFrame(lines, SCHEMAS["order_lines"]), shoppers, holidays)
+        return sorted((r["order_id"], r["order_item_id"], r["weekly_active_customers"], r["weekly_active_sellers"], r["weekly_gmv"]) for r in merge.read_master(spark, str(state)).collect())
+    assert add(7, [header("a"), header("b")], [line("a", 1), line("b", 1)]) == [("a", 1, 2, 1, 4.0), ("b", 1, 2, 1, 4.0)]
+    saved = {f: f.stat().st_mtime_ns for f in state.rglob("*.parquet")}
+    want = [(o, i, 3, 2, 8.0) for o, i in (("a", 1), ("a", 2), ("b", 1), ("c", 1))]
+    assert add(3, [header("b"), header("c")], [line("a", 2), line("c", 1)]) == want
+    assert {f: f.stat().st_mtime_ns for f in saved if f.exists()} == saved
+    assert add(3, [header("d")], [line("d", 1)]) == want  # merged before
