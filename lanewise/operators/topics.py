@@ -10,10 +10,13 @@ and no word-pair product; the per-topic top-k is a ranked window with a partial
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from itertools import chain
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -160,32 +163,64 @@ def topic_term_max(topics: DataFrame, top_n: int = 50) -> DataFrame:
     return g.withColumn("_r", rk).filter(F.col("_r") <= top_n).select("polarity", "translation_en", "weight")
 
 
-def _dot(a, b):
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+#: Words whose vectors may be broadcast, some 0.7 kB each.
+BROADCAST_WORDS = 200_000
+
+
+def _closest(centroids: dict[str, list[float]]):
+    """For ``mapInArrow``: the topic closest to each comment, whose words (``DOC_KEY``, vector) stand one after another."""
+    names, c = list(centroids), np.array(list(centroids.values()))
+    c = c / np.sqrt(np.einsum("ij,ij->i", c, c))[:, None]
+
+    def score(rows: pa.Table, starts: np.ndarray) -> list[pa.RecordBatch]:
+        v = rows["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1).astype(float)
+        norm = np.sqrt(np.einsum("ij,ij->i", v, v))[:, None]
+        total = np.add.reduceat(np.divide(v, norm, out=np.zeros_like(v), where=norm > 0), starts, axis=0)
+        length = np.sqrt(np.einsum("ij,ij->i", total, total))
+        told = length > 0
+        cosine = np.clip(np.einsum("ij,kj->ik", total[told], c) / length[told, None], -1, 1)
+        best = cosine.argmax(axis=1)  # the first of equals
+        return rows.select(DOC_KEY).take(pa.array(starts[told])).append_column("topic", pa.array(names).take(pa.array(best))) \
+            .append_column("similarity", pa.array(cosine.max(axis=1))).combine_chunks().to_batches()
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # words of the last comment, which may go on in the next batch
+        for batch in chain(batches, [None]):
+            parts = [t for t in (held, batch) if t is not None and t.num_rows]
+            if not parts:
+                continue
+            rows = pa.concat_tables([t if isinstance(t, pa.Table) else pa.Table.from_batches([t]) for t in parts])
+            new = np.zeros(rows.num_rows, bool)
+            new[0] = True
+            for k in DOC_KEY:
+                new[1:] |= pc.fill_null(pc.not_equal(rows[k][1:], rows[k][:-1]), True).to_numpy()
+            starts = np.flatnonzero(new)
+            if batch is not None:
+                held, rows, starts = rows.slice(starts[-1]), rows.slice(0, starts[-1]), starts[:-1]
+            if len(starts):
+                yield from score(rows, starts)
+    return closest
 
 
 def comment_topics(docs: DataFrame, vecs: DataFrame, seeds: dict[str, list[str]] = TOPIC_SEEDS) -> DataFrame:
     """(review_id, order_id, topic, similarity): the topic closest to each comment of ``docs`` with cleaned text.
 
     A comment's vector is the mean of the unit vectors of its words, repeated ones included; of equally close topics the first by name counts.
-    Both are null where no word of the comment has a vector or no topic has one.
+    Both are null where no word of the comment has a vector or no topic has one. The vectors are broadcast to the comments, so that none is
+    shuffled; only those of a vocabulary beyond ``BROADCAST_WORDS`` are.
     """
     told = docs.filter(F.col("cleaned") != "").select(*DOC_KEY, "cleaned")
     cents = {t: c for t, c in sorted(topic_centroids(vecs, seeds).items()) if any(c)}
     if not cents:
         return told.select(*DOC_KEY, F.lit(None).cast("string").alias("topic"), F.lit(None).cast("double").alias("similarity"))
-    words = told.select(*DOC_KEY, F.explode(tokens_of()).alias("word")).groupBy(*DOC_KEY, "word").agg(F.count("*").cast("double").alias("n"))
-    unit = vecs.select("word", array_to_vector(_unit(F.col("vector"))).alias("unit"))
-    means = words.join(unit, "word").groupBy(*DOC_KEY).agg(Summarizer.mean(F.col("unit"), F.col("n")).alias("mean")) \
-        .select(*DOC_KEY, vector_to_array("mean").alias("mean"))
-    means = means.select(*DOC_KEY, "mean", F.sqrt(_dot(F.col("mean"), F.col("mean"))).alias("length")).filter("length > 0")
-    near = []
-    for place, (topic, c) in enumerate(cents.items()):
-        size = sum(x * x for x in c) ** 0.5
-        cosine = _dot(F.col("mean"), F.array(*[F.lit(x / size) for x in c])) / F.col("length")
-        near.append(F.struct(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0)).alias("similarity"), F.lit(-place).alias("place"), F.lit(topic).alias("topic")))
-    best = means.select(*DOC_KEY, F.array_max(F.array(*near)).alias("best"))
-    return told.select(*DOC_KEY).join(best, DOC_KEY, "left").select(*DOC_KEY, "best.topic", "best.similarity")
+    # in order of the alphabet, so that the order of a comment's words does not even change the rounding
+    words = told.groupBy(*DOC_KEY).agg(F.array_sort(F.flatten(F.collect_list(tokens_of()))).alias("words")).select(*DOC_KEY, F.explode("words").alias("word"))
+    if vecs.count() <= BROADCAST_WORDS:
+        met = words.join(F.broadcast(vecs), "word")  # keeps the order of the words
+    else:
+        met = words.join(vecs, "word").repartition(*DOC_KEY).sortWithinPartitions(*DOC_KEY, "word")
+    best = met.select(*DOC_KEY, "vector").mapInArrow(_closest(cents), "review_id string, order_id string, topic string, similarity double")
+    return told.select(*DOC_KEY).join(best, DOC_KEY, "left").select(*DOC_KEY, "topic", "similarity")
 
 
 def topic_shares(comments: DataFrame) -> DataFrame:

@@ -93,3 +93,18 @@ def test_comments_go_to_the_closest_topic(spark):
     assert {tuple(r) for r in topics.comment_topics(docs, vecs, {"none": ["missing"]}).select("topic", "similarity").collect()} == {(None, None)}
     shares = topics.topic_shares(spark.createDataFrame([("SP", "a"), ("SP", "a"), ("SP", None), (None, "a")], "customer_state string, topic string"))
     assert {tuple(r) for r in shares.collect()} == {("SP", "a", 2, 2 / 3), ("SP", None, 1, 1 / 3), (None, "a", 1, 1.0)}
+
+
+def test_vectors_are_not_shuffled_unless_they_are_very_many(spark, monkeypatch):
+    """Comments made up for the test, more words than one batch of rows holds."""
+    vecs = spark.createDataFrame([(f"w{i}", [float(i % 7), 1.0, float(i % 3)]) for i in range(50)], "word string, vector array<float>")
+    docs = spark.range(4000).selectExpr("cast(id as string) review_id", "cast(id % 9 as string) order_id",
+                                        "concat_ws(' ', transform(sequence(0, id % 11), i -> concat('w', (id * 13 + i * i) % 60))) cleaned")
+    seeds = {"a": ["w1"], "b": ["w5", "w6"]}
+    few = topics.comment_topics(docs, vecs, seeds)
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan[plan.index("MapInArrow"):plan.index("BroadcastHashJoin", plan.index("MapInArrow"))]
+    monkeypatch.setattr(topics, "BROADCAST_WORDS", 0)
+    many = topics.comment_topics(docs, vecs, seeds)
+    one, other = ({(r[0], r[1]): r[2:] for r in df.collect()} for df in (few, many))
+    assert one == other and len(one) == 4000 and {t for t, _ in one.values()} >= {"a", "b"}
