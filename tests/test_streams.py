@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from lanewise.functions.timefx import parse_ts
 from lanewise.sources.tables import SCHEMAS
 from lanewise.streaming import ingest, merge
 
@@ -77,3 +78,15 @@ def test_a_merge_writes_no_saved_row_again(spark, tmp_path):
     assert add(3, [header("b"), header("c")], [line("a", 2), line("c", 1)]) == want
     assert {f: f.stat().st_mtime_ns for f in saved if f.exists()} == saved
     assert add(3, [header("d")], [line("d", 1)]) == want  # merged before
+
+
+def test_only_whole_and_possible_times_are_parsed(spark, capsys):
+    """Times made up for the test."""
+    good = {"2018-01-03 10:00:00": 1514973600, "2020-02-29 12:00:00": 1582977600, "0000-01-01 00:00:00": -62167219200, "9999-12-31 23:59:59": 253402300799}
+    bad = ["2018-01-03 10:00:00\n", "2018-01-03 10:00:0\n", " 2018-01-03 10:00:00", "2018-01-03 10:00:00 ", "2018-01-03T10:00:00", "2018-01-03", "", None,
+           "2018-02-30 10:00:00", "0000-00-00 00:00:00", "2018-01-03 24:00:00", "2018-01-03 23:59:60"]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").select("t", F.unix_seconds(parse_ts("t")).alias("s"))
+    assert {r["t"]: r["s"] for r in rows.collect()} == good | dict.fromkeys(bad)
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "cast(" in plan and "gettimestamp" not in plan.lower()  # a parser with a format is slower
