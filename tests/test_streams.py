@@ -58,6 +58,24 @@ def test_a_stream_keeps_few_parts_of_state(spark, tmp_path):
     assert len(parts) <= max(spark.sparkContext.defaultParallelism, 8)
 
 
+def test_seen_ids_are_kept_on_disk_unless_the_session_names_a_store(spark, tmp_path):
+    def run(name, *orders):
+        rows = [(o, "c", "delivered", *["2018-01-03 10:00:00"] * 5) for o in orders]
+        spark.createDataFrame(rows, SCHEMAS["purchases"]).write.mode("append").parquet(str(tmp_path / name / "landing"))
+        found = ingest.orders_dedupe_stream(spark, *(str(tmp_path / name / f) for f in ("landing", "orders", "progress")))
+        return sorted(r["order_id"] for r in found.collect()), {f.suffix for f in (tmp_path / name / "progress" / "state").rglob("[0-9]*.*")} - {".crc"}
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert run("new", "a", "b") == (["a", "b"], {".changelog"})
+    assert spark.conf.get(provider, None) is None
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        assert run("old", "a", "b") == (["a", "b"], {".delta"})
+    finally:
+        spark.conf.unset(provider)
+    for name, kind in (("new", ".changelog"), ("old", ".delta")):  # a restart goes on with the store of the first start
+        assert run(name, "b", "c") == (["a", "b", "c"], {kind})
+
+
 def test_a_merge_writes_no_saved_row_again(spark, tmp_path):
     """Orders of one week made up for the test: the second batch brings a late line of the first order, a copy and a new order."""
     def header(order):
