@@ -76,6 +76,14 @@ def test_seen_ids_are_kept_on_disk_unless_the_session_names_a_store(spark, tmp_p
         assert run(name, "b", "c") == (["a", "b", "c"], {kind})
 
 
+def test_weekly_orders_keep_seen_ids_on_disk(spark, tmp_path):
+    spark.createDataFrame([("o", "c", "delivered", *["2018-01-03 10:00:00"] * 5)] * 2, SCHEMAS["purchases"]).write.parquet(str(tmp_path / "landing"))
+    shoppers = spark.createDataFrame([("c", "SP")], "customer_id string, customer_state string")
+    weeks = ingest.weekly_orders_stream(spark, str(tmp_path / "landing"), shoppers, str(tmp_path / "weeks"), str(tmp_path / "progress"))
+    assert [r["orders"] for r in weeks.collect()] == [1]
+    assert {f.suffix for f in (tmp_path / "progress" / "state").rglob("[0-9]*.*")} - {".crc"} == {".changelog"}
+
+
 def test_a_merge_writes_no_saved_row_again(spark, tmp_path):
     """Orders of one week made up for the test: the second batch brings a late line of the first order, a copy and a new order."""
     def header(order):
